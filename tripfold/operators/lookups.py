@@ -25,6 +25,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def bounded_broadcast_all(frames: dict[str, DataFrame],
+                         max_rows: int = MAX_BROADCAST_ROWS) -> dict[str, DataFrame]:
+    """:func:`bounded_broadcast` for several lookups with one Spark job: the
+    capped row counts of all of them are computed in a single union."""
+    names = list(frames)
+    counts = None
+    for name in names:
+        c = frames[name].limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")) \
+            .select(F.lit(name).alias("name"), "n")
+        counts = c if counts is None else counts.unionByName(c)
+    sizes = {r["name"]: r["n"] for r in counts.collect()}
+    return {n: (F.broadcast(df) if sizes[n] <= max_rows else df) for n, df in frames.items()}
+
+
 def map_status(df: DataFrame, status_codes: DataFrame, feed: str, status_col: str,
                out_col: str = "canonical_status", checked: bool = False) -> DataFrame:
     """Translate raw status codes with that feed's rows of the status lookup.

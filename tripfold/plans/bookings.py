@@ -29,7 +29,7 @@ from tripfold.functions import (
 )
 from tripfold.operators.enrich import convert_currency, local_departure_date
 from tripfold.operators.latest import latest_state
-from tripfold.operators.lookups import bounded_broadcast, dedup_cross_feed, map_status
+from tripfold.operators.lookups import bounded_broadcast_all, dedup_cross_feed, map_status
 from tripfold.sources.schemas import GDS_FEED, LCC_FEED
 from tripfold.sources.tables import Lookups
 
@@ -241,13 +241,12 @@ def headline_totals(fact: DataFrame) -> DataFrame:
 def checked_lookups(lookups: Lookups) -> Lookups:
     """Project each lookup to the columns the joins need and broadcast it
     after its size check.  Done once per build, not once per join."""
-    return Lookups(
-        airlines=bounded_broadcast(lookups.airlines.select("airline_code", "airline_name", "feed")),
-        airports=bounded_broadcast(lookups.airports.select("iata_code", "timezone")),
-        status_codes=bounded_broadcast(
-            lookups.status_codes.select("feed", "raw_status", "canonical_status")),
-        fx_rates=bounded_broadcast(lookups.fx_rates.select("rate_date", "currency", "pkr_per_unit")),
-    )
+    return Lookups(**bounded_broadcast_all({
+        "airlines": lookups.airlines.select("airline_code", "airline_name", "feed"),
+        "airports": lookups.airports.select("iata_code", "timezone"),
+        "status_codes": lookups.status_codes.select("feed", "raw_status", "canonical_status"),
+        "fx_rates": lookups.fx_rates.select("rate_date", "currency", "pkr_per_unit"),
+    }))
 
 
 @dataclass

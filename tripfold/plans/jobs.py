@@ -115,63 +115,76 @@ def check_mixed_payment_currencies(spark: SparkSession, data_dir: str) -> DataFr
 
 # ---- marts with a quality gate --------------------------------------------------
 
-def build_marts(spark: SparkSession, data_dir: str, warehouse: str | None = None,
-                strict: bool = False) -> dict[str, DataFrame]:
-    """Build the priced bookings once, write candidate marts, run the checks
-    and publish the marts only if no error-severity check fails.
+class _BuildView:
+    """The stages the checks read, backed by materialized tables."""
 
-    The priced bookings are written once and read back so that the fact, the
+    def __init__(self, build: bk.BookingBuild, priced: DataFrame, fact: DataFrame):
+        self.gds_raw, self.lcc_raw = build.gds_raw, build.lcc_raw
+        self.priced, self.fact = priced, fact
+        # Every unified row appears in the priced rows (pricing only
+        # multiplies rows on a duplicated rate), so per-reference checks can
+        # read the materialized priced bookings.
+        self.unified = priced
+
+
+def build_marts(spark: SparkSession, data_dir: str, marts: tuple[str, ...] = (
+        "net_bookings_fact", "payment_reconciliation", "orphaned_payments"),
+                warehouse: str | None = None, strict: bool = False) -> dict[str, DataFrame]:
+    """Build the requested marts behind the error-severity quality gate.
+
+    The priced bookings are written once and read back, so the fact, the
     reconciliation, the orphans and every check share one computation of the
-    latest-state aggregations.  Published marts live under
-    ``<warehouse>/marts/<name>`` and are replaced in full; when an error check
-    fails they keep their earlier content (``strict`` then raises).  Returns
-    the candidate marts and the check results.
+    latest-state aggregations.  The error checks run as one job over the
+    materialized tables; only if none fails are the marts written to
+    ``<warehouse>/marts/<name>``, each replaced in full.  When a check fails,
+    earlier marts stay as they were (``strict`` then raises) and the
+    unpublished results are returned.  The result also carries the check
+    outcomes under ``"checks"``.
     """
     root = warehouse or storage_root(spark)
-    run_dir = new_run_dir(spark, "runs") if warehouse is None else f"{root}/runs/latest"
+    run_dir = new_run_dir(spark, "runs")
     build = booking_build(spark, data_dir)
     raw_payments = read_table(spark, data_dir, "payments")
     priced = materialize(spark, build.priced, f"{run_dir}/priced_bookings")
-    unified = materialize(spark, build.unified, f"{run_dir}/unified_bookings")
     fact = materialize(spark, bk.net_bookings_by_airline_date(priced), f"{run_dir}/fact")
-    rollup = payments.payment_rollup(raw_payments)
-    recon = materialize(spark, payments.reconcile_payments(priced, rollup, build.refs.fx_rates,
-                                                           checked=True),
-                        f"{run_dir}/reconciliation")
-    orphans = materialize(spark, payments.orphan_payments(
-        payments.stage_payments(raw_payments), unified), f"{run_dir}/orphans")
-
-    class _Shared:
-        pass
-
-    shared = _Shared()
-    shared.gds_raw, shared.lcc_raw = build.gds_raw, build.lcc_raw
-    shared.fact, shared.priced, shared.unified = fact, priced, unified
-    checks = quality.quality_checks(shared, raw_payments, build.lookups, recon)
-    results = materialize(spark, quality.run_quality_checks(checks), f"{run_dir}/checks")
+    view = _BuildView(build, priced, fact)
+    error_checks = [c for c in quality.quality_checks(view, raw_payments, build.lookups, None)
+                    if c.severity == ERROR]
+    results = quality.run_quality_checks(error_checks).cache()
     failed = quality.failed_error_checks(results)
-    marts = {"net_bookings_fact": fact, "payment_reconciliation": recon,
-             "orphaned_payments": orphans}
-    if not failed:
-        for name, df in marts.items():
-            write_mart(df, f"{root}/marts/{name}")
-    elif strict:
+    lazy = {
+        "net_bookings_fact": lambda: fact,
+        "payment_reconciliation": lambda: payments.reconcile_payments(
+            priced, payments.payment_rollup(raw_payments), build.refs.fx_rates, checked=True),
+        "orphaned_payments": lambda: payments.orphan_payments(
+            payments.stage_payments(raw_payments), priced),
+    }
+    out: dict[str, DataFrame] = {"checks": results}
+    for name in marts:
+        df = lazy[name]()
+        if failed:
+            out[name] = df
+            continue
+        path = f"{root}/marts/{name}"
+        write_mart(df, path)
+        out[name] = spark.read.schema(df.schema).parquet(path)
+    if failed and strict:
         raise quality.QualityGateError(f"error-severity checks failed: {', '.join(failed)}")
-    return {**marts, "checks": results}
+    return out
 
 
 def build_net_bookings_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagship build: the fact written as a candidate, checked and published
+    """Flagship build: the fact from the raw feeds, checked and published
     behind the error-severity gate."""
-    return build_marts(spark, data_dir)["net_bookings_fact"]
+    return build_marts(spark, data_dir, ("net_bookings_fact",))["net_bookings_fact"]
 
 
 def build_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_marts(spark, data_dir)["payment_reconciliation"]
+    return build_marts(spark, data_dir, ("payment_reconciliation",))["payment_reconciliation"]
 
 
 def build_orphaned_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_marts(spark, data_dir)["orphaned_payments"]
+    return build_marts(spark, data_dir, ("orphaned_payments",))["orphaned_payments"]
 
 
 # ---- checks ---------------------------------------------------------------------

@@ -190,8 +190,9 @@ def quality_checks(build, payments_raw: DataFrame, lookups, recon: DataFrame,
               check_no_cross_feed_duplicates(build.unified)),
         Check("check_fx_complete", ERROR, check_fx_complete(priced)),
         Check("check_currency_defaulted", WARN, check_currency_defaulted(priced)),
+    ] + ([] if recon is None else [
         Check("check_settlement_tolerance", WARN, check_settlement_tolerance(recon, tolerance)),
-    ]
+    ])
 
 
 def run_quality_checks(checks: list[Check]) -> DataFrame:

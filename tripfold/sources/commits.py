@@ -1,0 +1,58 @@
+"""A small append-only commit log for tables that are replaced atomically.
+
+Each committed version is one JSON record naming the folder that holds it.
+Data is always written to a fresh folder first and the record appended
+last, so a reader never sees a half-written version and a writer that dies
+mid-way leaves nothing visible behind.  The log holds one row per commit,
+not data, so reading its newest record is cheap.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("batch", T.StringType()),
+    T.StructField("committed_at", T.StringType()),
+])
+
+
+class CommitLog:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.path = f"{root.rstrip('/')}/_commits"
+
+    def _records(self):
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).json(self.path)
+        except AnalysisException:
+            return None
+
+    def latest(self, kind: str) -> dict | None:
+        """Newest record of ``kind``, or None."""
+        df = self._records()
+        if df is None:
+            return None
+        rows = df.where(F.col("kind") == F.lit(kind)).orderBy(F.desc("version")).limit(1).collect()
+        return rows[0].asDict() if rows else None
+
+    def has(self, kind: str, batch: str) -> bool:
+        df = self._records()
+        if df is None:
+            return False
+        return bool(df.where((F.col("kind") == F.lit(kind))
+                             & (F.col("batch") == F.lit(batch))).limit(1).collect())
+
+    def append(self, kind: str, version: int, path: str, batch: str = "") -> None:
+        record = [(version, kind, path, batch,
+                   dt.datetime.now(dt.timezone.utc).isoformat())]
+        (self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1)
+         .write.mode("append").json(self.path))

@@ -274,3 +274,7 @@ SELECT pnr, carrier, fare_amount, fare_amount_pkr
 FROM priced WHERE canonical_status = 'CONFIRMED' AND currency_was_defaulted""")
 CHECK_TIMEZONE_COVERAGE_SQL = _with("""
 SELECT pnr, source_feed, origin, canonical_status FROM priced WHERE origin_timezone IS NULL""")
+CURRENT_BOOKINGS_SQL = _with("""
+SELECT pnr, source_feed, booking_made_at, latest_event_at, canonical_status, carrier, pax_count,
+       fare_amount, fare_currency
+FROM unioned""")

@@ -118,6 +118,17 @@ SELECT e.source, CAST(coalesce(ok.n, 0) AS BIGINT) AS successes, ok.last_success
 FROM (SELECT DISTINCT source FROM ingest_marks) e LEFT JOIN ok ON ok.source = e.source"""
 
 
+RECORDS_BY_HOUR_SQL = """
+SELECT source, time_bucket(INTERVAL 1 HOUR, received_at) AS hour_start,
+       CAST(count(*) AS BIGINT) AS lines
+FROM feed_lines GROUP BY 1, 2"""
+
+LANDED_LINES_SQL = """
+SELECT line_id, source, batch_file, received_at, line,
+       CAST(timezone('UTC', received_at) AS DATE) AS created_date
+FROM feed_lines"""
+
+
 def _count(name: str, severity: str, sql: str) -> str:
     return (f"SELECT '{name}' AS check_name, '{severity}' AS severity, "
             f"CAST(count(*) AS BIGINT) AS violations FROM ({sql}) q")

@@ -30,6 +30,7 @@ from tripfold.functions import (
 from tripfold.operators.enrich import convert_currency, local_departure_date
 from tripfold.operators.latest import latest_state
 from tripfold.operators.lookups import bounded_broadcast_all, dedup_cross_feed, map_status
+from tripfold.session import apply_correctness_settings
 from tripfold.sources.schemas import GDS_FEED, LCC_FEED
 from tripfold.sources.tables import Lookups
 
@@ -262,6 +263,9 @@ class BookingBuild:
     lookups: Lookups
     default_currency: str = DEFAULT_CURRENCY
 
+    def __post_init__(self):
+        apply_correctness_settings(self.gds_raw.sparkSession)
+
     @cached_property
     def refs(self) -> Lookups:
         return checked_lookups(self.lookups)

@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from tripfold.operators.latest import merge_latest
 from tripfold.operators.lookups import dedup_cross_feed
 from tripfold.plans import bookings as bk
+from tripfold.session import apply_correctness_settings
 from tripfold.sources.commits import CommitLog
 from tripfold.sources.schemas import GDS_BOOKINGS, LCC_BOOKINGS
 from tripfold.sources.tables import Lookups
@@ -89,7 +90,7 @@ class BookingStateStore:
 
     def __init__(self, spark: SparkSession, root: str, lookups: Lookups,
                  maintain_fact: bool = True):
-        self.spark = spark
+        self.spark = apply_correctness_settings(spark)
         self.root = root.rstrip("/")
         self.raw_lookups = lookups
         self.maintain_fact = maintain_fact

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripfold.operators.checks import ERROR
 from tripfold.plans import bookings as bk
 from tripfold.plans import ingest, payments, profiles, quality
-from tripfold.session import new_run_dir, storage_root
+from tripfold.session import apply_correctness_settings, new_run_dir, storage_root
 from tripfold.sources import bronze, feed_lines
 from tripfold.sources.files import materialize, write_mart
 from tripfold.sources.schemas import LCC_BOOKINGS, LCC_FEED
@@ -24,6 +24,7 @@ BRONZE_RANGE = ("2026-06-01", "2026-06-30")
 
 
 def booking_build(spark: SparkSession, data_dir: str) -> bk.BookingBuild:
+    apply_correctness_settings(spark)
     feeds = load_feeds(spark, data_dir)
     return bk.BookingBuild(feeds.gds, feeds.lcc, feeds.lookups)
 

@@ -35,6 +35,7 @@ def build_session(app_name: str = "tripfold", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
     }
+    conf.update(CORRECTNESS_SETTINGS)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
@@ -43,6 +44,26 @@ def build_session(app_name: str = "tripfold", master: str | None = None,
     return builder.getOrCreate()
 
 
+# Settings the jobs rely on for correct results, whoever built the session.
+# A union of two inputs that are each hash-partitioned on the same key may be
+# reported as partitioned on that key, letting a later window, aggregate or
+# join on the key skip its shuffle; when adaptive execution has resized the
+# two inputs differently, rows of one key then meet in different tasks.
+# Turning the shortcut off costs one shuffle of the (already collapsed)
+# latest-state rows.
+CORRECTNESS_SETTINGS = {
+    "spark.sql.unionOutputPartitioning": "false",
+}
+
+
+def apply_correctness_settings(spark: SparkSession) -> SparkSession:
+    """Apply :data:`CORRECTNESS_SETTINGS` to ``spark`` (runtime SQL settings)."""
+    for key, value in CORRECTNESS_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    return spark
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -24,6 +24,7 @@ from tripfold.operators.lookups import dedup_cross_feed
 from tripfold.plans import bookings as bk
 from tripfold.plans import payments as pay
 from tripfold.plans.incremental import BookingStateStore
+from tripfold.session import apply_correctness_settings
 from tripfold.sources.bronze import PARTITION_COLUMN
 from tripfold.sources.schemas import FEED_LINES, GDS_BOOKINGS, LCC_BOOKINGS, PAYMENTS
 from tripfold.sources.tables import Lookups
@@ -35,6 +36,7 @@ DEFAULT_FILES_PER_BATCH = 1
 def read_landing(spark: SparkSession, folder: str, schema: T.StructType,
                  files_per_batch: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """A file stream over ``folder`` with a declared schema."""
+    apply_correctness_settings(spark)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -128,9 +128,21 @@ class _BuildView:
         self.unified = priced
 
 
-def build_marts(spark: SparkSession, data_dir: str, marts: tuple[str, ...] = (
-        "net_bookings_fact", "payment_reconciliation", "orphaned_payments"),
+ALL_MARTS = ("net_bookings_fact", "payment_reconciliation", "orphaned_payments")
+
+
+def build_marts(spark: SparkSession, data_dir: str, marts: tuple[str, ...] = ALL_MARTS,
                 warehouse: str | None = None, strict: bool = False) -> dict[str, DataFrame]:
+    """:func:`build_marts_from` over the raw tables of ``data_dir``."""
+    feeds = load_feeds(spark, data_dir)
+    return build_marts_from(spark, feeds.gds, feeds.lcc, feeds.payments, feeds.lookups,
+                            marts, warehouse, strict)
+
+
+def build_marts_from(spark: SparkSession, gds_raw: DataFrame, lcc_raw: DataFrame,
+                     raw_payments: DataFrame, lookups, marts: tuple[str, ...] = ALL_MARTS,
+                     warehouse: str | None = None, strict: bool = False
+                     ) -> dict[str, DataFrame]:
     """Build the requested marts behind the error-severity quality gate.
 
     The priced bookings are written once and read back, so the fact, the
@@ -142,10 +154,10 @@ def build_marts(spark: SparkSession, data_dir: str, marts: tuple[str, ...] = (
     unpublished results are returned.  The result also carries the check
     outcomes under ``"checks"``.
     """
+    apply_correctness_settings(spark)
     root = warehouse or storage_root(spark)
     run_dir = new_run_dir(spark, "runs")
-    build = booking_build(spark, data_dir)
-    raw_payments = read_table(spark, data_dir, "payments")
+    build = bk.BookingBuild(gds_raw, lcc_raw, lookups)
     priced = materialize(spark, build.priced, f"{run_dir}/priced_bookings")
     fact = materialize(spark, bk.net_bookings_by_airline_date(priced), f"{run_dir}/fact")
     view = _BuildView(build, priced, fact)

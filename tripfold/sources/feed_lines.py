@@ -97,11 +97,13 @@ def payment_csv_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_payment_csv_lines(lines: DataFrame) -> DataFrame:
-    """Staged payment rows from raw CSV lines, columns mapped by header name.
+def payment_csv_rows(lines: DataFrame) -> DataFrame:
+    """Payment rows from raw CSV lines in the gateway's own shape (the
+    ``payments`` columns, ``amount`` as decimal), plus ``line_id``.
 
-    Rows whose field count differs from their header's are left out (they are
-    quarantined).
+    Values are taken by header name, so files with reordered columns give
+    the same rows.  Rows whose field count differs from their header's are
+    left out (they are quarantined).
     """
     csv = payment_csv_lines(lines)
     good = csv.where(~F.col("is_header") & (F.size("fields") == F.size("header")))
@@ -110,16 +112,20 @@ def parse_payment_csv_lines(lines: DataFrame) -> DataFrame:
         pos = F.array_position(F.col("header"), F.lit(name))
         return F.when(pos > 0, F.element_at(F.col("fields"), F.greatest(pos, F.lit(1)).cast("int")))
 
-    staged = {f.name: field(f.name) for f in PAYMENTS.fields}
-    return good.select(
-        "line_id",
-        staged["payment_id"].alias("payment_id"),
-        staged["booking_ref"].alias("booking_ref"),
-        parse_instant(staged["event_ts_utc"], strict=False).alias("event_at_utc"),
-        staged["amount"].try_cast("decimal(18,2)").alias("amount"),
-        staged["currency"].alias("currency"),
-        staged["method"].alias("method"),
-        staged["status"].alias("payment_status"),
+    cols = [field(f.name).alias(f.name) if f.name != "amount"
+            else field(f.name).try_cast(f.dataType).alias(f.name) for f in PAYMENTS.fields]
+    return good.select("line_id", *cols)
+
+
+def parse_payment_csv_lines(lines: DataFrame) -> DataFrame:
+    """Staged payment rows from raw CSV lines, columns mapped by header name:
+    event time as an instant (no offset means UTC), status as payment status."""
+    rows = payment_csv_rows(lines)
+    return rows.select(
+        "line_id", "payment_id", "booking_ref",
+        parse_instant("event_ts_utc", strict=False).alias("event_at_utc"),
+        "amount", "currency", "method",
+        F.col("status").alias("payment_status"),
     )
 
 

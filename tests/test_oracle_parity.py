@@ -58,6 +58,13 @@ CASES = {
     "new_records_summary": q.NEW_RECORDS_SUMMARY_SQL,
     "check_freshness": q.FRESHNESS_SQL,
     "run_quality_checks": q.QUALITY_CHECK_RESULTS_SQL,
+    "stage_fx_rates": b.STAGED_FX_RATES_SQL,
+    "stage_airports": b.STAGED_AIRPORTS_SQL,
+    "stage_airlines": b.STAGED_AIRLINES_SQL,
+    "stage_status_codes": b.STAGED_STATUS_CODES_SQL,
+    "confirmed_bookings": b.CONFIRMED_BOOKINGS_SQL,
+    "unioned_bookings": b.UNIONED_BOOKINGS_SQL,
+    "ordered_fact": b.ORDERED_FACT_SQL,
 }
 
 FOLDERS = ["sf0.001", "odd"]

@@ -212,11 +212,37 @@ def price_bookings(unified: DataFrame, airports: DataFrame, fx_rates: DataFrame,
     return priced.select(*PRICED_COLUMNS)
 
 
+def stage_fx_rates(raw: DataFrame) -> DataFrame:
+    """Typed daily rates: ``rate_date`` date, ``pkr_per_unit`` decimal(18,6)."""
+    return raw.select(F.col("rate_date").cast("date").alias("rate_date"), "currency",
+                      F.col("pkr_per_unit").cast("decimal(18,6)").alias("pkr_per_unit"))
+
+
+def stage_airports(raw: DataFrame) -> DataFrame:
+    """Airport code, name, city, country and IANA time zone."""
+    return raw.select("iata_code", "airport_name", "city", "country_code", "timezone")
+
+
+def stage_airlines(raw: DataFrame) -> DataFrame:
+    """Airline code, name and home feed."""
+    return raw.select("airline_code", "airline_name", "feed")
+
+
+def stage_status_codes(raw: DataFrame) -> DataFrame:
+    """Feed, raw status, canonical status and notes."""
+    return raw.select("feed", "raw_status", "canonical_status", "notes")
+
+
+def filter_net_confirmed(priced: DataFrame) -> DataFrame:
+    """Bookings whose latest canonical status is exactly ``CONFIRMED``."""
+    return priced.where(F.col("canonical_status") == F.lit(CONFIRMED))
+
+
 def net_bookings_by_airline_date(priced: DataFrame) -> DataFrame:
     """Net confirmed bookings, passengers and PKR revenue per carrier and local
     departure date.  Only the latest status counts; unpriced bookings count
     but add no revenue; an all-NULL group sums to NULL."""
-    confirmed = priced.where(F.col("canonical_status") == F.lit(CONFIRMED))
+    confirmed = filter_net_confirmed(priced)
     return (confirmed.groupBy(F.col("carrier").alias("airline_code"),
                               F.col("departure_date_local"))
             .agg(F.count(F.lit(1)).alias("net_confirmed_bookings"),

@@ -278,3 +278,15 @@ CURRENT_BOOKINGS_SQL = _with("""
 SELECT pnr, source_feed, booking_made_at, latest_event_at, canonical_status, carrier, pax_count,
        fare_amount, fare_currency
 FROM unioned""")
+STAGED_FX_RATES_SQL = """
+SELECT CAST(rate_date AS DATE) AS rate_date, currency,
+       CAST(pkr_per_unit AS DECIMAL(18,6)) AS pkr_per_unit
+FROM fx_rates"""
+STAGED_AIRPORTS_SQL = """
+SELECT iata_code, airport_name, city, country_code, timezone FROM airports"""
+STAGED_AIRLINES_SQL = "SELECT airline_code, airline_name, feed FROM airlines"
+STAGED_STATUS_CODES_SQL = "SELECT feed, raw_status, canonical_status, notes FROM status_codes"
+CONFIRMED_BOOKINGS_SQL = _with("SELECT * FROM priced WHERE canonical_status = 'CONFIRMED'")
+UNIONED_BOOKINGS_SQL = _with("SELECT * FROM unioned")
+ORDERED_FACT_SQL = _with(
+    "SELECT * FROM fact ORDER BY airline_code ASC NULLS LAST, departure_date_local ASC NULLS LAST")

@@ -64,6 +64,37 @@ def net_bookings_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return booking_build(spark, data_dir).fact
 
 
+def stage_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bk.stage_fx_rates(read_table(spark, data_dir, "fx_rates"))
+
+
+def stage_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bk.stage_airports(read_table(spark, data_dir, "airports"))
+
+
+def stage_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bk.stage_airlines(read_table(spark, data_dir, "airlines"))
+
+
+def stage_status_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bk.stage_status_codes(read_table(spark, data_dir, "status_codes"))
+
+
+def confirmed_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priced bookings whose latest status is confirmed (the fact's input)."""
+    return bk.filter_net_confirmed(booking_build(spark, data_dir).priced)
+
+
+def unioned_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both feeds' latest rows in the shared shape, before cross-feed dedup."""
+    return booking_build(spark, data_dir).unioned
+
+
+def ordered_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact ordered by airline, then date, NULLs last."""
+    return bk.order_fact(booking_build(spark, data_dir).fact)
+
+
 def headline_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return bk.headline_totals(booking_build(spark, data_dir).fact)
 

@@ -190,7 +190,9 @@ def build_marts_from(spark: SparkSession, gds_raw: DataFrame, lcc_raw: DataFrame
     run_dir = new_run_dir(spark, "runs")
     build = bk.BookingBuild(gds_raw, lcc_raw, lookups)
     priced = materialize(spark, build.priced, f"{run_dir}/priced_bookings")
-    fact = materialize(spark, bk.net_bookings_by_airline_date(priced), f"{run_dir}/fact")
+    # The fact is small and cheap to derive from the stored priced rows; the
+    # checks run as one job in which its identical sub-plans share a shuffle.
+    fact = bk.net_bookings_by_airline_date(priced)
     view = _BuildView(build, priced, fact)
     error_checks = [c for c in quality.quality_checks(view, raw_payments, build.lookups, None)
                     if c.severity == ERROR]

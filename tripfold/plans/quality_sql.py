@@ -119,7 +119,7 @@ FROM (SELECT DISTINCT source FROM ingest_marks) e LEFT JOIN ok ON ok.source = e.
 
 
 RECORDS_BY_HOUR_SQL = """
-SELECT source, time_bucket(INTERVAL 1 HOUR, received_at) AS hour_start,
+SELECT source, to_timestamp(CAST(floor(epoch(received_at) / 3600) * 3600 AS BIGINT)) AS hour_start,
        CAST(count(*) AS BIGINT) AS lines
 FROM feed_lines GROUP BY 1, 2"""
 

@@ -75,3 +75,34 @@ def dedup_cross_feed(unioned: DataFrame, airlines: DataFrame, key: str = "pnr",
     keep = ((F.col("_copies") == 1) | F.col("_home_feed").isNull()
             | (F.col(feed_col) == F.col("_home_feed")))
     return counted.where(keep).drop("_home_code", "_home_feed", "_copies")
+
+
+def dedup_feed_pair(first: DataFrame, second: DataFrame, airlines: DataFrame,
+                    key: str = "pnr", carrier_col: str = "carrier",
+                    feed_col: str = "source_feed", checked: bool = False) -> DataFrame:
+    """:func:`dedup_cross_feed` for two feeds given separately; returns the
+    surviving rows of both, appended.
+
+    The copies of each key are counted per feed and the two small count
+    tables are joined on the key; each feed then joins its count back.  Each
+    feed's latest-state rows are already hash-partitioned (and sorted) on the
+    key by the aggregation that produced them, so none of these joins moves
+    the wide rows again, and no key ever pairs the rows of its copies.
+    """
+    home = airlines.select(F.col("airline_code").alias("_home_code"),
+                           F.col("feed").alias("_home_feed"))
+    if not checked:
+        home = bounded_broadcast(home)
+    n1 = first.groupBy(key).agg(F.count(F.lit(1)).alias("_n1"))
+    n2 = second.groupBy(key).agg(F.count(F.lit(1)).alias("_n2"))
+    copies = n1.join(n2, key, "full").select(
+        key, (F.coalesce("_n1", F.lit(0)) + F.coalesce("_n2", F.lit(0))).alias("_copies"))
+
+    def survivors(rows: DataFrame) -> DataFrame:
+        counted = rows.join(copies, key, "left")
+        joined = counted.join(home, counted[carrier_col] == home["_home_code"], "left")
+        keep = ((F.col("_copies") == 1) | F.col("_home_feed").isNull()
+                | (F.col(feed_col) == F.col("_home_feed")))
+        return joined.where(keep).select(*rows.columns)
+
+    return survivors(first).unionByName(survivors(second))

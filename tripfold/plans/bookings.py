@@ -29,7 +29,7 @@ from tripfold.functions import (
 )
 from tripfold.operators.enrich import convert_currency, local_departure_date
 from tripfold.operators.latest import latest_state
-from tripfold.operators.lookups import bounded_broadcast_all, dedup_cross_feed, map_status
+from tripfold.operators.lookups import bounded_broadcast_all, dedup_feed_pair, map_status
 from tripfold.session import apply_correctness_settings
 from tripfold.sources.schemas import GDS_FEED, LCC_FEED
 from tripfold.sources.tables import Lookups
@@ -177,6 +177,12 @@ def lcc_latest_from_winners(winners: DataFrame, status_codes: DataFrame,
 
 def union_feeds(gds_latest: DataFrame, lcc_latest: DataFrame) -> DataFrame:
     """Conform both feeds' latest rows to the 16-column shape and append them."""
+    gds, lcc = conform_feeds(gds_latest, lcc_latest)
+    return gds.unionByName(lcc)
+
+
+def conform_feeds(gds_latest: DataFrame, lcc_latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both feeds' latest rows in the shared 16-column shape, kept apart."""
     gds = gds_latest.select(
         "pnr", "booking_made_at", "latest_event_at", "canonical_status", "carrier",
         "pax_count",
@@ -199,7 +205,7 @@ def union_feeds(gds_latest: DataFrame, lcc_latest: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("leg_count"),
         "source_feed",
     )
-    return gds.unionByName(lcc)
+    return gds, lcc
 
 
 def price_bookings(unified: DataFrame, airports: DataFrame, fx_rates: DataFrame,
@@ -328,7 +334,8 @@ class BookingBuild:
 
     @cached_property
     def unified(self) -> DataFrame:
-        return dedup_cross_feed(self.unioned, self.refs.airlines, checked=True).select(
+        gds, lcc = conform_feeds(self.gds_latest, self.lcc_latest)
+        return dedup_feed_pair(gds, lcc, self.refs.airlines, checked=True).select(
             *UNIFIED_COLUMNS)
 
     @cached_property

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripfold.operators.latest import merge_latest
-from tripfold.operators.lookups import dedup_cross_feed
+from tripfold.operators.lookups import dedup_feed_pair
 from tripfold.plans import bookings as bk
 from tripfold.session import apply_correctness_settings
 from tripfold.sources.commits import CommitLog
@@ -122,10 +122,14 @@ class BookingStateStore:
         empty = self._empty_winners(feed)
         return self.spark.read.schema(empty.schema).parquet(f"{last['path']}/{feed}")
 
-    def _conform(self, gds_w: DataFrame, lcc_w: DataFrame) -> DataFrame:
+    def _conform_pair(self, gds_w: DataFrame, lcc_w: DataFrame) -> tuple[DataFrame, DataFrame]:
         gds = bk.gds_latest_from_winners(gds_w, self.refs.status_codes, checked=True)
         lcc = bk.lcc_latest_from_winners(lcc_w, self.refs.status_codes, checked=True)
-        return bk.union_feeds(gds, lcc)
+        return bk.conform_feeds(gds, lcc)
+
+    def _conform(self, gds_w: DataFrame, lcc_w: DataFrame) -> DataFrame:
+        gds, lcc = self._conform_pair(gds_w, lcc_w)
+        return gds.unionByName(lcc)
 
     def current_bookings(self) -> DataFrame:
         """Per-feed latest rows, conformed to the shared shape, before dedup."""
@@ -143,8 +147,8 @@ class BookingStateStore:
     # ---- writing ------------------------------------------------------------
 
     def _priced(self, gds_w: DataFrame, lcc_w: DataFrame) -> DataFrame:
-        unified = dedup_cross_feed(self._conform(gds_w, lcc_w), self.refs.airlines,
-                                   checked=True).select(*bk.UNIFIED_COLUMNS)
+        unified = dedup_feed_pair(*self._conform_pair(gds_w, lcc_w), self.refs.airlines,
+                                  checked=True).select(*bk.UNIFIED_COLUMNS)
         return bk.price_bookings(unified, self.refs.airports, self.refs.fx_rates, checked=True)
 
     def recover(self) -> None:

@@ -236,8 +236,19 @@ def build_orphaned_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- checks ---------------------------------------------------------------------
 
 def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    build, raw, recon = _recon(spark, data_dir)
-    return quality.run_quality_checks(quality.quality_checks(build, raw, build.lookups, recon))
+    """Every check of the build with its severity, count and outcome.
+
+    The priced bookings are written once to a run folder and every check
+    reads that copy, so the latest-state aggregations run once instead of
+    once per check.
+    """
+    build = booking_build(spark, data_dir)
+    raw = read_table(spark, data_dir, "payments")
+    priced = materialize(spark, build.priced, f"{new_run_dir(spark, 'checks')}/priced_bookings")
+    view = _BuildView(build, priced, bk.net_bookings_by_airline_date(priced))
+    recon = payments.reconcile_payments(priced, payments.payment_rollup(raw),
+                                        build.refs.fx_rates, checked=True)
+    return quality.run_quality_checks(quality.quality_checks(view, raw, build.lookups, recon))
 
 
 def check_staging_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tripfold.functions import utc_date, utc_hour_start
 from tripfold.operators.latest import WINNER
-from tripfold.operators.lookups import dedup_cross_feed
+from tripfold.operators.lookups import dedup_feed_pair
 from tripfold.plans import bookings as bk
 from tripfold.plans import payments as pay
 from tripfold.plans.incremental import BookingStateStore
@@ -114,7 +114,7 @@ def current_unified_bookings(spark: SparkSession, root: str, lookups: Lookups) -
                                      checked=True)
     lcc = bk.lcc_latest_from_winners(lcc_winners_state(spark, root), refs.status_codes,
                                      checked=True)
-    return dedup_cross_feed(bk.union_feeds(gds, lcc), refs.airlines, checked=True).select(
+    return dedup_feed_pair(*bk.conform_feeds(gds, lcc), refs.airlines, checked=True).select(
         *bk.UNIFIED_COLUMNS)
 
 

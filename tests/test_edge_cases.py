@@ -43,24 +43,24 @@ def test_money_keeps_eight_decimals(spark):
 def test_itinerary_fields(spark):
     rows = [
         # first leg has no origin: the next leg's origin is used
-        fx.gds("S1", "2026-05-01T10:00:00Z", "HK", "PK", 1, fx.fare("1", "1", "PKR"), segments=[
-            fx.seg(1, "A1", None, "DXB", "2026-06-01T10:00:00"),
-            fx.seg(2, "A2", "DXB", "LHR", "2026-06-02T10:00:00")]),
+        fx.gds("SG1", "2026-05-01T10:00:00Z", "HK", "PK", 1, fx.fare("1", "1", "PKR"), segments=[
+            fx.seg(1, "AB1", None, "DXB", "2026-06-01T10:00:00"),
+            fx.seg(2, "AB2", "DXB", "LHR", "2026-06-02T10:00:00")]),
         # flat values and two segments: flat values win, two legs counted
-        fx.gds("S2", "2026-05-01T10:00:00Z", "HK", "PK", 1, fx.fare("1", "1", "PKR"),
-               flat=("F1", "KHI", "ISB", "2026-06-03T10:00:00"), segments=[
-                   fx.seg(1, "A1", "LHE", "DXB", "2026-06-01T10:00:00"),
-                   fx.seg(2, "A2", "DXB", "LHR", "2026-06-02T10:00:00")]),
-        fx.gds("S3", "2026-05-01T10:00:00Z", "HK", "PK", 1, fx.fare("1", "1", "PKR"), segments=[]),
-        fx.gds("S4", "2026-05-01T10:00:00Z", "HK", "PK", 1, fx.fare("1", "1", "PKR")),
+        fx.gds("SG2", "2026-05-01T10:00:00Z", "HK", "PK", 1, fx.fare("1", "1", "PKR"),
+               flat=("FL1", "KHI", "ISB", "2026-06-03T10:00:00"), segments=[
+                   fx.seg(1, "AB1", "LHE", "DXB", "2026-06-01T10:00:00"),
+                   fx.seg(2, "AB2", "DXB", "LHR", "2026-06-02T10:00:00")]),
+        fx.gds("SG3", "2026-05-01T10:00:00Z", "HK", "PK", 1, fx.fare("1", "1", "PKR"), segments=[]),
+        fx.gds("SG4", "2026-05-01T10:00:00Z", "HK", "PK", 1, fx.fare("1", "1", "PKR")),
     ]
     staged = {r.pnr: r for r in bk.stage_gds_bookings(
         spark.createDataFrame(rows, GDS_BOOKINGS)).collect()}
-    assert staged["S1"].origin == "DXB" and staged["S1"].flight_no == "A1"
-    assert staged["S1"].leg_count == 2
-    assert (staged["S2"].flight_no, staged["S2"].origin, staged["S2"].leg_count) == ("F1", "KHI", 2)
-    assert staged["S2"].departure_local_raw == dt.datetime(2026, 6, 3, 10, 0)
-    assert staged["S3"].leg_count == 1 and staged["S4"].leg_count == 1
+    assert staged["SG1"].origin == "DXB" and staged["SG1"].flight_no == "AB1"
+    assert staged["SG1"].leg_count == 2
+    assert (staged["SG2"].flight_no, staged["SG2"].origin, staged["SG2"].leg_count) == ("FL1", "KHI", 2)
+    assert staged["SG2"].departure_local_raw == dt.datetime(2026, 6, 3, 10, 0)
+    assert staged["SG3"].leg_count == 1 and staged["SG4"].leg_count == 1
 
 
 def test_column_helpers(spark):
@@ -90,20 +90,20 @@ def test_event_time_without_offset_is_utc_in_any_session_zone(spark):
 
 
 def test_same_reference_unknown_carrier_keeps_both_copies(spark):
-    gds = [fx.gds("U1", "2026-05-01T10:00:00Z", "HK", "X9", 1, fx.fare("100", "0", "PKR"),
+    gds = [fx.gds("UK1", "2026-05-01T10:00:00Z", "HK", "X9", 1, fx.fare("100", "0", "PKR"),
                   flat=("X1", "KHI", "ISB", "2026-06-10T10:00:00"))]
-    lcc = [fx.lcc("U1", 1777629600, "CONFIRMED", "X9", 1, "100", "PKR", "KHI-ISB", 1781100000)]
+    lcc = [fx.lcc("UK1", 1777629600, "CONFIRMED", "X9", 1, "100", "PKR", "KHI-ISB", 1781100000)]
     build, _, lookups = _build(spark, gds_rows=gds, lcc_rows=lcc, payment_rows=[])
     assert build.unified.count() == 2
-    assert [r.pnr for r in q.check_no_cross_feed_duplicates(build.unified).collect()] == ["U1"]
+    assert [r.pnr for r in q.check_no_cross_feed_duplicates(build.unified).collect()] == ["UK1"]
     assert q.check_fact_airline_exists(build.fact, lookups.airlines).count() >= 1
 
 
 def test_both_copies_in_the_wrong_feed_vanish_and_payments_become_orphans(spark):
-    gds = [fx.gds("W1", "2026-05-01T10:00:00Z", "HK", "FZ", 1, fx.fare("100", "0", "PKR"),
+    gds = [fx.gds("WF1", "2026-05-01T10:00:00Z", "HK", "FZ", 1, fx.fare("100", "0", "PKR"),
                   flat=("X1", "KHI", "ISB", "2026-06-10T10:00:00"))]
-    lcc = [fx.lcc("W1", 1777629600, "CONFIRMED", "PK", 1, "100", "PKR", "KHI-ISB", 1781100000)]
-    payments = [fx.pay("p1", "W1", "100", "PKR", "CAPTURED")]
+    lcc = [fx.lcc("WF1", 1777629600, "CONFIRMED", "PK", 1, "100", "PKR", "KHI-ISB", 1781100000)]
+    payments = [fx.pay("p1", "WF1", "100", "PKR", "CAPTURED")]
     build, raw_pay, _ = _build(spark, gds_rows=gds, lcc_rows=lcc, payment_rows=payments)
     assert build.unified.count() == 0
     orphans = pay.orphan_payments(pay.stage_payments(raw_pay), build.unified)

@@ -34,10 +34,10 @@ def test_csv_columns_are_matched_by_header_name(spark, scratch):
     os.makedirs(b)
     _write(os.path.join(a, "p.csv"),
            "payment_id,booking_ref,event_ts_utc,amount,currency,method,status\n"
-           'P1,R1,2026-05-01T10:00:00Z,10.50,PKR,"bank, transfer",CAPTURED\n')
+           'PY1,R1,2026-05-01T10:00:00Z,10.50,PKR,"bank, transfer",CAPTURED\n')
     _write(os.path.join(b, "p.csv"),
            "status,method,currency,amount,event_ts_utc,booking_ref,payment_id\n"
-           'CAPTURED,"bank, transfer",PKR,10.50,2026-05-01T10:00:00Z,R1,P1\n')
+           'CAPTURED,"bank, transfer",PKR,10.50,2026-05-01T10:00:00Z,R1,PY1\n')
     ra = scan_csv(spark, a, PAYMENTS).collect()
     rb = scan_csv(spark, b, PAYMENTS).collect()
     assert ra == rb
@@ -46,12 +46,12 @@ def test_csv_columns_are_matched_by_header_name(spark, scratch):
 
 def test_ndjson_absent_keys_are_null_and_malformed_lines_fail(spark, scratch):
     good = _write(os.path.join(scratch, "good.ndjson"),
-                  '{"booking_reference":"A1","created_ts":1,"state":"CONFIRMED"}\n'
-                  '{"booking_reference":"A2","currency":"AED","promo_code":"X"}\n')
+                  '{"booking_reference":"AB1","created_ts":1,"state":"CONFIRMED"}\n'
+                  '{"booking_reference":"AB2","currency":"AED","promo_code":"X"}\n')
     rows = scan_ndjson(spark, good, LCC_BOOKINGS).collect()
     assert [(r.booking_reference, r.currency, r.created_ts) for r in rows] == [
-        ("A1", None, 1), ("A2", "AED", None)]
-    bad = _write(os.path.join(scratch, "bad.ndjson"), '{"pnr":"A1"}\n{"pnr":"A2", \n')
+        ("AB1", None, 1), ("AB2", "AED", None)]
+    bad = _write(os.path.join(scratch, "bad.ndjson"), '{"pnr":"AB1"}\n{"pnr":"AB2", \n')
     with pytest.raises(Exception):
         scan_ndjson(spark, bad, GDS_BOOKINGS).collect()
 

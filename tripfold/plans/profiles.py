@@ -16,6 +16,7 @@ from tripfold.functions import (
     parse_instant,
     utc_date,
 )
+from tripfold.operators.profile import profile_feed
 from tripfold.plans.bookings import CONFIRMED
 from tripfold.sources.schemas import GDS_FEED, LCC_FEED
 
@@ -25,30 +26,21 @@ def profile_gds_feed(raw: DataFrame) -> DataFrame:
     flat = (F.col("flight_no").isNotNull() | F.col("origin").isNotNull()
             | F.col("destination").isNotNull() | F.col("departure_local").isNotNull())
     segmented = F.coalesce(F.size("segments") > 0, F.lit(False))
-    ts = parse_instant("record_created_utc")
-    return raw.agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct("pnr").alias("bookings"),
-        F.count_if(flat).alias("flat_events"),
-        F.count_if(segmented).alias("segmented_events"),
-        F.count_if(flat & segmented).alias("both_shapes"),
-        F.min(ts).alias("first_event_at"),
-        F.max(ts).alias("last_event_at"),
-    )
+    return profile_feed(raw, "pnr", {
+        "flat_events": flat,
+        "segmented_events": segmented,
+        "both_shapes": flat & segmented,
+    }, parse_instant("record_created_utc"))
 
 
 def profile_lcc_feed(raw: DataFrame,
                      threshold: int = MILLISECOND_EPOCH_THRESHOLD) -> DataFrame:
     """Volumes, distinct bookings, missing currencies, millisecond departures
     and time range of the LCC feed."""
-    return raw.agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct("booking_reference").alias("bookings"),
-        F.count_if(F.col("currency").isNull()).alias("missing_currency"),
-        F.count_if(F.col("departure_utc") > F.lit(threshold)).alias("millisecond_departures"),
-        epoch_to_instant(F.min("created_ts")).alias("first_event_at"),
-        epoch_to_instant(F.max("created_ts")).alias("last_event_at"),
-    )
+    return profile_feed(raw, "booking_reference", {
+        "missing_currency": F.col("currency").isNull(),
+        "millisecond_departures": F.col("departure_utc") > F.lit(threshold),
+    }, epoch_to_instant("created_ts"))
 
 
 def profile_payments(raw: DataFrame) -> DataFrame:

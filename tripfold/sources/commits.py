@@ -13,7 +13,6 @@ import datetime as dt
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType([
@@ -26,33 +25,36 @@ COMMIT_SCHEMA = T.StructType([
 
 
 class CommitLog:
+    """Commit records under ``<root>/_commits``.
+
+    The records are read once per instance and kept in memory (one small row
+    per commit); appends update both the folder and the cached copy.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/_commits"
+        self._cache: list[dict] | None = None
 
-    def _records(self):
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self.path)
-        except AnalysisException:
-            return None
+    def records(self) -> list[dict]:
+        if self._cache is None:
+            try:
+                df = self.spark.read.schema(COMMIT_SCHEMA).json(self.path)
+                self._cache = [r.asDict() for r in df.collect()]
+            except AnalysisException:
+                self._cache = []
+        return self._cache
 
     def latest(self, kind: str) -> dict | None:
         """Newest record of ``kind``, or None."""
-        df = self._records()
-        if df is None:
-            return None
-        rows = df.where(F.col("kind") == F.lit(kind)).orderBy(F.desc("version")).limit(1).collect()
-        return rows[0].asDict() if rows else None
+        of_kind = [r for r in self.records() if r["kind"] == kind]
+        return max(of_kind, key=lambda r: r["version"]) if of_kind else None
 
     def has(self, kind: str, batch: str) -> bool:
-        df = self._records()
-        if df is None:
-            return False
-        return bool(df.where((F.col("kind") == F.lit(kind))
-                             & (F.col("batch") == F.lit(batch))).limit(1).collect())
+        return any(r["kind"] == kind and r["batch"] == batch for r in self.records())
 
     def append(self, kind: str, version: int, path: str, batch: str = "") -> None:
-        record = [(version, kind, path, batch,
-                   dt.datetime.now(dt.timezone.utc).isoformat())]
-        (self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1)
+        record = (version, kind, path, batch, dt.datetime.now(dt.timezone.utc).isoformat())
+        (self.spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").json(self.path))
+        self.records().append(dict(zip(COMMIT_SCHEMA.fieldNames(), record)))

@@ -82,3 +82,20 @@ def test_pair_dedup_equals_the_union_rule(spark):
     key = F.concat_ws("|", "pnr", "source_feed")
     assert sorted(r[0] for r in pair.select(key).collect()) == sorted(
         r[0] for r in single.select(key).collect())
+
+
+def test_hot_reference_with_a_third_of_all_events(spark):
+    # One made-up reference replayed by a stuck poller holds a third of the rows.
+    rng = random.Random(3)
+    rows = [("HOT", 1000 + rng.randrange(50), rng.choice(["A", "B"]), rng.randrange(3))
+            for _ in range(4000)]
+    rows += [(f"K{i % 900}", rng.randrange(2000), rng.choice(["A", "B"]), rng.randrange(3))
+             for i in range(8000)]
+    df = spark.createDataFrame(rows, "k string, ts int, status string, v int").repartition(16)
+    got = {r.k: (r.ts, r.status, r.v) for r in
+           latest_state(df, "k", ["ts", "status"], ["ts", "status", "v"]).collect()}
+    want = {}
+    for r in rows:
+        if r[0] not in want or r[1:] > want[r[0]]:
+            want[r[0]] = r[1:]
+    assert got == want

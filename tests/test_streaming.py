@@ -70,8 +70,11 @@ def test_fact_and_orphan_streams_equal_batch(spark):
     assert _rows(store.fact()) == _rows(build.fact)
     root = os.path.join(run, "orphans")
     st.stream_payments_to_store(spark, p, root)
+    # Before any booking has arrived every payment is flagged ...
+    assert st.current_orphan_payments(spark, root, lookups).count() == payments.count()
     st.stream_gds_state(spark, g, root)
     st.stream_lcc_state(spark, lc, root)
+    # ... and the flags are withdrawn as the bookings arrive.
     orphans = st.current_orphan_payments(spark, root, lookups)
     assert [r.payment_id for r in orphans.collect()] == ["pay11"]
 

@@ -13,7 +13,6 @@ latest state is a maximum over (time, tie-breakers), not "last seen".
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -231,14 +230,13 @@ def current_records_by_hour(spark: SparkSession, root: str) -> DataFrame:
 def ingest_lines(spark: SparkSession, landing: str, bronze_root: str, checkpoint: str,
                  files_per_batch: int | None = None) -> int:
     """Land newly delivered lines into ``<bronze_root>/source=…/created_date=…``
-    exactly once; returns how many lines this run landed.
+    exactly once; returns how many lines this run read.
 
     The file sink commits each micro-batch in its own log, and the query's
     progress advances only after that commit, so a stop at any point and a
     restart neither skip nor duplicate lines.  Only this job writes to the
     bronze folder.
     """
-    before = _landed_count(spark, bronze_root)
     lines = read_landing(spark, landing, FEED_LINES, files_per_batch=files_per_batch)
     stamped = lines.withColumn(PARTITION_COLUMN, utc_date("received_at"))
     query = (stamped.writeStream.format("parquet").outputMode("append")
@@ -247,15 +245,12 @@ def ingest_lines(spark: SparkSession, landing: str, bronze_root: str, checkpoint
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return _landed_count(spark, bronze_root) - before
-
-
-def _landed_count(spark: SparkSession, bronze_root: str) -> int:
-    """Rows committed to bronze so far (Parquet footers only)."""
-    try:
-        return read_bronze_lines(spark, bronze_root).count()
-    except AnalysisException:
-        return 0
+    # Rows read by this run's micro-batches, from the query's own progress
+    # reports (no listing of the landed data).  Spark keeps the most recent
+    # reports only (``spark.sql.streaming.numRecentProgressUpdates``); the
+    # figure is exact below that many batches and always non-zero when
+    # anything was landed, which is what the skip decision needs.
+    return sum(int(p["numInputRows"]) for p in query.recentProgress)
 
 
 def read_bronze_lines(spark: SparkSession, bronze_root: str) -> DataFrame:

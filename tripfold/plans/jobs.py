@@ -179,10 +179,10 @@ def build_marts_from(spark: SparkSession, gds_raw: DataFrame, lcc_raw: DataFrame
     The priced bookings are written once and read back, so the fact, the
     reconciliation, the orphans and every check share one computation of the
     latest-state aggregations.  The error checks run as one job over the
-    materialized tables; only if none fails are the marts written to
-    ``<warehouse>/marts/<name>``, each replaced in full.  When a check fails,
-    earlier marts stay as they were (``strict`` then raises) and the
-    unpublished results are returned.  The result also carries the check
+    materialized tables.  Each mart is written to the run's folder; only if no
+    error check fails is the published copy ``<warehouse>/marts/<name>``
+    replaced in full.  When a check fails, earlier published marts stay as
+    they were (``strict`` then raises).  Returns the run's marts and the check
     outcomes under ``"checks"``.
     """
     apply_correctness_settings(spark)
@@ -207,13 +207,12 @@ def build_marts_from(spark: SparkSession, gds_raw: DataFrame, lcc_raw: DataFrame
     }
     out: dict[str, DataFrame] = {"checks": results}
     for name in marts:
-        df = lazy[name]()
-        if failed:
-            out[name] = df
-            continue
-        path = f"{root}/marts/{name}"
-        write_mart(df, path)
-        out[name] = spark.read.schema(df.schema).parquet(path)
+        # Every run writes its candidate mart; only a run whose error checks
+        # all pass replaces the published copy.
+        candidate = materialize(spark, lazy[name](), f"{run_dir}/marts/{name}")
+        if not failed:
+            write_mart(candidate, f"{root}/marts/{name}")
+        out[name] = candidate
     if failed and strict:
         raise quality.QualityGateError(f"error-severity checks failed: {', '.join(failed)}")
     return out

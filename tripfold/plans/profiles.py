@@ -122,17 +122,26 @@ def late_state_changes(priced: DataFrame) -> DataFrame:
 
 
 def approx_distinct_bookings_by_airline_day(gds_raw: DataFrame, lcc_raw: DataFrame,
-                                            rsd: float = 0.01) -> DataFrame:
+                                            lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct references per carrier and UTC event day over both
-    raw feeds (HyperLogLog++, relative standard deviation ``rsd``)."""
+    raw feeds.
+
+    A DataSketches HLL sketch per group (``hll_sketch_agg``): small groups
+    are kept as exact hash lists, large ones as 2^``lg_config_k`` registers
+    (relative standard error about 1.04 / sqrt(2^lg_config_k), 0.8% at 14).
+    Sketches merge before the shuffle, so each task sends one small sketch
+    per group however many events it read.
+    """
     g = gds_raw.select(F.col("carrier"),
                        utc_date(parse_instant("record_created_utc")).alias("day"),
                        F.col("pnr").alias("ref"))
     lc = lcc_raw.select(F.col("airline_code").alias("carrier"),
                         utc_date(epoch_to_instant("created_ts")).alias("day"),
                         F.col("booking_reference").alias("ref"))
-    return (g.unionByName(lc).groupBy("carrier", "day")
-            .agg(F.approx_count_distinct("ref", rsd).alias("distinct_bookings")))
+    sketches = (g.unionByName(lc).groupBy("carrier", "day")
+                .agg(F.hll_sketch_agg("ref", lg_config_k).alias("_sketch")))
+    return sketches.select("carrier", "day",
+                           F.hll_sketch_estimate("_sketch").alias("distinct_bookings"))
 
 
 def approx_fare_quantiles_by_airline(priced: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -174,15 +174,15 @@ def _prefixer(prefix: str):
     return lambda k: F.concat(F.lit(prefix), k)
 
 
-_VARIANT_KIND = """
-CASE
-  WHEN k IS NULL OR k = 'VOID' THEN NULL
-  WHEN k LIKE 'OBJECT%' THEN 'object'
-  WHEN k LIKE 'ARRAY%' THEN 'array'
-  WHEN k = 'STRING' THEN 'string'
-  WHEN k = 'BOOLEAN' THEN 'boolean'
-  ELSE 'number'
-END"""
+def _variant_kind(value: Column) -> Column:
+    """JSON kind of a variant value; NULL for an absent key or a JSON null."""
+    k = F.schema_of_variant(value)
+    return (F.when(k.isNull() | (k == F.lit("VOID")), F.lit(None).cast("string"))
+            .when(k.startswith("OBJECT"), F.lit("object"))
+            .when(k.startswith("ARRAY"), F.lit("array"))
+            .when(k == F.lit("STRING"), F.lit("string"))
+            .when(k == F.lit("BOOLEAN"), F.lit("boolean"))
+            .otherwise(F.lit("number")))
 
 
 def detect_schema_drift(lines: DataFrame, schemas: dict[str, T.StructType] | None = None) -> DataFrame:
@@ -209,8 +209,7 @@ def detect_schema_drift(lines: DataFrame, schemas: dict[str, T.StructType] | Non
         kinds = []
         for name, kind in declared.items():
             path = "$." + name
-            actual = F.expr(_VARIANT_KIND.replace(
-                "k", f"schema_of_variant(try_variant_get(try_parse_json(line), '{path}', 'variant'))"))
+            actual = _variant_kind(F.try_variant_get(F.try_parse_json("line"), path, "variant"))
             kinds.append(F.struct(F.lit(name).alias("field"), F.lit(kind).alias("declared"),
                                   actual.alias("actual")))
         rows = ok.select(present.alias("present"), F.array(*kinds).alias("kinds"))

@@ -42,6 +42,8 @@ def test_csv_columns_are_matched_by_header_name(spark, scratch):
     rb = scan_csv(spark, b, PAYMENTS).collect()
     assert ra == rb
     assert ra[0].method == "bank, transfer" and ra[0].amount == D("10.50")
+    typed = scan_csv(spark, a, infer=True).schema
+    assert typed["amount"].dataType.typeName() in ("double", "decimal")
 
 
 def test_ndjson_absent_keys_are_null_and_malformed_lines_fail(spark, scratch):
@@ -51,6 +53,9 @@ def test_ndjson_absent_keys_are_null_and_malformed_lines_fail(spark, scratch):
     rows = scan_ndjson(spark, good, LCC_BOOKINGS).collect()
     assert [(r.booking_reference, r.currency, r.created_ts) for r in rows] == [
         ("AB1", None, 1), ("AB2", "AED", None)]
+    inferred = scan_ndjson(spark, good)
+    assert sorted(inferred.columns) == ["booking_reference", "created_ts", "currency",
+                                        "promo_code", "state"]
     bad = _write(os.path.join(scratch, "bad.ndjson"), '{"pnr":"AB1"}\n{"pnr":"AB2", \n')
     with pytest.raises(Exception):
         scan_ndjson(spark, bad, GDS_BOOKINGS).collect()

@@ -7,25 +7,35 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             infer: bool = False) -> DataFrame:
     """Read headered CSV (quoted fields may hold commas).
 
-    Columns are matched by header **name**, not position: the file is read as
-    strings under its own header and then selected and cast by name, so files
-    with reordered columns give the same rows.  Without a schema the columns
-    stay as named strings.
+    Columns are matched by header **name**, not position: the file is read
+    under its own header and then selected and cast by name, so files with
+    reordered columns give the same rows.  Without a schema the columns stay
+    named strings, or get inferred types when ``infer`` is set (an extra pass
+    over the data, meant for small lookups).
     """
-    raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-           .option("mode", "FAILFAST").csv(path))
+    reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+              .option("mode", "FAILFAST"))
+    if schema is None and infer:
+        reader = reader.option("inferSchema", True)
+    raw = reader.csv(path)
     if schema is None:
         return raw
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def scan_ndjson(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read newline-delimited JSON with a declared schema; records may differ in
-    shape and absent keys become NULL.  A malformed line fails the read."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+def scan_ndjson(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read newline-delimited JSON; records may differ in shape and absent keys
+    become NULL.  With a declared schema there is no inference pass; without
+    one the keys of all records are unioned by name.  A malformed line fails
+    the read."""
+    reader = spark.read.option("mode", "FAILFAST")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

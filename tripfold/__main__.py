@@ -19,6 +19,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import DataFrame
+
 from tripfold.plans import jobs
 from tripfold.plans.quality import QualityGateError
 from tripfold.session import build_session
@@ -27,8 +29,9 @@ from tripfold.session import build_session
 def _job_names() -> list[str]:
     return sorted(n for n, f in vars(jobs).items()
                   if inspect.isfunction(f) and f.__module__ == jobs.__name__
-                  and not n.startswith("_") and list(inspect.signature(f).parameters)
-                  == ["spark", "data_dir"])
+                  and not n.startswith("_")
+                  and list(inspect.signature(f).parameters) == ["spark", "data_dir"]
+                  and inspect.signature(f).return_annotation in ("DataFrame", DataFrame))
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -53,13 +53,33 @@ def normalized_rows(rows) -> list:
     return sorted(out, key=repr)
 
 
+def _spark_rows(df):
+    """Rows with instants as UTC: Spark returns ``timestamp`` values as naive
+    wall clocks of the session time zone."""
+    from zoneinfo import ZoneInfo
+
+    from pyspark.sql.types import TimestampType
+
+    zone = ZoneInfo(df.sparkSession.conf.get("spark.sql.session.timeZone"))
+    instant_cols = [i for i, f in enumerate(df.schema.fields)
+                    if isinstance(f.dataType, TimestampType)]
+    out = []
+    for row in df.collect():
+        values = list(row)
+        for i in instant_cols:
+            if values[i] is not None:
+                values[i] = values[i].replace(tzinfo=zone)
+        out.append(values)
+    return out
+
+
 def assert_same(spark_df, con, sql: str):
     """Same columns in the same order and the same multiset of rows."""
     rel = con.execute(sql)
     duck_cols = [d[0] for d in rel.description]
     duck_rows = rel.fetchall()
     assert spark_df.columns == duck_cols, (spark_df.columns, duck_cols)
-    got = normalized_rows(spark_df.collect())
+    got = normalized_rows(_spark_rows(spark_df))
     want = normalized_rows(duck_rows)
     if got != want:
         missing = [r for r in want if r not in got][:5]

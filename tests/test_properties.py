@@ -99,3 +99,60 @@ def test_hot_reference_with_a_third_of_all_events(spark):
         if r[0] not in want or r[1:] > want[r[0]]:
             want[r[0]] = r[1:]
     assert got == want
+
+
+def test_text_instants_match_python(spark):
+    import datetime as dt
+
+    from tripfold.functions import parse_instant
+
+    rng = random.Random(5)
+    rows, want = [], []
+    for i in range(400):
+        base = dt.datetime(2026, 1, 1) + dt.timedelta(seconds=rng.randrange(400 * 86400))
+        style = rng.choice(["Z", "none-T", "none-space", "offset"])
+        if style == "Z":
+            text, offset = base.strftime("%Y-%m-%dT%H:%M:%SZ"), 0
+        elif style == "none-T":
+            text, offset = base.strftime("%Y-%m-%dT%H:%M:%S"), 0
+        elif style == "none-space":
+            text, offset = base.strftime("%Y-%m-%d %H:%M:%S"), 0
+        else:
+            minutes = rng.choice([-480, -210, 0, 180, 300, 330, 345])
+            sign = "+" if minutes >= 0 else "-"
+            text = base.strftime("%Y-%m-%dT%H:%M:%S") + f"{sign}{abs(minutes) // 60:02d}:{abs(minutes) % 60:02d}"
+            offset = minutes
+        rows.append((i, text))
+        utc = base.replace(tzinfo=dt.timezone.utc) - dt.timedelta(minutes=offset)
+        want.append(int(utc.timestamp()))
+    df = spark.createDataFrame(rows, "i int, s string")
+    got = {r.i: r.t for r in df.select("i", F.unix_seconds(parse_instant("s")).alias("t")).collect()}
+    assert [got[i] for i in range(len(rows))] == want
+
+
+def test_local_wall_clocks_across_daylight_saving_match_zoneinfo(spark):
+    import datetime as dt
+    from zoneinfo import ZoneInfo
+
+    from tripfold.functions import local_wall_clock_to_instant, to_local_time
+
+    zones = ["Europe/London", "Asia/Karachi", "Asia/Dubai", "America/New_York"]
+    # Instants every 37 minutes around both 2026 transitions in London and New York.
+    starts = [dt.datetime(2026, 3, 7, tzinfo=dt.timezone.utc),
+              dt.datetime(2026, 10, 24, tzinfo=dt.timezone.utc)]
+    rows = []
+    for start in starts:
+        for k in range(0, 9 * 24 * 60, 37):
+            rows.append((int((start + dt.timedelta(minutes=k)).timestamp()), zones[k % 4]))
+    df = spark.createDataFrame(rows, "epoch long, zone string")
+    out = df.select("epoch", "zone",
+                    to_local_time(F.timestamp_seconds("epoch"), "zone").alias("local")).collect()
+    for r in out:
+        expect = dt.datetime.fromtimestamp(r.epoch, ZoneInfo(r.zone)).replace(tzinfo=None)
+        assert r.local == expect, (r.epoch, r.zone)
+    # Reading the wall clock back in its zone gives the instant again.
+    back = df.select("epoch", F.unix_seconds(local_wall_clock_to_instant(
+        to_local_time(F.timestamp_seconds("epoch"), "zone"), "zone")).alias("again"))
+    mismatched = [r for r in back.collect() if r.again != r.epoch]
+    # Only wall clocks repeated by a backward shift may read back one hour apart.
+    assert all(abs(r.again - r.epoch) == 3600 for r in mismatched)

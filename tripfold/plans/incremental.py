@@ -13,6 +13,10 @@ FX applied to both feeds' rows of those references) give each affected
 slice's change; slices that empty disappear, and only the date partitions
 holding affected slices are rewritten.
 
+The state is kept in hash buckets of the reference; a batch rewrites only the
+buckets holding one of its references, and each committed version carries a
+small manifest naming the folder of every bucket.
+
 Commit protocol (redo log): the new state is written to a fresh folder, the
 new contents of the affected fact partitions are staged, a commit record
 naming both is appended, and only then are the fact partitions replaced and
@@ -56,6 +60,20 @@ STORED_FACT_SCHEMA = T.StructType([
     T.StructField("departure_date_local", T.DateType()),
 ])
 
+# Buckets of the stored state: a batch rewrites only the buckets holding one
+# of its references.
+STATE_BUCKETS = 64
+
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("bucket", T.IntegerType()),
+    T.StructField("path", T.StringType()),
+])
+
+
+def _bucket(key: str):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(STATE_BUCKETS)).cast("int")
+
+
 _GDS_PAYLOAD = [c for c in bk.GDS_STAGED_COLUMNS if c != "pnr"]
 _LCC_PAYLOAD = [c for c in bk.LCC_STAGED_COLUMNS if c != "booking_reference"]
 
@@ -114,13 +132,24 @@ class BookingStateStore:
         payload = _GDS_PAYLOAD if feed == "gds" else _LCC_PAYLOAD
         return staged.select(key, *payload, F.lit(None).cast("timestamp").alias("booking_made_at"))
 
-    def winners(self, feed: str) -> DataFrame:
-        """Stored newest staged event per booking of ``feed`` (``gds``/``lcc``)."""
+    def _manifest(self, feed: str) -> dict[int, str]:
+        """Bucket -> folder of the committed state of ``feed`` (one small row
+        per bucket)."""
         last = self.log.latest(STATE)
         if last is None:
-            return self._empty_winners(feed)
+            return {}
+        rows = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{last['path']}/{feed}_manifest")
+        return {r.bucket: r.path for r in rows.collect()}
+
+    def winners(self, feed: str, buckets: set[int] | None = None) -> DataFrame:
+        """Stored newest staged event per booking of ``feed`` (``gds``/``lcc``),
+        optionally only of some buckets."""
         empty = self._empty_winners(feed)
-        return self.spark.read.schema(empty.schema).parquet(f"{last['path']}/{feed}")
+        manifest = self._manifest(feed)
+        paths = [p for b, p in sorted(manifest.items()) if buckets is None or b in buckets]
+        if not paths:
+            return empty
+        return self.spark.read.schema(empty.schema).parquet(*paths)
 
     def _conform_pair(self, gds_w: DataFrame, lcc_w: DataFrame) -> tuple[DataFrame, DataFrame]:
         gds = bk.gds_latest_from_winners(gds_w, self.refs.status_codes, checked=True)
@@ -180,13 +209,15 @@ class BookingStateStore:
         last = self.log.latest(STATE)
         version = 0 if last is None else last["version"] + 1
 
-        old_gds, old_lcc = self.winners("gds"), self.winners("lcc")
         new_gds_w = bk.gds_winners(bk.stage_gds_bookings(gds_events))
         new_lcc_w = bk.lcc_winners(bk.stage_lcc_bookings(lcc_events))
         changed = (new_gds_w.select("pnr")
                    .unionByName(new_lcc_w.select(F.col("booking_reference").alias("pnr")))
                    .distinct())
         changed_lcc = changed.withColumnRenamed("pnr", "booking_reference")
+        # Buckets holding a changed reference (at most ``self.buckets`` numbers).
+        touched = {r[0] for r in changed.select(_bucket("pnr")).distinct().collect()}
+        old_gds, old_lcc = self.winners("gds", touched), self.winners("lcc", touched)
         old_gds_k = old_gds.join(changed, "pnr", "left_semi")
         old_lcc_k = old_lcc.join(changed_lcc, "booking_reference", "left_semi")
         merged_gds_k = merge_latest(old_gds_k, new_gds_w, "pnr", bk.GDS_ORDER, _GDS_PAYLOAD,
@@ -194,11 +225,14 @@ class BookingStateStore:
         merged_lcc_k = merge_latest(old_lcc_k, new_lcc_w, "booking_reference", bk.LCC_ORDER,
                                     _LCC_PAYLOAD, ("created_ts", "booking_made_at"))
 
+        # Only the touched buckets are rewritten; the new manifest points the
+        # others at their earlier folders.
         state_dir = f"{self.root}/state/v{version:08d}-{uuid.uuid4().hex[:8]}"
-        (old_gds.join(changed, "pnr", "left_anti").unionByName(merged_gds_k)
-         .write.mode("overwrite").parquet(f"{state_dir}/gds"))
-        (old_lcc.join(changed_lcc, "booking_reference", "left_anti").unionByName(merged_lcc_k)
-         .write.mode("overwrite").parquet(f"{state_dir}/lcc"))
+        self._write_buckets(old_gds.join(changed, "pnr", "left_anti").unionByName(merged_gds_k),
+                            "pnr", "gds", state_dir, touched)
+        self._write_buckets(old_lcc.join(changed_lcc, "booking_reference", "left_anti")
+                            .unionByName(merged_lcc_k), "booking_reference", "lcc", state_dir,
+                            touched)
 
         pending = None
         if self.maintain_fact:
@@ -219,6 +253,22 @@ class BookingStateStore:
             self._apply_fact_partitions(pending)
             self.log.append(APPLIED, version, pending, batch_id)
 
+    def _write_buckets(self, rows: DataFrame, key: str, feed: str, state_dir: str,
+                       touched: set[int]) -> None:
+        folder = f"{state_dir}/{feed}"
+        (rows.withColumn("_bucket", _bucket(key)).write.mode("overwrite")
+         .partitionBy("_bucket").parquet(folder))
+        try:
+            written = {r[0] for r in self.spark.read.parquet(folder)
+                       .select("_bucket").distinct().collect()}
+        except AnalysisException:
+            written = set()
+        manifest = {b: p for b, p in self._manifest(feed).items() if b not in touched}
+        manifest.update({b: f"{folder}/_bucket={b}" for b in written})
+        entries = [(b, manifest[b]) for b in sorted(manifest)]
+        (self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1)
+         .write.mode("overwrite").json(f"{state_dir}/{feed}_manifest"))
+
     def _stage_fact_update(self, delta: DataFrame, pending: str) -> None:
         """Write the new contents of every date partition holding a changed slice."""
         stored = self.stored_fact()

@@ -70,8 +70,8 @@ def _power_table(count: int, base: int) -> np.ndarray:
     return _TABLES[base][:count]
 
 
-def split_words(column: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
-    """Split every row into words, lower-casing A-Z for the hashes.
+def split_words(column: pa.Array, separators: bytes = WHITE_SPACE, fold: bool = True) -> Words:
+    """Split every row into words; ``fold`` lower-cases A-Z for the hashes.
 
     The bytes are handled in blocks that end at a separator, so temporary
     memory does not grow with the column or with one long text.
@@ -79,6 +79,7 @@ def split_words(column: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     data, offsets = text_bytes(column)
     separates = np.zeros(256, bool)
     separates[list(separators)] = True
+    values = _BYTE_VALUES[_FOLD] if fold else _BYTE_VALUES
     starts, ends, hashes = [], [], []
     at = 0
     while at < len(data):
@@ -94,7 +95,7 @@ def split_words(column: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
         last[rows] = inside[rows]
         start, stop = np.flatnonzero(first), np.flatnonzero(last) + 1
         sums = np.zeros(len(block) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[_FOLD[block]] * _power_table(len(block), _BASE), out=sums[1:])
+        np.cumsum(values[block] * _power_table(len(block), _BASE), out=sums[1:])
         hashed = (sums[stop] - sums[start]) * _power_table(len(block) + 1, _BASE_INVERSE)[start]
         starts.append(start + at)
         ends.append(stop + at)

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from tripfold.llm.words import mix, pieces
 
@@ -95,8 +95,8 @@ def fingerprint_documents(documents: DataFrame, text: str = "text") -> DataFrame
     These columns replace columns of the same names.
     """
     rest = [c for c in documents.columns if c not in ("hashes", "positions")]
-    kind = StructType([documents.schema[c] for c in rest]).add("hashes", "array<bigint>").add(
-        "positions", "array<bigint>")
+    kind = StructType([documents.schema[c] for c in rest]).add("hashes", ArrayType(LongType())).add(
+        "positions", ArrayType(LongType()))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, text):

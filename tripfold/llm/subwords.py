@@ -13,6 +13,7 @@ so the path equals the merge order of the reference implementation.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator
 
@@ -21,8 +22,9 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
-from tripfold.llm.words import mix, pieces, split_words, text_bytes
+from tripfold.llm.words import Words, mix, pieces, split_words, text_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
 BLANK = 0x2581
@@ -33,6 +35,8 @@ _FACTOR = 0xA24BAED4963EE407
 _POWERS = np.array([pow(_FACTOR, i, 2**64) for i in range(LONGEST + 1)], np.uint64)
 _NEVER = np.int64(2**62)
 _FILTER_BITS = 20
+#: Words that a Python worker remembers between batches; then it starts anew.
+REMEMBERED_WORDS = 1_000_000
 
 
 def _values(codes: np.ndarray) -> np.ndarray:
@@ -44,6 +48,22 @@ def _expand(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
 
 
+class Remembered:
+    """Ids of the words that a worker has encoded so far."""
+
+    def __init__(self) -> None:
+        self.number: dict[int, int] = {}
+        self.ids, self.ends = np.zeros(0, np.int64), np.zeros(1, np.int64)
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> None:
+        self.number.update(zip(hashes.tolist(), range(len(self.number), len(self.number) + len(hashes))))
+        self.ends = np.append(self.ends, ends[1:] + len(self.ids))
+        self.ids = np.append(self.ids, ids)
+
+
+_REMEMBERED: dict[bytes, Remembered] = {}
+
+
 class PieceModel:
     """Piece tables of a byte-pair vocabulary; small enough to ship with each task."""
 
@@ -80,6 +100,7 @@ class PieceModel:
         self.joined = np.array(sorted(a << 32 | b for a, b in pairs), np.int64)
         self._index(np.array(usable))
         self._find_last_merges(usable, names)
+        self.name = hashlib.sha256(self.bytes.tobytes() + self.ranks.tobytes()).digest()
 
     def _index(self, ids: np.ndarray) -> None:
         order = ids[np.argsort(self.hashes[ids])]
@@ -196,18 +217,28 @@ class PieceModel:
         ids[ids == -2] = self.byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
         return ids, np.append(0, np.cumsum(counts))[np.searchsorted(at, np.append(starts, len(codes)))]
 
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all rows and the offsets of each row's ids."""
-        words = split_words(column, b" ", fold=False)
-        _, offsets = text_bytes(column)
-        _, where, of = np.unique(words.hashes, return_index=True, return_inverse=True)
+    def _encode_new(self, words: Words, where: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the chosen words, each with one blank before it."""
         sizes = words.ends[where] - words.starts[where] + 1
         spelled = np.full(sizes.sum(), 32, np.uint8)
         body = np.ones(len(spelled), bool)
         body[np.cumsum(sizes) - sizes] = False
         spelled[body] = words.data[_expand(words.starts[where], sizes - 1)]
         codes = np.frombuffer(spelled.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
-        ids, ends = self.encode_words(codes, np.flatnonzero(codes == 32))
+        return self.encode_words(codes, np.flatnonzero(codes == 32))
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all rows and the offsets of each row's ids."""
+        words = split_words(column, b" ", fold=False)
+        _, offsets = text_bytes(column)
+        distinct, where, of = np.unique(words.hashes, return_index=True, return_inverse=True)
+        known = _REMEMBERED.get(self.name)
+        if known is None or len(known.number) > REMEMBERED_WORDS:
+            known = _REMEMBERED[self.name] = Remembered()
+        new = np.array([h not in known.number for h in distinct.tolist()], bool)
+        known.add(distinct[new], *self._encode_new(words, where[new]))
+        ids, ends = known.ids, known.ends
+        of = np.array([known.number[h] for h in distinct.tolist()], np.int64)[of]
 
         # The blanks before each word and at the end of each row; a row starts with one more.
         rows = np.repeat(np.arange(len(column)), np.diff(words.row_starts))
@@ -255,7 +286,7 @@ def encode_texts(documents: DataFrame, model_path: str | None = None) -> DataFra
     """
     model = PieceModel(_model_path(model_path))
     rest = [c for c in documents.columns if c != "ids"]
-    kind = documents.select(*rest).schema.add("ids", "array<int>")
+    kind = documents.select(*rest).schema.add("ids", ArrayType(IntegerType()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):

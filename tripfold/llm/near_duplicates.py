@@ -207,7 +207,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     (smallest document id reachable over links, itself included) and ``kept``
     (true for that smallest document).  Null or wordless texts have no
     shingles and form groups of their own.  Rows that repeat a document id
-    with the same text get equal results.  An empty table gives no rows.
+    with the same text get equal results; a row without an id is linked with
+    nothing.  An empty table gives no rows.
     """
     spark = documents.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
@@ -215,7 +216,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     documents.mapInArrow(_sign, "doc_id long, n_shingles long, set_key binary, registers binary") \
         .write.parquet(f"{folder}/signatures")
     signatures = spark.read.parquet(f"{folder}/signatures")
-    signatures.where("set_key is not null").groupBy("set_key").agg(
+    signatures.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
         F.min_by("registers", "doc_id").alias("registers"), F.min("doc_id").alias("doc_id")
     ).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
@@ -231,8 +232,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     smallest = (distinct.select("set_key", F.col("doc_id").alias("node")).join(components, "node", "left")
                 .select("set_key", F.coalesce("component", "node").alias("component_id")))
     return (signatures.select("doc_id", "n_shingles", "set_key").join(smallest, "set_key", "left")
-            .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-            .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
+            .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
+            .select("doc_id", "n_shingles", "component_id",
+                    F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,8 +131,8 @@ def compile_rules(rules: list[Rule], weights: np.ndarray, intercept: float, name
     return 1 / (1 + F.exp(-logit))
 
 
-def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``quality_score`` (0 to 1) to every row; an equal-named column is replaced.
+def score_quality(documents: DataFrame, labels: DataFrame, column: str = "quality_score") -> DataFrame:
+    """Add ``column`` (0 to 1) to every row; an equal-named column is replaced.
 
     Needs ``doc_id`` and ``text``, and ``labels`` with ``doc_id`` and
     ``quality``.  Rules come from up to ``TRAINING_TEXTS`` labelled texts of
@@ -151,8 +151,8 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
         rules = candidate_rules(x, target)
         score = (compile_rules(rules, *sparse_weights(rule_matrix(x, rules), target), names) if rules
                  else F.lit(float(target.mean())))
-    measured = documents.drop("quality_score").withColumns(dict(zip(names, statistics.values())))
-    return measured.withColumn("quality_score", score).drop(*names)
+    measured = documents.drop(column).withColumns(dict(zip(names, statistics.values())))
+    return measured.withColumn(column, score).drop(*names)
 
 
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -286,8 +286,8 @@ def _calibrate(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(fitted[0]), float(fitted[1])
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``toxicity`` (0 to 1) to every row of ``documents``; an equal-named column is replaced.
+def score_toxicity(documents: DataFrame, labels: DataFrame, column: str = "toxicity") -> DataFrame:
+    """Add ``column`` (0 to 1) to every row of ``documents``; an equal-named column is replaced.
 
     Needs ``doc_id`` and ``text``, and ``labels`` with ``doc_id`` and ``toxic``.
     The network learns from up to ``TRAINING_TEXTS`` labelled texts of either
@@ -296,9 +296,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     sample = training_sample(documents.select("doc_id", "text"), labels, "toxic", TRAINING_TEXTS).toArrow().sort_by("doc_id")
     text = sample.column("text").combine_chunks()
     model = train(text, sample.column("label").to_numpy().astype(np.int64))
-    rest = [c for c in documents.columns if c != "toxicity"]
-    names = [*rest, "toxicity"]
-    kind = documents.select(*rest).schema.add("toxicity", "double")
+    rest = [c for c in documents.columns if c != column]
+    names = [*rest, column]
+    kind = documents.select(*rest).schema.add(column, "double")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):

@@ -10,8 +10,9 @@ more, and a group is everything reachable over links.
 3. Bands of registers key buckets.  Each member is first paired with the
    smallest member of its bucket only, so a large group costs one pair per
    member, and pairs are confirmed on the full sets.
-4. Buckets that still hold several components are searched for further pairs
-   whose estimated similarity is high enough; those are confirmed too.
+4. Buckets that still hold several components are searched for further pairs:
+   finer signatures of their members estimate similarity, and pairs that may
+   be similar enough are confirmed too.
 
 Nothing is capped: large buckets are searched in blocks by several tasks.
 """
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tripfold.llm.components import connected_components
 from tripfold.llm.words import mix, pieces, split_words
+from tripfold.operators.lookups import bounded_broadcast
 from tripfold.session import new_run_dir
 
 SHINGLE_WORDS = 5
@@ -37,11 +39,16 @@ REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
 #: Unequal minima that share a register: half the mean width of a mantissa cell.
 COLLISIONS = 1 / (8 * np.log(2)) / 2**MANTISSA_BITS
-#: Estimates stray by 0.03 (one standard deviation) around a true 0.75.
-LEAST_ESTIMATE = 0.6
+#: Registers of the finer signatures that estimate similarity.  Estimates stray by
+#: up to 0.014 (one standard deviation) around a true 0.75, less for short texts.
+FINE_REGISTERS = 1024
+LEAST_ESTIMATE = 0.7
 #: Members of a bucket compared by one task; larger buckets are split in blocks.
 BLOCK_MEMBERS = 1024
+#: Ids sent to every task to pick texts by; beyond that, texts meet them in a shuffle.
+MOST_SENT_IDS = 1_000_000
 
+NOTHING = np.uint16(2**16 - 1)
 _EMPTY = np.uint64(2**64 - 1)
 _WORD_FACTORS = np.random.default_rng(3).integers(0, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BORROWED = np.random.default_rng(5).integers(0, REGISTERS, (4096, REGISTERS))
@@ -74,40 +81,56 @@ def shingle_sets(column: pa.Array) -> list[np.ndarray]:
     return sets
 
 
-def registers(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of compressed minima per set (of a set that isn't empty).
+def registers(sets: list[np.ndarray], count: int = REGISTERS) -> np.ndarray:
+    """One row of compressed minima per set; buckets that no shingle fell into hold ``NOTHING``."""
+    return _compressed(_minima(sets, count))
 
-    Buckets that no shingle fell into borrow from others in an order that is
-    the same for all sets, so small sets remain comparable.
+
+def banded_registers(sets: list[np.ndarray]) -> np.ndarray:
+    """Registers in which buckets without a shingle borrow from others.
+
+    The order of borrowing is the same for all sets, so bands of small sets
+    match as often as those of large ones.
     """
-    sizes = [len(x) for x in sets]
-    values = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
-    minima = np.full(len(sets) * REGISTERS, _EMPTY)
-    slots = np.repeat(np.arange(len(sets)) * REGISTERS, sizes) + (values % np.uint64(REGISTERS)).astype(np.int64)
-    np.minimum.at(minima, slots, mix(values + np.uint64(1)))
-    minima = minima.reshape(len(sets), REGISTERS)
+    minima = _minima(sets, REGISTERS)
     found = minima.copy()
     for borrowed in _BORROWED:
-        rows = np.flatnonzero((found == _EMPTY).any(axis=1) & (np.array(sizes) > 0))
+        rows = np.flatnonzero((found == _EMPTY).any(axis=1) & (minima != _EMPTY).any(axis=1))
         if not len(rows):
             break
         found[rows] = np.where(found[rows] == _EMPTY, minima[rows][:, borrowed], found[rows])
-    fraction, exponent = np.frexp(np.maximum(found, np.uint64(1)).astype(np.float64))
-    zeros = np.clip(64 - exponent, 0, 63).astype(np.uint16)
-    cells = ((fraction - 0.5) * 2 ** (MANTISSA_BITS + 1)).astype(np.uint16)
-    return (zeros << np.uint16(MANTISSA_BITS)) | np.minimum(cells, np.uint16(2**MANTISSA_BITS - 1))
+    return _compressed(found)
+
+
+def _minima(sets: list[np.ndarray], count: int) -> np.ndarray:
+    sizes = [len(x) for x in sets]
+    values = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+    minima = np.full(len(sets) * count, _EMPTY)
+    slots = np.repeat(np.arange(len(sets)) * count, sizes) + (values % np.uint64(count)).astype(np.int64)
+    np.minimum.at(minima, slots, mix(values + np.uint64(1)))
+    return minima.reshape(len(sets), count)
+
+
+def _compressed(minima: np.ndarray) -> np.ndarray:
+    """Leading zeros and mantissa bits of every minimum in 16 bits."""
+    fraction, exponent = np.frexp(np.maximum(minima, np.uint64(1)).astype(np.float64))
+    zeros = np.clip(64 - exponent, 0, 62).astype(np.uint16)
+    cells = np.minimum((fraction - 0.5) * 2 ** (MANTISSA_BITS + 1), 2**MANTISSA_BITS - 1).astype(np.uint16)
+    return np.where(minima == _EMPTY, NOTHING, (zeros << np.uint16(MANTISSA_BITS)) | cells)
 
 
 def estimated_similarity(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Jaccard estimates of one signature against rows of others, less chance matches."""
-    equal = (others == one).mean(axis=1)
-    return (equal - COLLISIONS) / (1 - COLLISIONS)
+    filled = one != NOTHING
+    equal = (others[:, filled] == one[filled]).sum(axis=1)
+    either = filled.sum() + (others[:, ~filled] != NOTHING).sum(axis=1)
+    return (equal / np.maximum(either, 1) - COLLISIONS) / (1 - COLLISIONS)
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches):
         sets = shingle_sets(batch.column("text"))
-        signs = registers(sets)
+        signs = banded_registers(sets)
         keys = [np.array([x.sum(), mix(x ^ np.uint64(7)).sum()], np.uint64).tobytes() if len(x) else None
                 for x in sets]
         yield pa.RecordBatch.from_arrays(
@@ -116,6 +139,14 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "set_key", "registers"])
 
 
+def _sign_finely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in pieces(batches, most_bytes=1 << 20):
+        sets = shingle_sets(batch.column("text"))
+        signs = np.hstack([registers(sets, FINE_REGISTERS), banded_registers(sets)])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array([x.tobytes() for x in signs], pa.binary())], ["doc_id", "registers"])
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "text_a"):
         linked = []
@@ -125,20 +156,29 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def confirmed_links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` of document ids whose full shingle sets are similar."""
-    texts = documents.select("doc_id", "text")
-    return (pairs.join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
-            .join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long"))
+def confirmed_links(pairs: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
+    """The pairs ``(a, b)`` of document ids whose full shingle sets are similar.
+
+    Pairs and links are stored below ``folder``.  If few documents are in pairs,
+    the texts of the others are left behind before texts move.
+    """
+    spark = pairs.sparkSession
+    pairs.write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = documents.select("doc_id", "text").join(bounded_broadcast(paired, MOST_SENT_IDS), "doc_id", "left_semi")
+    (pairs.join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
+     .join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
+     .select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long").write.parquet(f"{folder}/links"))
+    return spark.read.parquet(f"{folder}/links")
 
 
 def _bands(signed: DataFrame, *columns: str) -> DataFrame:
-    """One row per document and band, with the band's key."""
+    """One row per document and band, with the band's number and key."""
     width = 2 * BAND_REGISTERS
     keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
                        lambda i: F.xxhash64(i, F.col("registers").substr(i * width + 1, F.lit(width))))
-    return signed.select(*columns, F.explode(keys).alias("band"))
+    return signed.select(*columns, F.posexplode(keys).alias("nth", "band"))
 
 
 def _pairs_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,16 +198,23 @@ def _compare(table: pa.Table, blocks: np.ndarray) -> Iterator[pa.RecordBatch]:
     if not table.num_rows:
         return
     ids, components = table.column("doc_id").to_numpy(), table.column("component").to_numpy()
-    signs = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+    signs = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint16).reshape(-1, FINE_REGISTERS + REGISTERS)
+    signs, bands = signs[:, :FINE_REGISTERS], signs[:, FINE_REGISTERS:].reshape(-1, BANDS, BAND_REGISTERS)
+    numbers, parts = table.column("nth").to_numpy(), table.column("part").to_numpy()
+    within = parts == table.column("other").to_numpy()
     left, right = [], []
     cuts = np.flatnonzero(np.diff(blocks, prepend=blocks[0] - 1, append=blocks[-1] + 1))
     for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-        own, own_ids, own_signs = components[low:high], ids[low:high], signs[low:high]
+        own, own_ids, own_signs, own_parts = (x[low:high] for x in (components, ids, signs, parts))
         names, counts = np.unique(own, return_counts=True)
         largest = names[counts.argmax()]
         for i in np.flatnonzero(own != largest):
             rest = np.flatnonzero((own != own[i]) & ((own == largest) | (own_ids > own_ids[i])))
+            if not within[low]:
+                rest = rest[own_parts[rest] != own_parts[i]]
             near = rest[estimated_similarity(own_signs[i], own_signs[rest]) >= LEAST_ESTIMATE]
+            shared = (bands[low + near] == bands[low + i]).all(axis=2)
+            near = near[shared.argmax(axis=1) == numbers[low]]  # only in the first band that both share
             left.append(np.full(len(near), own_ids[i]))
             right.append(own_ids[near])
     if left:
@@ -182,7 +229,7 @@ def _star_pairs(signed: DataFrame) -> DataFrame:
             .select(F.col("doc_id").alias("a"), "b").distinct())
 
 
-def _remaining_pairs(signed: DataFrame, components: DataFrame) -> DataFrame:
+def _remaining_pairs(signed: DataFrame, components: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
     """Likely pairs between components that still share a bucket."""
     known = (signed.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
              .withColumn("component", F.coalesce("component", "doc_id")))
@@ -190,11 +237,15 @@ def _remaining_pairs(signed: DataFrame, components: DataFrame) -> DataFrame:
              .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
              .where("low < high")
              .select("band", F.ceil(F.col("members") / BLOCK_MEMBERS).alias("blocks")))
-    own = F.pmod(F.xxhash64("doc_id"), "blocks")
-    met = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.xxhash64(
-        "band", F.least(own, other), F.greatest(own, other))))
-    return (_bands(known, "doc_id", "component", "registers").join(mixed, "band")
-            .select("doc_id", "component", "registers", met.alias("block"))
+    block = F.xxhash64("nth", "band", F.least("part", "other"), F.greatest("part", "other"))
+    (_bands(known, "doc_id", "component").join(mixed, "band")
+     .select("doc_id", "component", "nth", "band", F.pmod(F.xxhash64("doc_id"), "blocks").alias("part"),
+             F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+     .withColumn("block", block).drop("band").write.parquet(f"{folder}/members"))
+    members = signed.sparkSession.read.parquet(f"{folder}/members")
+    searched = bounded_broadcast(members.select("doc_id").distinct(), MOST_SENT_IDS)
+    signatures = documents.join(searched, "doc_id", "left_semi").mapInArrow(_sign_finely, "doc_id long, registers binary")
+    return (members.join(signatures, "doc_id")
             .repartition("block").sortWithinPartitions("block")
             .mapInArrow(_pairs_within, "a long, b long").distinct())
 
@@ -221,11 +272,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     ).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
 
-    confirmed_links(_star_pairs(distinct), documents).write.parquet(f"{folder}/first-links")
-    links = spark.read.parquet(f"{folder}/first-links")
+    links = confirmed_links(_star_pairs(distinct), documents, f"{folder}/first")
     components = connected_components(links)
-    confirmed_links(_remaining_pairs(distinct, components), documents).write.parquet(f"{folder}/more-links")
-    more = spark.read.parquet(f"{folder}/more-links")
+    more = confirmed_links(_remaining_pairs(distinct, components, documents, folder), documents, f"{folder}/more")
     if not more.isEmpty():
         components = connected_components(links.union(more))
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import fixtures as fx
@@ -48,33 +50,49 @@ def test_cancellation_moves_a_booking_out_of_its_slice(spark):
     gds, lcc, _, lookups = fx.frames(spark)
     store = _store(spark, lookups)
     store.apply(gds, lcc)
-    # L1 (FZ, 06-11) is cancelled later; L2 (9P, the only booking of its slice) too.
+    # L1 is cancelled later; L2 (J8, the only booking of its slice) too.
     late = spark.createDataFrame([
-        fx.lcc("L1", 1778000000, "CANCELLED", "FZ", 2, "400", "AED", "DXB-KHI", 1781123400),
-        fx.lcc("L2", 1778000000, "CANCELLED", "9P", 1, "15000", None, "KHI-LHE", 1781118000000),
+        fx.lcc("L1", 1778000000, "CANCELLED", "N6", 2, "400", "AED", "DXB-KHI", 1781123400),
+        fx.lcc("L2", 1778000000, "CANCELLED", "J8", 1, "15000", None, "KHI-LHE", 1781118000000),
     ], LCC_BOOKINGS)
     store.apply(gds.limit(0), late)
     full = bk.BookingBuild(gds, lcc.unionByName(late), lookups)
     assert _rows(store.fact()) == _rows(full.fact)
-    assert "9P" not in {r.airline_code for r in store.fact().collect()}
+    assert "J8" not in {r.airline_code for r in store.fact().collect()}
 
 
-def test_update_interrupted_after_commit_is_completed_by_recovery(spark, monkeypatch):
+@pytest.mark.parametrize("step", range(6))
+def test_batch_stopped_after_any_write_is_complete_after_a_retry(spark, monkeypatch, step):
     gds, lcc, _, lookups = fx.frames(spark)
-    store = _store(spark, lookups)
-    store.apply(gds.where(F.col("pnr") != "G2"), lcc)
-    calls = {"n": 0}
-    original = BookingStateStore._apply_fact_partitions
-
-    def failing(self, pending):
-        calls["n"] += 1
-        raise RuntimeError("executor lost")
-
-    monkeypatch.setattr(BookingStateStore, "_apply_fact_partitions", failing)
-    with pytest.raises(RuntimeError):
-        store.apply(gds.where(F.col("pnr") == "G2"), lcc.limit(0), batch_id="g2")
-    monkeypatch.setattr(BookingStateStore, "_apply_fact_partitions", original)
+    store = _store(spark, lookups, buckets=4)
+    store.apply(gds.where(F.col("pnr") != "G2"), lcc, batch_id="first")
+    writes = []
+
+    def stopping(name):
+        original = getattr(DataFrameWriter, name)
+
+        def write(self, *args, **kwargs):
+            if len(writes) == step:
+                raise RuntimeError("stopped")
+            writes.append(name)
+            return original(self, *args, **kwargs)
+        return write
+
+    with monkeypatch.context() as patched:
+        for name in ("parquet", "json"):
+            patched.setattr(DataFrameWriter, name, stopping(name))
+        with pytest.raises(RuntimeError):
+            store.apply(gds.where(F.col("pnr") == "G2"), lcc.limit(0), batch_id="second")
     restarted = BookingStateStore(spark, store.root, lookups)
-    restarted.apply(gds.where(F.col("pnr") == "G2"), lcc.limit(0), batch_id="g2")
-    assert calls["n"] == 1
+    restarted.apply(gds.where(F.col("pnr") == "G2"), lcc.limit(0), batch_id="second")
     assert _rows(restarted.fact()) == _rows(bk.BookingBuild(gds, lcc, lookups).fact)
+
+
+def test_rate_arriving_between_batches_corrects_earlier_slices(spark):
+    gds, lcc, _, lookups = fx.frames(spark)
+    without = replace(lookups, fx_rates=lookups.fx_rates.where("currency != 'AED'"))
+    store = _store(spark, without)
+    store.apply(gds, lcc.where("booking_reference != 'L1'"))
+    later = BookingStateStore(spark, store.root, lookups)
+    later.apply(gds.limit(0), lcc.where("booking_reference = 'L1'"))
+    assert _rows(later.fact()) == _rows(bk.BookingBuild(gds, lcc, lookups).fact)

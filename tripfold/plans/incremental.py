@@ -1,34 +1,26 @@
 """Incremental maintenance of booking current state and the net-bookings fact.
 
-The stored current state keeps, per feed, the newest staged event of every
-booking and its first-seen time.  Because "newest" is a maximum and "first
-seen" a minimum, a new batch merges exactly: the merged state equals the
-state rebuilt from all events, whatever the batch boundaries or arrival
-order, and re-applying a batch changes nothing.
-
-The fact is kept per (airline, local departure date) slice with the sums
-and non-NULL counts needed to update it additively.  A batch touches only
-the bookings it names: their old and new priced rows (dedup, local date and
-FX applied to both feeds' rows of those references) give each affected
-slice's change; slices that empty disappear, and only the date partitions
-holding affected slices are rewritten.
-
-The state is kept in hash buckets of the reference; a batch rewrites only the
-buckets holding one of its references, and each committed version carries a
-small manifest naming the folder of every bucket.
-
-Commit protocol (redo log): the new state is written to a fresh folder, the
-new contents of the affected fact partitions are staged, a commit record
-naming both is appended, and only then are the fact partitions replaced and
-an "applied" record written.  A run that dies before the commit leaves no
-trace; one that dies after it is completed by :meth:`BookingStateStore.recover`.
+The stored state keeps, per feed, the newest staged event of every booking and
+its first-seen time.  Because "newest" is a maximum and "first seen" a minimum,
+a new batch merges exactly: the merged state equals the state rebuilt from all
+events, whatever the batch boundaries or arrival order, and re-applying a batch
+changes nothing.
+
+Beside it, the store keeps the bookings that survive the cross-feed dedup.  A
+batch recomputes them only where one of its references lives.  The fact is an
+aggregation over these stored bookings with the lookups as they are when it is
+read, so an exchange rate that arrives late corrects every slice it belongs to.
+
+Everything is kept in hash buckets of the reference.  A batch writes the
+buckets it touches to a fresh folder, with a manifest that names the folder of
+every bucket, and then appends one commit record.  A run that stops before the
+record leaves no trace and is repeated in full; after it, the batch is complete.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,265 +30,144 @@ from tripfold.operators.lookups import dedup_feed_pair
 from tripfold.plans import bookings as bk
 from tripfold.session import apply_correctness_settings
 from tripfold.sources.commits import CommitLog
+from tripfold.sources.files import materialize
 from tripfold.sources.schemas import GDS_BOOKINGS, LCC_BOOKINGS
 from tripfold.sources.tables import Lookups
 
 STATE = "state"
-FACT_UPDATE = "fact_update"
-APPLIED = "fact_applied"
 
 CURRENT_COLUMNS = [
     "pnr", "source_feed", "booking_made_at", "latest_event_at", "canonical_status",
     "carrier", "pax_count", "fare_amount", "fare_currency",
 ]
 
-STORED_FACT_SCHEMA = T.StructType([
-    T.StructField("airline_code", T.StringType()),
-    T.StructField("net_confirmed_bookings", T.LongType()),
-    T.StructField("pax_sum", T.LongType()),
-    T.StructField("pax_n", T.LongType()),
-    T.StructField("revenue_sum", T.DecimalType(38, 8)),
-    T.StructField("revenue_n", T.LongType()),
-    T.StructField("departure_date_local", T.DateType()),
-])
-
-# Buckets of the stored state: a batch rewrites only the buckets holding one
-# of its references.
-STATE_BUCKETS = 64
+DEFAULT_BUCKETS = 64
 
 MANIFEST_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()),
     T.StructField("bucket", T.IntegerType()),
     T.StructField("path", T.StringType()),
+    T.StructField("buckets", T.IntegerType()),
 ])
 
-
-def _bucket(key: str):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(STATE_BUCKETS)).cast("int")
-
-
 _GDS_PAYLOAD = [c for c in bk.GDS_STAGED_COLUMNS if c != "pnr"]
 _LCC_PAYLOAD = [c for c in bk.LCC_STAGED_COLUMNS if c != "booking_reference"]
 
 
-def _slice_contributions(priced: DataFrame, sign: int) -> DataFrame:
-    """Signed per-slice sums of confirmed priced rows."""
-    s = F.lit(sign)
-    confirmed = priced.where(F.col("canonical_status") == F.lit(bk.CONFIRMED))
-    return confirmed.select(
-        F.col("carrier").alias("airline_code"), "departure_date_local",
-        s.cast("bigint").alias("d_count"),
-        (F.col("pax_count") * s).cast("bigint").alias("d_pax"),
-        F.col("pax_count").isNotNull().cast("bigint").alias("_pn"),
-        (F.col("fare_amount_pkr") if sign > 0 else -F.col("fare_amount_pkr"))
-        .cast("decimal(38,8)").alias("d_rev"),
-        F.col("fare_amount_pkr").isNotNull().cast("bigint").alias("_rn"),
-    ).select("*", (F.col("_pn") * s).alias("d_pax_n"), (F.col("_rn") * s).alias("d_rev_n")) \
-        .drop("_pn", "_rn")
-
-
-def stored_fact_to_fact(stored: DataFrame) -> DataFrame:
-    """The public fact from the stored sums and counts."""
-    return stored.where(F.col("net_confirmed_bookings") > 0).select(
-        "airline_code", "departure_date_local", "net_confirmed_bookings",
-        F.when(F.col("pax_n") > 0, F.col("pax_sum")).cast("bigint").alias("net_pax"),
-        F.when(F.col("revenue_n") > 0, F.col("revenue_sum")).cast("decimal(38,8)")
-        .alias("net_revenue_pkr"))
-
-
 class BookingStateStore:
-    """Current booking state per feed (and optionally the fact) under ``root``."""
+    """Current booking state per feed (and optionally the fact) under ``root``.
+
+    ``buckets`` is fixed when the first batch is stored; choose it so that a
+    bucket holds about a million bookings.
+    """
 
     def __init__(self, spark: SparkSession, root: str, lookups: Lookups,
-                 maintain_fact: bool = True):
+                 maintain_fact: bool = True, buckets: int = DEFAULT_BUCKETS):
         self.spark = apply_correctness_settings(spark)
         self.root = root.rstrip("/")
         self.raw_lookups = lookups
         self.maintain_fact = maintain_fact
+        self.new_buckets = buckets
         self.log = CommitLog(spark, self.root)
-        self.fact_path = f"{self.root}/fact"
-        self._refs = None
 
     @property
     def refs(self) -> Lookups:
-        if self._refs is None:
-            self._refs = bk.checked_lookups(self.raw_lookups)
-        return self._refs
+        return bk.checked_lookups(self.raw_lookups)
 
     # ---- reading ------------------------------------------------------------
 
-    def _empty_winners(self, feed: str) -> DataFrame:
-        staged_schema = (bk.stage_gds_bookings if feed == "gds" else bk.stage_lcc_bookings)
-        key = "pnr" if feed == "gds" else "booking_reference"
-        probe = self.spark.createDataFrame([], GDS_BOOKINGS if feed == "gds" else LCC_BOOKINGS)
-        staged = staged_schema(probe)
-        payload = _GDS_PAYLOAD if feed == "gds" else _LCC_PAYLOAD
-        return staged.select(key, *payload, F.lit(None).cast("timestamp").alias("booking_made_at"))
-
-    def _manifest(self, feed: str) -> dict[int, str]:
-        """Bucket -> folder of the committed state of ``feed`` (one small row
-        per bucket)."""
+    def _manifest(self) -> list:
+        """One small row per kind of table and bucket of the committed state."""
         last = self.log.latest(STATE)
         if last is None:
-            return {}
-        rows = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{last['path']}/{feed}_manifest")
-        return {r.bucket: r.path for r in rows.collect()}
+            return []
+        return self.spark.read.schema(MANIFEST_SCHEMA).json(f"{last['path']}/manifest").collect()
+
+    def _read(self, kind: str, empty: DataFrame, buckets: set[int] | None = None) -> DataFrame:
+        paths = [r.path for r in self._manifest()
+                 if r.kind == kind and (buckets is None or r.bucket in buckets)]
+        return self.spark.read.schema(empty.schema).parquet(*paths) if paths else empty
 
     def winners(self, feed: str, buckets: set[int] | None = None) -> DataFrame:
         """Stored newest staged event per booking of ``feed`` (``gds``/``lcc``),
         optionally only of some buckets."""
-        empty = self._empty_winners(feed)
-        manifest = self._manifest(feed)
-        paths = [p for b, p in sorted(manifest.items()) if buckets is None or b in buckets]
-        if not paths:
-            return empty
-        return self.spark.read.schema(empty.schema).parquet(*paths)
-
-    def _conform_pair(self, gds_w: DataFrame, lcc_w: DataFrame) -> tuple[DataFrame, DataFrame]:
-        gds = bk.gds_latest_from_winners(gds_w, self.refs.status_codes, checked=True)
-        lcc = bk.lcc_latest_from_winners(lcc_w, self.refs.status_codes, checked=True)
+        if feed == "gds":
+            staged = bk.stage_gds_bookings(self.spark.createDataFrame([], GDS_BOOKINGS))
+            columns = ["pnr", *_GDS_PAYLOAD]
+        else:
+            staged = bk.stage_lcc_bookings(self.spark.createDataFrame([], LCC_BOOKINGS))
+            columns = ["booking_reference", *_LCC_PAYLOAD]
+        empty = staged.select(*columns, F.lit(None).cast("timestamp").alias("booking_made_at"))
+        return self._read(feed, empty, buckets)
+
+    def _conform_pair(self, gds_w: DataFrame, lcc_w: DataFrame,
+                      refs: Lookups) -> tuple[DataFrame, DataFrame]:
+        gds = bk.gds_latest_from_winners(gds_w, refs.status_codes, checked=True)
+        lcc = bk.lcc_latest_from_winners(lcc_w, refs.status_codes, checked=True)
         return bk.conform_feeds(gds, lcc)
 
-    def _conform(self, gds_w: DataFrame, lcc_w: DataFrame) -> DataFrame:
-        gds, lcc = self._conform_pair(gds_w, lcc_w)
-        return gds.unionByName(lcc)
-
     def current_bookings(self) -> DataFrame:
         """Per-feed latest rows, conformed to the shared shape, before dedup."""
-        return self._conform(self.winners("gds"), self.winners("lcc")).select(*CURRENT_COLUMNS)
+        gds, lcc = self._conform_pair(self.winners("gds"), self.winners("lcc"), self.refs)
+        return gds.unionByName(lcc).select(*CURRENT_COLUMNS)
 
-    def stored_fact(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(STORED_FACT_SCHEMA).parquet(self.fact_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], STORED_FACT_SCHEMA)
+    def _deduplicated(self, gds_w: DataFrame, lcc_w: DataFrame, refs: Lookups) -> DataFrame:
+        return dedup_feed_pair(*self._conform_pair(gds_w, lcc_w, refs), refs.airlines,
+                               checked=True).select(*bk.UNIFIED_COLUMNS)
 
     def fact(self) -> DataFrame:
-        return stored_fact_to_fact(self.stored_fact())
+        """Net bookings per airline and local departure date, at today's lookups."""
+        refs = self.refs
+        empty = self._deduplicated(self.winners("gds", set()), self.winners("lcc", set()), refs)
+        priced = bk.price_bookings(self._read("unified", empty), refs.airports, refs.fx_rates,
+                                   checked=True)
+        return bk.net_bookings_by_airline_date(priced)
 
     # ---- writing ------------------------------------------------------------
 
-    def _priced(self, gds_w: DataFrame, lcc_w: DataFrame) -> DataFrame:
-        unified = dedup_feed_pair(*self._conform_pair(gds_w, lcc_w), self.refs.airlines,
-                                  checked=True).select(*bk.UNIFIED_COLUMNS)
-        return bk.price_bookings(unified, self.refs.airports, self.refs.fx_rates, checked=True)
-
-    def recover(self) -> None:
-        """Finish a fact update whose commit record exists but was not applied."""
-        if not self.maintain_fact:
-            return
-        last = self.log.latest(FACT_UPDATE)
-        if last is None:
-            return
-        applied = self.log.latest(APPLIED)
-        if applied is not None and applied["version"] >= last["version"]:
-            return
-        self._apply_fact_partitions(last["path"])
-        self.log.append(APPLIED, last["version"], last["path"], last["batch"])
-
-    def _apply_fact_partitions(self, pending: str) -> None:
-        rows = self.spark.read.schema(STORED_FACT_SCHEMA).parquet(pending)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("departure_date_local").parquet(self.fact_path))
-
     def apply(self, gds_events: DataFrame, lcc_events: DataFrame,
               batch_id: str | None = None) -> None:
-        """Merge a batch of raw GDS and LCC events into the stored state (and
-        fact).  A batch whose ``batch_id`` is already committed is skipped."""
-        self.recover()
+        """Merge a batch of raw GDS and LCC events into the stored state.  A
+        batch whose ``batch_id`` is already committed is skipped."""
         if batch_id is not None and self.log.has(STATE, batch_id):
             return
-        batch_id = batch_id or uuid.uuid4().hex
-        last = self.log.latest(STATE)
+        last, manifest = self.log.latest(STATE), self._manifest()
         version = 0 if last is None else last["version"] + 1
-
-        new_gds_w = bk.gds_winners(bk.stage_gds_bookings(gds_events))
-        new_lcc_w = bk.lcc_winners(bk.stage_lcc_bookings(lcc_events))
-        changed = (new_gds_w.select("pnr")
-                   .unionByName(new_lcc_w.select(F.col("booking_reference").alias("pnr")))
-                   .distinct())
-        changed_lcc = changed.withColumnRenamed("pnr", "booking_reference")
-        # Buckets holding a changed reference (at most ``self.buckets`` numbers).
-        touched = {r[0] for r in changed.select(_bucket("pnr")).distinct().collect()}
-        old_gds, old_lcc = self.winners("gds", touched), self.winners("lcc", touched)
-        old_gds_k = old_gds.join(changed, "pnr", "left_semi")
-        old_lcc_k = old_lcc.join(changed_lcc, "booking_reference", "left_semi")
-        merged_gds_k = merge_latest(old_gds_k, new_gds_w, "pnr", bk.GDS_ORDER, _GDS_PAYLOAD,
-                                    ("record_created_utc", "booking_made_at"))
-        merged_lcc_k = merge_latest(old_lcc_k, new_lcc_w, "booking_reference", bk.LCC_ORDER,
-                                    _LCC_PAYLOAD, ("created_ts", "booking_made_at"))
-
-        # Only the touched buckets are rewritten; the new manifest points the
-        # others at their earlier folders.
-        state_dir = f"{self.root}/state/v{version:08d}-{uuid.uuid4().hex[:8]}"
-        self._write_buckets(old_gds.join(changed, "pnr", "left_anti").unionByName(merged_gds_k),
-                            "pnr", "gds", state_dir, touched)
-        self._write_buckets(old_lcc.join(changed_lcc, "booking_reference", "left_anti")
-                            .unionByName(merged_lcc_k), "booking_reference", "lcc", state_dir,
-                            touched)
-
-        pending = None
+        buckets = manifest[0].buckets if manifest else self.new_buckets
+        folder = f"{self.root}/state/v{version:08d}-{uuid.uuid4().hex[:8]}"
+
+        def bucket(key: str):
+            return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+        # The batch's newest events feed several steps below, so they are stored once.
+        new_gds = materialize(self.spark, bk.gds_winners(bk.stage_gds_bookings(gds_events)),
+                              f"{folder}/batch/gds")
+        new_lcc = materialize(self.spark, bk.lcc_winners(bk.stage_lcc_bookings(lcc_events)),
+                              f"{folder}/batch/lcc")
+        touched = {r[0] for r in new_gds.select(bucket("pnr"))
+                   .union(new_lcc.select(bucket("booking_reference"))).distinct().collect()}
+
+        def store(rows: DataFrame, key: str, kind: str) -> DataFrame:
+            (rows.withColumn("_bucket", bucket(key)).repartition("_bucket")
+             .write.partitionBy("_bucket").parquet(f"{folder}/{kind}"))
+            schema = T.StructType([*rows.schema.fields, T.StructField("_bucket", T.IntegerType())])
+            return self.spark.read.schema(schema).parquet(f"{folder}/{kind}")
+
+        gds = store(merge_latest(self.winners("gds", touched), new_gds, "pnr", bk.GDS_ORDER,
+                                 _GDS_PAYLOAD, ("record_created_utc", "booking_made_at")),
+                    "pnr", "gds")
+        lcc = store(merge_latest(self.winners("lcc", touched), new_lcc, "booking_reference",
+                                 bk.LCC_ORDER, _LCC_PAYLOAD, ("created_ts", "booking_made_at")),
+                    "booking_reference", "lcc")
+        stored = {"gds": gds, "lcc": lcc}
         if self.maintain_fact:
-            pending = f"{self.root}/pending/v{version:08d}-{uuid.uuid4().hex[:8]}"
-            delta = (_slice_contributions(self._priced(old_gds_k, old_lcc_k), -1)
-                     .unionByName(_slice_contributions(self._priced(merged_gds_k, merged_lcc_k), 1))
-                     .groupBy("airline_code", "departure_date_local")
-                     .agg(F.sum("d_count").alias("d_count"), F.sum("d_pax").alias("d_pax"),
-                          F.sum("d_pax_n").alias("d_pax_n"),
-                          F.sum("d_rev").cast("decimal(38,8)").alias("d_rev"),
-                          F.sum("d_rev_n").alias("d_rev_n")))
-            self._stage_fact_update(delta, pending)
-
-        # The commit point: state and staged fact partitions become visible together.
-        self.log.append(STATE, version, state_dir, batch_id)
-        if pending is not None:
-            self.log.append(FACT_UPDATE, version, pending, batch_id)
-            self._apply_fact_partitions(pending)
-            self.log.append(APPLIED, version, pending, batch_id)
-
-    def _write_buckets(self, rows: DataFrame, key: str, feed: str, state_dir: str,
-                       touched: set[int]) -> None:
-        folder = f"{state_dir}/{feed}"
-        (rows.withColumn("_bucket", _bucket(key)).write.mode("overwrite")
-         .partitionBy("_bucket").parquet(folder))
-        try:
-            written = {r[0] for r in self.spark.read.parquet(folder)
-                       .select("_bucket").distinct().collect()}
-        except AnalysisException:
-            written = set()
-        manifest = {b: p for b, p in self._manifest(feed).items() if b not in touched}
-        manifest.update({b: f"{folder}/_bucket={b}" for b in written})
-        entries = [(b, manifest[b]) for b in sorted(manifest)]
+            stored["unified"] = store(self._deduplicated(gds.drop("_bucket"), lcc.drop("_bucket"),
+                                                         self.refs), "pnr", "unified")
+
+        entries = [tuple(r) for r in manifest if r.bucket not in touched]
+        for kind, rows in stored.items():
+            entries += [(kind, r[0], f"{folder}/{kind}/_bucket={r[0]}", buckets)
+                        for r in rows.select("_bucket").distinct().collect()]
         (self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1)
-         .write.mode("overwrite").json(f"{state_dir}/{feed}_manifest"))
-
-    def _stage_fact_update(self, delta: DataFrame, pending: str) -> None:
-        """Write the new contents of every date partition holding a changed slice."""
-        stored = self.stored_fact()
-        dates = delta.select("departure_date_local").distinct()
-        in_dates = stored.join(dates, stored["departure_date_local"].eqNullSafe(
-            dates["departure_date_local"]), "left_semi")
-        d = delta.where(F.col("d_count").isNotNull()).withColumnRenamed(
-            "airline_code", "_a").withColumnRenamed(
-            "departure_date_local", "_d")
-        joined = in_dates.join(d, in_dates["airline_code"].eqNullSafe(d["_a"])
-                               & in_dates["departure_date_local"].eqNullSafe(d["_d"]), "full")
-
-        def plus(a: str, b: str, dtype: str):
-            # Exact sums: decimals are added at decimal(37,8) so the result
-            # keeps all eight places.
-            work = "decimal(37,8)" if dtype.startswith("decimal") else dtype
-            return (F.coalesce(F.col(a), F.lit(0)).cast(work)
-                    + F.coalesce(F.col(b), F.lit(0)).cast(work)).cast(dtype)
-
-        updated = joined.select(
-            F.coalesce("airline_code", "_a").alias("airline_code"),
-            plus("net_confirmed_bookings", "d_count", "bigint").alias("net_confirmed_bookings"),
-            plus("pax_sum", "d_pax", "bigint").alias("pax_sum"),
-            plus("pax_n", "d_pax_n", "bigint").alias("pax_n"),
-            plus("revenue_sum", "d_rev", "decimal(38,8)").alias("revenue_sum"),
-            plus("revenue_n", "d_rev_n", "bigint").alias("revenue_n"),
-            F.coalesce("_d", "departure_date_local").alias("departure_date_local"),
-        )
-        # Slices that emptied keep a zero-count row, so every affected date
-        # still has rows and its partition is replaced; readers skip them.
-        updated.write.mode("overwrite").parquet(pending)
+         .write.json(f"{folder}/manifest"))
+        self.log.append(STATE, version, folder, batch_id or uuid.uuid4().hex)

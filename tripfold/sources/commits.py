@@ -41,7 +41,9 @@ class CommitLog:
             try:
                 df = self.spark.read.schema(COMMIT_SCHEMA).json(self.path)
                 self._cache = [r.asDict() for r in df.collect()]
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 self._cache = []
         return self._cache
 

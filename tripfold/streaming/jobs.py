@@ -29,12 +29,13 @@ from tripfold.sources.schemas import FEED_LINES, GDS_BOOKINGS, LCC_BOOKINGS, PAY
 from tripfold.sources.tables import Lookups
 from tripfold.streaming.changelog import latest_per_key, read_changelog, run_update_stream
 
-DEFAULT_FILES_PER_BATCH = 1
-
 
 def read_landing(spark: SparkSession, folder: str, schema: T.StructType,
-                 files_per_batch: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
-    """A file stream over ``folder`` with a declared schema."""
+                 files_per_batch: int | None = None) -> DataFrame:
+    """A file stream over ``folder`` with a declared schema.
+
+    A batch takes all files that have arrived, or ``files_per_batch`` at most.
+    """
     apply_correctness_settings(spark)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -74,17 +75,19 @@ _GDS_PAYLOAD = [c for c in bk.GDS_STAGED_COLUMNS if c != "pnr"]
 _LCC_PAYLOAD = [c for c in bk.LCC_STAGED_COLUMNS if c != "booking_reference"]
 
 
-def stream_lcc_state(spark: SparkSession, landing: str, root: str) -> None:
+def stream_lcc_state(spark: SparkSession, landing: str, root: str,
+                     files_per_batch: int | None = None) -> None:
     """Consume LCC event files in ``landing`` into the latest-state changelog."""
-    staged = bk.stage_lcc_bookings(read_landing(spark, landing, LCC_BOOKINGS))
+    staged = bk.stage_lcc_bookings(read_landing(spark, landing, LCC_BOOKINGS, files_per_batch))
     updates = _winner_aggregate(staged, "booking_reference", bk.LCC_ORDER, _LCC_PAYLOAD,
                                 "created_ts")
     run_update_stream(updates, f"{root}/lcc", f"{root}/_checkpoints/lcc")
 
 
-def stream_gds_state(spark: SparkSession, landing: str, root: str) -> None:
+def stream_gds_state(spark: SparkSession, landing: str, root: str,
+                     files_per_batch: int | None = None) -> None:
     """Consume GDS event files in ``landing`` into the latest-state changelog."""
-    staged = bk.stage_gds_bookings(read_landing(spark, landing, GDS_BOOKINGS))
+    staged = bk.stage_gds_bookings(read_landing(spark, landing, GDS_BOOKINGS, files_per_batch))
     updates = _winner_aggregate(staged, "pnr", bk.GDS_ORDER, _GDS_PAYLOAD, "record_created_utc")
     run_update_stream(updates, f"{root}/gds", f"{root}/_checkpoints/gds")
 
@@ -127,10 +130,11 @@ ROLLUP_SCHEMA = T.StructType([
 ])
 
 
-def stream_payment_rollup(spark: SparkSession, landing: str, root: str) -> None:
+def stream_payment_rollup(spark: SparkSession, landing: str, root: str,
+                          files_per_batch: int | None = None) -> None:
     """Running per-reference payment totals; each batch emits the touched
     references' new totals."""
-    updates = pay.payment_rollup(read_landing(spark, landing, PAYMENTS))
+    updates = pay.payment_rollup(read_landing(spark, landing, PAYMENTS, files_per_batch))
     run_update_stream(updates, f"{root}/rollup", f"{root}/_checkpoints/rollup")
 
 
@@ -141,10 +145,11 @@ def current_payment_rollup(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_key(log, ["booking_ref"]).select(*ROLLUP_SCHEMA.fieldNames())
 
 
-def stream_payments_to_store(spark: SparkSession, landing: str, root: str) -> None:
+def stream_payments_to_store(spark: SparkSession, landing: str, root: str,
+                             files_per_batch: int | None = None) -> None:
     """Append staged payment events to ``<root>/payments`` exactly once (file
     sink with its own commit log)."""
-    staged = pay.stage_payments(read_landing(spark, landing, PAYMENTS))
+    staged = pay.stage_payments(read_landing(spark, landing, PAYMENTS, files_per_batch))
     query = (staged.writeStream.format("parquet").outputMode("append")
              .option("path", f"{root}/payments")
              .option("checkpointLocation", f"{root}/_checkpoints/payments")
@@ -166,7 +171,7 @@ _FEED_TAG = "_feed"
 
 
 def booking_event_stream(spark: SparkSession, gds_landing: str, lcc_landing: str,
-                         files_per_batch: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Both booking feeds as one stream, tagged with their feed."""
     gds = read_landing(spark, gds_landing, GDS_BOOKINGS, files_per_batch).withColumn(
         _FEED_TAG, F.lit("gds"))
@@ -177,12 +182,12 @@ def booking_event_stream(spark: SparkSession, gds_landing: str, lcc_landing: str
 
 def stream_net_bookings_fact(spark: SparkSession, gds_landing: str, lcc_landing: str,
                              root: str, lookups: Lookups,
-                             files_per_batch: int | None = DEFAULT_FILES_PER_BATCH
+                             files_per_batch: int | None = None
                              ) -> BookingStateStore:
     """Keep the stored fact current as booking events stream in.
 
     Each micro-batch is merged into a :class:`BookingStateStore`, which
-    recomputes only the slices its bookings left or entered.  The batch id is
+    recomputes only the bookings that the batch touches.  The batch id is
     recorded with the commit, so a replayed micro-batch is skipped.
     """
     store = BookingStateStore(spark, f"{root}/store", lookups)
@@ -211,10 +216,11 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
-def stream_new_records_by_hour(spark: SparkSession, landing: str, root: str) -> None:
+def stream_new_records_by_hour(spark: SparkSession, landing: str, root: str,
+                               files_per_batch: int | None = None) -> None:
     """Delivered lines per source and UTC delivery hour; late deliveries
     update their own hour (no watermark, nothing dropped)."""
-    lines = read_landing(spark, landing, FEED_LINES)
+    lines = read_landing(spark, landing, FEED_LINES, files_per_batch)
     updates = (lines.groupBy("source", utc_hour_start("received_at").alias("hour_start"))
                .agg(F.count(F.lit(1)).alias("lines")))
     run_update_stream(updates, f"{root}/hourly", f"{root}/_checkpoints/hourly")

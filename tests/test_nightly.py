@@ -6,10 +6,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import fixtures as fx
 from tripfold.plans import bookings as bk
+from tripfold.plans import nightly
 from tripfold.plans.nightly import nightly_build
 from tripfold.sources.schemas import FEED_LINES
 
@@ -52,3 +54,21 @@ def test_nightly_run_builds_publishes_and_then_skips(spark):
     assert [r.payment_id for r in orphans.collect()] == ["pay11"]
     second = nightly_build(spark, landing, lookups, warehouse)
     assert (second.new_lines, second.built) == (0, False)
+
+
+def test_lines_of_a_failed_build_are_built_by_the_next_run(spark, monkeypatch):
+    lines, _, _, lookups = _delivered_lines(spark)
+    run = tempfile.mkdtemp(prefix="tripfold-nightly-")
+    landing, warehouse = os.path.join(run, "landing"), os.path.join(run, "warehouse")
+    lines.write.parquet(landing)
+
+    def failing(*args, **kwargs):
+        raise RuntimeError("build stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(nightly, "build_marts_from", failing)
+        with pytest.raises(RuntimeError):
+            nightly_build(spark, landing, lookups, warehouse)
+    retried = nightly_build(spark, landing, lookups, warehouse)
+    assert (retried.new_lines, retried.built, retried.published) == (0, True, True)
+    assert spark.read.parquet(os.path.join(warehouse, "marts", "net_bookings_fact")).count()

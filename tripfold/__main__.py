@@ -22,7 +22,7 @@ import sys
 from pyspark.sql import DataFrame
 
 from tripfold.plans import jobs
-from tripfold.plans.quality import QualityGateError
+from tripfold.plans.quality import QualityGateError, failed_error_checks
 from tripfold.session import build_session
 
 
@@ -42,14 +42,15 @@ def main(argv: list[str] | None = None) -> int:
     b = sub.add_parser("build")
     b.add_argument("data_dir")
     b.add_argument("--warehouse", default=None)
-    b.add_argument("--strict", action="store_true")
+    b.add_argument("--tolerant", action="store_true", help="end normally when checks fail")
     c = sub.add_parser("checks")
     c.add_argument("data_dir")
     n = sub.add_parser("nightly")
     n.add_argument("landing")
     n.add_argument("lookups_dir")
     n.add_argument("warehouse")
-    n.add_argument("--strict", action="store_true")
+    n.add_argument("--tolerant", action="store_true", help="end normally when checks fail")
+    n.add_argument("--stop-on-malformed", action="store_true")
     j = sub.add_parser("job")
     j.add_argument("name", choices=_job_names())
     j.add_argument("data_dir")
@@ -61,19 +62,23 @@ def main(argv: list[str] | None = None) -> int:
         if args.command == "build":
             try:
                 marts = jobs.build_marts(spark, args.data_dir, warehouse=args.warehouse,
-                                         strict=args.strict)
+                                         strict=not args.tolerant)
             except QualityGateError as err:
                 print(err, file=sys.stderr)
                 return 2
             marts["checks"].show(truncate=False)
         elif args.command == "checks":
-            jobs.run_quality_checks(spark, args.data_dir).show(truncate=False)
+            results = jobs.run_quality_checks(spark, args.data_dir).cache()
+            results.show(truncate=False)
+            if failed_error_checks(results):
+                return 2
         elif args.command == "nightly":
             from tripfold.plans.nightly import nightly_build
             from tripfold.sources.tables import load_lookups
             try:
                 result = nightly_build(spark, args.landing, load_lookups(spark, args.lookups_dir),
-                                       args.warehouse, strict=args.strict)
+                                       args.warehouse, strict=not args.tolerant,
+                                       stop_on_malformed=args.stop_on_malformed)
             except QualityGateError as err:
                 print(err, file=sys.stderr)
                 return 2

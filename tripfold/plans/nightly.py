@@ -4,9 +4,8 @@ rebuild staging to marts over all landed history, check and publish.
 Landing is the exactly-once line stream (:func:`tripfold.streaming.jobs.ingest_lines`);
 the rebuild reads every landed line, because the latest state of a booking
 needs its whole history.  Malformed lines are set aside in a quarantine
-table; ``strict`` runs stop when any line is quarantined or any
-error-severity check fails, otherwise the marts are published only when the
-checks pass.
+table, and ``stop_on_malformed`` runs stop there.  Marts are published only when
+no error-severity check fails; a ``strict`` run then fails as well.
 """
 
 from __future__ import annotations
@@ -18,11 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tripfold.plans.jobs import ALL_MARTS, build_marts_from
 from tripfold.plans.quality import QualityGateError, failed_error_checks
 from tripfold.sources import feed_lines
+from tripfold.sources.commits import CommitLog
 from tripfold.sources.files import write_mart
 from tripfold.sources.tables import Lookups
 from tripfold.streaming.jobs import ingest_lines, read_bronze_lines
 
 
+BUILT = "built"
+
+
 @dataclass
 class NightlyResult:
     new_lines: int
@@ -33,16 +36,22 @@ class NightlyResult:
 
 
 def nightly_build(spark: SparkSession, landing: str, lookups: Lookups, warehouse: str,
-                  strict: bool = False) -> NightlyResult:
-    """One scheduled run over the delivery folder ``landing``."""
+                  strict: bool = True, stop_on_malformed: bool = False) -> NightlyResult:
+    """One scheduled run over the delivery folder ``landing``.
+
+    The number of lines that the last finished build covered is recorded, so
+    lines whose build failed are built by the next run, new deliveries or not.
+    """
     bronze = f"{warehouse}/bronze"
     new_lines = ingest_lines(spark, landing, bronze, f"{warehouse}/_checkpoints/ingest")
-    if new_lines == 0:
-        return NightlyResult(0, False, False, [], {})
     lines = read_bronze_lines(spark, bronze)
+    builds = CommitLog(spark, f"{warehouse}/_builds")
+    landed, last = lines.count(), builds.latest(BUILT)
+    if landed == (last["version"] if last else 0):
+        return NightlyResult(new_lines, False, False, [], {})
     quarantined = feed_lines.quarantine_malformed_lines(lines)
     write_mart(quarantined, f"{warehouse}/quarantine")
-    if strict and spark.read.parquet(f"{warehouse}/quarantine").limit(1).count():
+    if stop_on_malformed and spark.read.parquet(f"{warehouse}/quarantine").limit(1).count():
         raise QualityGateError("malformed lines were quarantined")
     gds = feed_lines.parse_gds_feed_lines(lines).drop("line_id")
     lcc = feed_lines.parse_lcc_feed_lines(lines).drop("line_id")
@@ -50,4 +59,5 @@ def nightly_build(spark: SparkSession, landing: str, lookups: Lookups, warehouse
     marts = build_marts_from(spark, gds, lcc, payments, lookups, ALL_MARTS,
                              warehouse=warehouse, strict=strict)
     failed = failed_error_checks(marts["checks"])
+    builds.append(BUILT, landed, bronze)
     return NightlyResult(new_lines, True, not failed, failed, marts)

@@ -18,7 +18,6 @@ from tripfold.sources.tables import read_table
 
 FOLDERS = ["sf0.001", "odd"]
 
-
 def _lines(data_root, folder):
     return pq.read_table(os.path.join(data_root, folder, "feed_lines.parquet")).to_pylist()
 
@@ -147,3 +146,11 @@ def test_schema_drift_matches_python(spark, data_root, folder):
                 want[(r["source"], name, "retyped")] += 1
     got = fl.detect_schema_drift(read_table(spark, os.path.join(data_root, folder), "feed_lines"))
     assert {(r.source, r.field, r.change): r.lines for r in got.collect()} == dict(want)
+
+
+def test_only_one_complete_object_counts_as_json(spark):
+    """Lines made up for the test: joined, trailing and truncated objects."""
+    lines = ['{"a": 1}', ' {"a": [1, {"b": "}{"}]} ', "{}", '{"a": 1}{"a": 2}', '{"a": 1} trailing', '{"a": 1}]',
+             '{"a": 1', '{"a": 1},{"a": 2}', "[1]", "", None]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "n int, line string")
+    assert [r.n for r in rows.where(fl.is_json_object("line")).orderBy("n").collect()] == [0, 1, 2]

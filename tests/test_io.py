@@ -62,7 +62,7 @@ def test_ndjson_absent_keys_are_null_and_malformed_lines_fail(spark, scratch):
 
 
 def test_mart_rewrite_is_idempotent_and_views_resolve(spark, scratch):
-    df = spark.createDataFrame([("PK", 1)], "airline_code string, n long")
+    df = spark.createDataFrame([("Q3", 1)], "airline_code string, n long")
     path = os.path.join(scratch, "mart")
     write_mart(df, path)
     write_mart(df, path)
@@ -89,3 +89,13 @@ def test_bronze_appends_and_range_scan_reads_only_its_partitions(spark, scratch)
                    ("R2", dt.date(2026, 6, 30))]
     plan = june._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "created_date" in plan
+
+
+def test_files_of_one_folder_may_order_their_columns_differently(spark, tmp_path):
+    """Payment rows made up for the test."""
+    (tmp_path / "one.csv").write_text("id,currency,method\n1,PKR,card\n2,AED,\"cash, partly\"\n")
+    (tmp_path / "two.csv").write_text("method,id\ncard,3\n")
+    schema = "id int, currency string, method string"
+    rows = scan_csv(spark, str(tmp_path), spark.createDataFrame([], schema).schema)
+    assert sorted(map(tuple, rows.collect())) == [
+        (1, "PKR", "card"), (2, "AED", "cash, partly"), (3, None, "card")]

@@ -39,9 +39,15 @@ def _as_wire(dtype: T.DataType) -> T.DataType:
 
 
 def is_json_object(line: Column | str) -> Column:
-    """True for a line holding one complete JSON object."""
+    """True for a line holding one complete JSON object and nothing else.
+
+    Reading stops at the end of the first object, so the line is also read as
+    the first of two array elements: text or another object behind it would
+    break the array or change its length.
+    """
     c = F.col(line) if isinstance(line, str) else line
-    return F.json_object_keys(c).isNotNull()
+    array = F.concat(F.lit("["), c, F.lit(",0]"))
+    return F.json_object_keys(c).isNotNull() & F.coalesce(F.json_array_length(array) == 2, F.lit(False))
 
 
 def parse_json_lines(lines: DataFrame, source: str, schema: T.StructType) -> DataFrame:

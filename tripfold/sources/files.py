@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,9 +15,9 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              infer: bool = False) -> DataFrame:
     """Read headered CSV (quoted fields may hold commas).
 
-    Columns are matched by header **name**, not position: the file is read
-    under its own header and then selected and cast by name, so files with
-    reordered columns give the same rows.  Without a schema the columns stay
+    Columns are matched by header **name**, not position: each file is read
+    under its own header and then selected and cast by name, so files of one
+    folder may differ in column order, and columns that a file lacks are NULL.  Without a schema the columns stay
     named strings, or get inferred types when ``infer`` is set (an extra pass
     over the data, meant for small lookups).
     """
@@ -21,10 +25,25 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
               .option("mode", "FAILFAST"))
     if schema is None and infer:
         reader = reader.option("inferSchema", True)
-    raw = reader.csv(path)
     if schema is None:
-        return raw
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return reader.csv(path)
+    rows = [reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in header])).csv(files)
+            .select(*[(F.col(f.name) if f.name in header else F.lit(None)).cast(f.dataType).alias(f.name)
+                      for f in schema.fields])
+            for header, files in files_by_header(spark, path).items()]
+    return reduce(DataFrame.union, rows) if rows else spark.createDataFrame([], schema)
+
+
+def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files at ``path``, grouped by the column names of their first line."""
+    headers = (spark.read.text(path).where("_metadata.file_block_start = 0")
+               .select("value", F.col("_metadata.file_path").alias("file"),
+                       F.monotonically_increasing_id().alias("row"))
+               .groupBy("file").agg(F.min_by("value", "row").alias("header")).collect())
+    found: dict[tuple[str, ...], list[str]] = {}
+    for row in sorted(headers):
+        found.setdefault(tuple(next(csv.reader([row.header]))), []).append(unquote(row.file))
+    return found
 
 
 def scan_ndjson(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -7,8 +7,10 @@ exact decimals so that Spark and hand arithmetic agree.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal as D
 
+from pyarrow import parquet
 from pyspark.sql import SparkSession
 
 from tripfold.sources.schemas import (
@@ -22,16 +24,15 @@ from tripfold.sources.schemas import (
 )
 from tripfold.sources.tables import Lookups
 
-# Carriers and their home feeds (names made up for the tests).
-AIRLINE_ROWS = [
-    ("PK", "Test Air One", "gds_bookings"),
-    ("PA", "Test Air Two", "gds_bookings"),
-    ("ED", "Test Air Three", "gds_bookings"),
-    ("9P", "Test Air Four", "lcc_bookings"),
-    ("ER", "Test Air Five", "lcc_bookings"),
-    ("FZ", "Test Air Six", "lcc_bookings"),
-    ("G9", "Test Air Seven", "lcc_bookings"),
-]
+
+def _lookup(name: str) -> list[tuple]:
+    """Rows of a small lookup table of the test data."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", f"{name}.parquet")
+    return [tuple(row.values()) for row in parquet.read_table(path).to_pylist()]
+
+
+AIRLINE_ROWS = _lookup("airlines")
+STATUS_ROWS = _lookup("status_codes")
 
 AIRPORT_ROWS = [
     ("KHI", "Airport K", "Karachi", "PK", "Asia/Karachi"),
@@ -42,17 +43,6 @@ AIRPORT_ROWS = [
     ("LHR", "Airport H", "London", "GB", "Europe/London"),
 ]
 
-STATUS_ROWS = [
-    ("gds_bookings", "HK", "CONFIRMED", "confirmed"),
-    ("gds_bookings", "TK", "CONFIRMED", "schedule change, still valid"),
-    ("gds_bookings", "XX", "CANCELLED", "cancelled"),
-    ("gds_bookings", "UN", "CANCELLED", "cancelled by carrier"),
-    ("gds_bookings", "HL", "PENDING", 'waitlisted, "never ticketed"'),
-    ("lcc_bookings", "CONFIRMED", "CONFIRMED", "ticketed"),
-    ("lcc_bookings", "CANCELLED", "CANCELLED", "cancelled, refund follows"),
-    ("lcc_bookings", "PENDING", "PENDING", "payment not completed"),
-]
-
 FX_ROWS = [
     (dt.date(2026, 5, 1), "USD", D("280.500000")),
     (dt.date(2026, 5, 1), "AED", D("76.250000")),
@@ -81,19 +71,19 @@ SEGMENTS_G2 = [seg(2, "PK201", "DXB", "LHR", "2026-06-11T03:00:00"),
                seg(1, "PK200", "LHE", "DXB", "2026-06-10T21:00:00")]
 
 GDS_ROWS = [
-    gds("G1", "2026-05-01T10:00:00Z", "HK", "PK", 2, fare("40000", "5000", "PKR"),
+    gds("G1", "2026-05-01T10:00:00Z", "HK", "Q3", 2, fare("40000", "5000", "PKR"),
         flat=("PK100", "KHI", "ISB", "2026-06-10T23:30:00")),
-    gds("G2", "2026-05-01T23:30:00Z", "HK", "PK", 1, fare("100", "20", "USD"),
+    gds("G2", "2026-05-01T23:30:00Z", "HK", "Q3", 1, fare("100", "20", "USD"),
         segments=SEGMENTS_G2),
-    gds("G2", "2026-05-02T08:00:00Z", "TK", "PK", 1, fare("110", "20", "USD"),
+    gds("G2", "2026-05-02T08:00:00Z", "TK", "Q3", 1, fare("110", "20", "USD"),
         segments=SEGMENTS_G2),
-    gds("G3", "2026-05-01T09:00:00Z", "HK", "ED", 1, fare("20000", "2000", "PKR"),
+    gds("G3", "2026-05-01T09:00:00Z", "HK", "Z5", 1, fare("20000", "2000", "PKR"),
         flat=("ED300", "KHI", "LHE", "2026-06-12T08:00:00")),
-    gds("G3", "2026-05-02T09:00:00Z", "XX", "ED", 1, fare("20000", "2000", "PKR"),
+    gds("G3", "2026-05-02T09:00:00Z", "XX", "Z5", 1, fare("20000", "2000", "PKR"),
         flat=("ED300", "KHI", "LHE", "2026-06-12T08:00:00")),
-    gds("G4", "2026-05-01T11:00:00Z", "HL", "PK", 3, fare("60000", "6000", "PKR"),
+    gds("G4", "2026-05-01T11:00:00Z", "HL", "Q3", 3, fare("60000", "6000", "PKR"),
         flat=("PK400", "ISB", "KHI", "2026-06-10T12:00:00")),
-    gds("D1", "2026-05-02T12:00:00Z", "HK", "PA", 1, fare("30000", "3000", "PKR"),
+    gds("D1", "2026-05-02T12:00:00Z", "HK", "V7", 1, fare("30000", "3000", "PKR"),
         flat=("PA500", "KHI", "ISB", "2026-06-15T10:00:00")),
 ]
 
@@ -104,12 +94,12 @@ def lcc(ref, created, state, airline, pax, amount, currency, route, departure, f
 
 
 LCC_ROWS = [
-    lcc("D1", 1777723500, "CONFIRMED", "PA", 1, "33000", "PKR", "KHI-ISB", 1781499600),
-    lcc("L1", 1777615200, "CONFIRMED", "FZ", 2, "400", "AED", "DXB-KHI", 1781123400),
-    lcc("L2", 1777705200, "CONFIRMED", "9P", 1, "15000", None, "KHI-LHE", 1781118000000),
-    lcc("L3", 1777611600, "PENDING", "G9", 1, "300", "AED", "LHR-SHJ", 1781134200),
-    lcc("L3", 1777698000, "CONFIRMED", "G9", 1, "300", "AED", "LHR-SHJ", 1781134200),
-    lcc("L4", 1777712400, "CONFIRMED", "FZ", 1, "200", None, "DXB-ISB", 1781172000),
+    lcc("D1", 1777723500, "CONFIRMED", "V7", 1, "33000", "PKR", "KHI-ISB", 1781499600),
+    lcc("L1", 1777615200, "CONFIRMED", "N6", 2, "400", "AED", "DXB-KHI", 1781123400),
+    lcc("L2", 1777705200, "CONFIRMED", "J8", 1, "15000", None, "KHI-LHE", 1781118000000),
+    lcc("L3", 1777611600, "PENDING", "M9", 1, "300", "AED", "LHR-SHJ", 1781134200),
+    lcc("L3", 1777698000, "CONFIRMED", "M9", 1, "300", "AED", "LHR-SHJ", 1781134200),
+    lcc("L4", 1777712400, "CONFIRMED", "N6", 1, "200", None, "DXB-ISB", 1781172000),
 ]
 
 

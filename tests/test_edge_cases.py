@@ -23,9 +23,9 @@ def _build(spark, **kw):
 
 
 def test_tie_on_event_time_has_one_winner_under_any_partitioning(spark):
-    rows = [fx.gds("T1", "2026-05-01T10:00:00Z", "HK", "PK", 1, fx.fare("100", "1", "PKR")),
-            fx.gds("T1", "2026-05-01T10:00:00Z", "XX", "PK", 1, fx.fare("100", "1", "PKR")),
-            fx.gds("T1", "2026-05-01T10:00:00Z", "HK", "PK", 2, fx.fare("900", "1", "PKR"))]
+    rows = [fx.gds("T1", "2026-05-01T10:00:00Z", "HK", "Q3", 1, fx.fare("100", "1", "PKR")),
+            fx.gds("T1", "2026-05-01T10:00:00Z", "XX", "Q3", 1, fx.fare("100", "1", "PKR")),
+            fx.gds("T1", "2026-05-01T10:00:00Z", "HK", "Q3", 2, fx.fare("900", "1", "PKR"))]
     gds = spark.createDataFrame(rows, GDS_BOOKINGS)
     winners = set()
     for parts in (1, 2, 3):
@@ -43,16 +43,16 @@ def test_money_keeps_eight_decimals(spark):
 def test_itinerary_fields(spark):
     rows = [
         # first leg has no origin: the next leg's origin is used
-        fx.gds("SG1", "2026-05-01T10:00:00Z", "HK", "PK", 1, fx.fare("1", "1", "PKR"), segments=[
+        fx.gds("SG1", "2026-05-01T10:00:00Z", "HK", "Q3", 1, fx.fare("1", "1", "PKR"), segments=[
             fx.seg(1, "AB1", None, "DXB", "2026-06-01T10:00:00"),
             fx.seg(2, "AB2", "DXB", "LHR", "2026-06-02T10:00:00")]),
         # flat values and two segments: flat values win, two legs counted
-        fx.gds("SG2", "2026-05-01T10:00:00Z", "HK", "PK", 1, fx.fare("1", "1", "PKR"),
+        fx.gds("SG2", "2026-05-01T10:00:00Z", "HK", "Q3", 1, fx.fare("1", "1", "PKR"),
                flat=("FL1", "KHI", "ISB", "2026-06-03T10:00:00"), segments=[
                    fx.seg(1, "AB1", "LHE", "DXB", "2026-06-01T10:00:00"),
                    fx.seg(2, "AB2", "DXB", "LHR", "2026-06-02T10:00:00")]),
-        fx.gds("SG3", "2026-05-01T10:00:00Z", "HK", "PK", 1, fx.fare("1", "1", "PKR"), segments=[]),
-        fx.gds("SG4", "2026-05-01T10:00:00Z", "HK", "PK", 1, fx.fare("1", "1", "PKR")),
+        fx.gds("SG3", "2026-05-01T10:00:00Z", "HK", "Q3", 1, fx.fare("1", "1", "PKR"), segments=[]),
+        fx.gds("SG4", "2026-05-01T10:00:00Z", "HK", "Q3", 1, fx.fare("1", "1", "PKR")),
     ]
     staged = {r.pnr: r for r in bk.stage_gds_bookings(
         spark.createDataFrame(rows, GDS_BOOKINGS)).collect()}
@@ -100,9 +100,9 @@ def test_same_reference_unknown_carrier_keeps_both_copies(spark):
 
 
 def test_both_copies_in_the_wrong_feed_vanish_and_payments_become_orphans(spark):
-    gds = [fx.gds("WF1", "2026-05-01T10:00:00Z", "HK", "FZ", 1, fx.fare("100", "0", "PKR"),
+    gds = [fx.gds("WF1", "2026-05-01T10:00:00Z", "HK", "N6", 1, fx.fare("100", "0", "PKR"),
                   flat=("X1", "KHI", "ISB", "2026-06-10T10:00:00"))]
-    lcc = [fx.lcc("WF1", 1777629600, "CONFIRMED", "PK", 1, "100", "PKR", "KHI-ISB", 1781100000)]
+    lcc = [fx.lcc("WF1", 1777629600, "CONFIRMED", "Q3", 1, "100", "PKR", "KHI-ISB", 1781100000)]
     payments = [fx.pay("p1", "WF1", "100", "PKR", "CAPTURED")]
     build, raw_pay, _ = _build(spark, gds_rows=gds, lcc_rows=lcc, payment_rows=payments)
     assert build.unified.count() == 0
@@ -111,15 +111,15 @@ def test_both_copies_in_the_wrong_feed_vanish_and_payments_become_orphans(spark)
 
 
 def test_gds_carrier_only_in_lcc_feed_is_kept(spark):
-    lcc = [fx.lcc("K1", 1777629600, "CONFIRMED", "PK", 1, "100", "PKR", "KHI-ISB", 1781100000)]
+    lcc = [fx.lcc("K1", 1777629600, "CONFIRMED", "Q3", 1, "100", "PKR", "KHI-ISB", 1781100000)]
     build, _, _ = _build(spark, gds_rows=[], lcc_rows=lcc, payment_rows=[])
     assert build.unified.count() == 1
 
 
 def test_unmapped_latest_status_leaves_the_fact(spark):
-    gds = [fx.gds("M1", "2026-05-01T10:00:00Z", "HK", "PK", 1, fx.fare("100", "0", "PKR"),
+    gds = [fx.gds("M1", "2026-05-01T10:00:00Z", "HK", "Q3", 1, fx.fare("100", "0", "PKR"),
                   flat=("X1", "KHI", "ISB", "2026-06-10T10:00:00")),
-           fx.gds("M1", "2026-05-02T10:00:00Z", "hk", "PK", 1, fx.fare("100", "0", "PKR"),
+           fx.gds("M1", "2026-05-02T10:00:00Z", "hk", "Q3", 1, fx.fare("100", "0", "PKR"),
                   flat=("X1", "KHI", "ISB", "2026-06-10T10:00:00"))]
     build, _, _ = _build(spark, gds_rows=gds, lcc_rows=[], payment_rows=[])
     assert build.fact.count() == 0
@@ -127,9 +127,9 @@ def test_unmapped_latest_status_leaves_the_fact(spark):
 
 
 def test_missing_rate_counts_without_revenue(spark):
-    gds = [fx.gds("R1", "2026-05-01T10:00:00Z", "HK", "PK", 1, fx.fare("100", "0", "GBP"),
+    gds = [fx.gds("R1", "2026-05-01T10:00:00Z", "HK", "Q3", 1, fx.fare("100", "0", "GBP"),
                   flat=("X1", "KHI", "ISB", "2026-06-10T10:00:00")),
-           fx.gds("R2", "2026-05-01T10:00:00Z", "HK", "PK", 1, fx.fare("100", None, "PKR"),
+           fx.gds("R2", "2026-05-01T10:00:00Z", "HK", "Q3", 1, fx.fare("100", None, "PKR"),
                   flat=("X1", "KHI", "ISB", "2026-06-10T10:00:00"))]
     build, raw_pay, lookups = _build(spark, gds_rows=gds, lcc_rows=[], payment_rows=[])
     fact = build.fact.collect()[0]
@@ -153,7 +153,7 @@ def test_duplicate_rate_key_doubles_the_booking_and_is_reported(spark):
 
 
 def test_unknown_lcc_origin_gives_null_date(spark):
-    lcc = [fx.lcc("N1", 1777629600, "CONFIRMED", "FZ", 1, "100", "PKR", "ZZZ-ISB", 1781100000)]
+    lcc = [fx.lcc("N1", 1777629600, "CONFIRMED", "N6", 1, "100", "PKR", "ZZZ-ISB", 1781100000)]
     build, _, _ = _build(spark, gds_rows=[], lcc_rows=lcc, payment_rows=[])
     row = build.fact.collect()[0]
     assert row.departure_date_local is None
@@ -162,8 +162,8 @@ def test_unknown_lcc_origin_gives_null_date(spark):
 
 
 def test_settlement_tolerance_boundary(spark):
-    lcc = [fx.lcc("B1", 1777629600, "CONFIRMED", "FZ", 1, "100.00", "PKR", "KHI-ISB", 1781100000),
-           fx.lcc("B2", 1777629600, "CONFIRMED", "FZ", 1, "100.00", "PKR", "KHI-ISB", 1781100000)]
+    lcc = [fx.lcc("B1", 1777629600, "CONFIRMED", "N6", 1, "100.00", "PKR", "KHI-ISB", 1781100000),
+           fx.lcc("B2", 1777629600, "CONFIRMED", "N6", 1, "100.00", "PKR", "KHI-ISB", 1781100000)]
     payments = [fx.pay("p1", "B1", "101.00", "PKR", "CAPTURED"),
                 fx.pay("p2", "B2", "101.01", "PKR", "CAPTURED")]
     build, raw_pay, lookups = _build(spark, gds_rows=[], lcc_rows=lcc, payment_rows=payments)
@@ -172,7 +172,7 @@ def test_settlement_tolerance_boundary(spark):
 
 
 def test_settles_at_the_greatest_payment_currency(spark):
-    lcc = [fx.lcc("C1", 1777629600, "CONFIRMED", "FZ", 1, "100", "AED", "KHI-ISB", 1781100000)]
+    lcc = [fx.lcc("C1", 1777629600, "CONFIRMED", "N6", 1, "100", "AED", "KHI-ISB", 1781100000)]
     payments = [fx.pay("p1", "C1", "100", "AED", "CAPTURED"),
                 fx.pay("p2", "C1", "100", "USD", "FAILED")]
     build, raw_pay, lookups = _build(spark, gds_rows=[], lcc_rows=lcc, payment_rows=payments)
@@ -193,10 +193,10 @@ def test_leak_checks_fire_on_a_fact_built_without_the_status_filter(spark):
 
 
 def test_staging_checks_fire_on_dirty_lookups(spark):
-    airlines = fx.AIRLINE_ROWS + [("PK", "Duplicate", "gds_bookings"), (None, "No code", None)]
+    airlines = fx.AIRLINE_ROWS + [("Q3", "Duplicate", "gds_bookings"), (None, "No code", None)]
     build, raw_pay, lookups = _build(spark, airline_rows=airlines)
     dup = q.check_lookup_codes_unique(lookups.airports, lookups.airlines).collect()
-    assert [(r.table_name, r.code, r.n_rows) for r in dup] == [("airlines", "PK", 2)]
+    assert [(r.table_name, r.code, r.n_rows) for r in dup] == [("airlines", "Q3", 2)]
     nulls = {(r.table_name, r.column_name): r.null_rows for r in q.check_staging_not_null(
         raw_pay, build.gds_raw, build.lcc_raw, lookups.airports, lookups.airlines).collect()}
     assert len(nulls) == 6 and nulls[("airlines", "airline_code")] == 1

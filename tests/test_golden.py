@@ -28,11 +28,11 @@ def _rows(df, *cols):
 def test_fact(golden):
     build = golden[0]
     assert _rows(build.fact, *bk.FACT_COLUMNS) == [
-        ("9P", dt.date(2026, 6, 11), 1, 1, D("15000")),
-        ("FZ", dt.date(2026, 6, 11), 2, 3, D("30700")),
-        ("G9", dt.date(2026, 6, 11), 1, 1, D("22875")),
-        ("PA", dt.date(2026, 6, 15), 1, 1, D("33000")),
-        ("PK", dt.date(2026, 6, 10), 2, 3, D("81465")),
+        ("J8", dt.date(2026, 6, 11), 1, 1, D("15000")),
+        ("N6", dt.date(2026, 6, 11), 2, 3, D("30700")),
+        ("M9", dt.date(2026, 6, 11), 1, 1, D("22875")),
+        ("V7", dt.date(2026, 6, 15), 1, 1, D("33000")),
+        ("Q3", dt.date(2026, 6, 10), 2, 3, D("81465")),
     ]
     totals = bk.headline_totals(build.fact).collect()[0]
     assert (totals.total_bookings, totals.total_pax, totals.total_revenue_pkr) == (

@@ -70,9 +70,9 @@ def test_latest_state_matches_python(spark):
 def test_pair_dedup_equals_the_union_rule(spark):
     gds, lcc, _, lookups = fx.frames(spark)
     extra_gds = [fx.gds("UK1", "2026-05-01T10:00:00Z", "HK", "X9", 1, fx.fare("1", "0", "PKR")),
-                 fx.gds("WF1", "2026-05-01T10:00:00Z", "HK", "FZ", 1, fx.fare("1", "0", "PKR"))]
+                 fx.gds("WF1", "2026-05-01T10:00:00Z", "HK", "N6", 1, fx.fare("1", "0", "PKR"))]
     extra_lcc = [fx.lcc("UK1", 1777629600, "CONFIRMED", "X9", 1, "1", "PKR", "KHI-ISB", 1),
-                 fx.lcc("WF1", 1777629600, "CONFIRMED", "PK", 1, "1", "PKR", "KHI-ISB", 1)]
+                 fx.lcc("WF1", 1777629600, "CONFIRMED", "Q3", 1, "1", "PKR", "KHI-ISB", 1)]
     gds, lcc, _, lookups = fx.frames(spark, gds_rows=fx.GDS_ROWS + extra_gds,
                                      lcc_rows=fx.LCC_ROWS + extra_lcc)
     build = bk.BookingBuild(gds, lcc, lookups)

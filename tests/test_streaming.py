@@ -34,7 +34,7 @@ def test_lcc_state_stream_equals_batch_and_ignores_older_late_events(spark):
     assert _rows(st.current_lcc_bookings(spark, root, lookups.status_codes)) == _rows(batch)
     # An older event arriving late does not change the state.
     late = spark.createDataFrame(
-        [fx.lcc("L1", 1777000000, "CANCELLED", "FZ", 2, "400", "AED", "DXB-KHI", 1781123400)],
+        [fx.lcc("L1", 1777000000, "CANCELLED", "N6", 2, "400", "AED", "DXB-KHI", 1781123400)],
         LCC_BOOKINGS)
     _land(late, landing, files=1)
     st.stream_lcc_state(spark, landing, root)

@@ -36,6 +36,8 @@ TRAINING_TEXTS = 3000
 #: Scores at or above this reject a document.
 TOXIC_SCORE = 0.7
 WINDOWS_AT_ONCE = 2048
+WORDS_AT_ONCE = 16_384
+TEXTS_AT_ONCE = 128
 
 SEPARATORS = bytes(i for i in range(128) if not chr(i).isalnum())
 
@@ -60,8 +62,11 @@ class Vocabulary:
     def inputs(self, words: Words, chosen: np.ndarray) -> np.ndarray:
         """Input vectors of the chosen (distinct) words."""
         out = np.zeros((len(chosen), INPUTS), np.float32)
-        if not len(chosen):
-            return out
+        for i in range(0, len(chosen), WORDS_AT_ONCE):
+            self._fill(out[i:i + WORDS_AT_ONCE], words, chosen[i:i + WORDS_AT_ONCE])
+        return out
+
+    def _fill(self, out: np.ndarray, words: Words, chosen: np.ndarray) -> None:
         hashes = words.hashes[chosen]
         out[:, :CODE_BITS] = _codes(hashes)
         out[:, -4] = self.evidence(hashes)
@@ -73,7 +78,6 @@ class Vocabulary:
         out[:, -3] = np.add.reduceat(evidence, first) / sizes
         out[:, -2] = np.minimum.reduceat(evidence, first)
         out[:, -1] = 1
-        return out
 
     def evidence(self, hashes: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
@@ -86,23 +90,27 @@ def word_grams(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray
     first = np.cumsum(sizes) - sizes
     within = np.arange(sizes.sum()) - np.repeat(first, sizes)
     at = np.repeat(starts, sizes) + within
-    folded = words.data | np.where((words.data >= 65) & (words.data <= 90), np.uint8(32), np.uint8(0))
-    here = folded[at].astype(np.uint32)
-    before = np.where(within > 0, folded[at - 1], 32).astype(np.uint32)
-    after = np.where(within < np.repeat(sizes, sizes) - 1, folded[np.minimum(at + 1, len(folded) - 1)], 32).astype(np.uint32)
+    here = words.data[at].astype(np.uint32)
+    here |= np.where((here >= 65) & (here <= 90), np.uint32(32), np.uint32(0))
+    before = np.where(within > 0, np.roll(here, 1), np.uint32(32))
+    after = np.where(within < np.repeat(sizes, sizes) - 1, np.roll(here, -1), np.uint32(32))
     gram = (before << np.uint32(16)) | (here << np.uint32(8)) | after
     return (gram * np.uint32(2654435761)) >> np.uint32(16), first
 
 
-def _log_odds(rows: np.ndarray, items: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
-    """Smoothed log odds that a text holding an item is toxic, against any text."""
-    pairs = np.unique(rows.astype(np.int64) * size + items)
-    toxic = labels[pairs // size] == 1
-    found = [np.bincount(pairs[mask] % size, minlength=size) for mask in (toxic, ~toxic)]
-    totals = [max(int((labels == x).sum()), 1) for x in (1, 0)]
-    ratio = np.log((found[0] / totals[0] + 1 / sum(totals)) / (found[1] / totals[1] + 1 / sum(totals)))
-    seen = found[0] + found[1]
-    return (ratio * seen / (seen + 5)).astype(np.float32)
+def _log_odds(blocks: Iterator[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: int) -> np.ndarray:
+    """Smoothed log odds that a text holding an item is toxic, against any text.
+
+    ``blocks`` gives texts and their items, every text in one block only.
+    """
+    found = np.zeros((2, size))
+    for texts, items in blocks:
+        pairs = np.unique(texts * size + items)
+        for label in (0, 1):
+            found[label] += np.bincount(pairs[labels[pairs // size] == label] % size, minlength=size)
+    clean, toxic = (found[x] / max((labels == x).sum(), 1) + 1 / len(labels) for x in (0, 1))
+    seen = found.sum(axis=0)
+    return (np.log(toxic / clean) * seen / (seen + 5)).astype(np.float32)
 
 
 def _windows(row_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -237,14 +245,15 @@ def train(texts: pa.Array, labels: np.ndarray, rounds: int = 3, epochs: int = 6)
         network.scale = (0.0, -30.0)
         return ToxicityModel(Vocabulary(np.zeros(1, np.uint64), np.zeros(1, np.float32),
                                         np.zeros(GRAM_BUCKETS, np.float32)), network)
-    evidence = _log_odds(rows, of, labels, len(distinct))
-    grams, at = word_grams(words, where)
-    sizes = np.diff(np.append(at, len(grams)))
-    pairs = np.unique(rows.astype(np.int64) * len(distinct) + of)
-    rows_of, word_of = pairs // len(distinct), pairs % len(distinct)
-    take = np.repeat(at[word_of], sizes[word_of]) + np.arange(sizes[word_of].sum()) - np.repeat(
-        np.cumsum(sizes[word_of]) - sizes[word_of], sizes[word_of])
-    gram_evidence = _log_odds(np.repeat(rows_of, sizes[word_of]), grams[take].astype(np.int64), labels, GRAM_BUCKETS)
+    blocks = [slice(*words.row_starts[[i, min(i + TEXTS_AT_ONCE, len(texts))]])
+              for i in range(0, len(texts), TEXTS_AT_ONCE)]
+
+    def block_grams(block: slice) -> tuple[np.ndarray, np.ndarray]:
+        grams, first = word_grams(words, np.arange(block.start, block.stop))
+        return np.repeat(rows[block], np.diff(np.append(first, len(grams)))), grams.astype(np.int64)
+
+    evidence = _log_odds(((rows[b], of[b]) for b in blocks), labels, len(distinct))
+    gram_evidence = _log_odds(map(block_grams, blocks), labels, GRAM_BUCKETS)
     known = evidence != 0
     vocabulary = Vocabulary(distinct[known], evidence[known], gram_evidence)
 

@@ -151,7 +151,10 @@ def score_quality(documents: DataFrame, labels: DataFrame, column: str = "qualit
         rules = candidate_rules(x, target)
         score = (compile_rules(rules, *sparse_weights(rule_matrix(x, rules), target), names) if rules
                  else F.lit(float(target.mean())))
-    measured = documents.drop(column).withColumns(dict(zip(names, statistics.values())))
+    # A generator is a border for the optimizer: the statistics are computed once per
+    # row, however many rules and later filters refer to them.
+    once = F.inline(F.array(F.struct(*(c.alias(n) for n, c in zip(names, statistics.values())))))
+    measured = documents.drop(column).select("*", once)
     return measured.withColumn(column, score).drop(*names)
 
 

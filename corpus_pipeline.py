@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripfold.llm.mixing import mix_sources, tempered_weights
 from tripfold.llm.near_duplicates import near_duplicate_groups
 from tripfold.llm.quality_rules import GOOD_SCORE, score_quality
-from tripfold.llm.subwords import decode_ids, encode_texts
+from tripfold.llm.subwords import encode_texts
 from tripfold.llm.toxicity import TOXIC_SCORE, score_toxicity
 from tripfold.session import new_run_dir
 
@@ -45,8 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Ids of every document, and whether they decode to its exact text."""
-    decoded = decode_ids(encode_texts(docs))
-    return decoded.select("doc_id", "source", "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
+    return encode_texts(docs.select("doc_id", "source", "text"), exact="exact").drop("text")
 
 
 STAGES = [

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,10 @@ _POWERS = np.array([pow(_FACTOR, i, 2**64) for i in range(LONGEST + 1)], np.uint
 _NEVER = np.int64(2**62)
 _FILTER_BITS = 20
 #: Words that a Python worker remembers between batches; then it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
+#: Bytes of text that are encoded, and ids that are decoded, together.
+TEXT_AT_ONCE = 2 << 20
+IDS_AT_ONCE = 1 << 20
 
 
 def _values(codes: np.ndarray) -> np.ndarray:
@@ -277,22 +281,29 @@ def _model_path(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
-def encode_texts(documents: DataFrame, model_path: str | None = None) -> DataFrame:
+def encode_texts(documents: DataFrame, model_path: str | None = None, exact: str | None = None) -> DataFrame:
     """Add ``ids`` (array of int), the SentencePiece ids of ``text``; an equal-named column is replaced.
 
     The model file is read once, where the job is planned.  Null and empty
     texts have no ids.  The blank symbol of the vocabulary, found in a text, is
-    spelled in bytes, so that every text can be decoded to itself.
+    spelled in bytes, so that every text can be decoded to itself.  ``exact``
+    names a column to add that tells whether decoding the ids gives the text;
+    it is found in the same pass.
     """
     model = PieceModel(_model_path(model_path))
-    rest = [c for c in documents.columns if c != "ids"]
+    rest = [c for c in documents.columns if c not in ("ids", exact)]
     kind = documents.select(*rest).schema.add("ids", ArrayType(IntegerType()))
+    if exact:
+        kind = kind.add(exact, "boolean")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, most_bytes=TEXT_AT_ONCE):
             ids, offsets = model.encode(batch.column("text"))
-            column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, column], kind.names)
+            columns = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))]
+            if exact:
+                decoded = pa.array(model.decode(ids, offsets), pa.string())
+                columns.append(pc.equal(decoded, pc.fill_null(batch.column("text"), "")))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], kind.names)
 
     return documents.select(*rest).mapInArrow(encode, kind)
 
@@ -306,8 +317,12 @@ def decode_ids(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column("ids").fill_null([])
-            offsets = column.offsets.to_numpy()
-            texts = model.decode(column.values.to_numpy()[offsets[0]:offsets[-1]], offsets - offsets[0])
+            offsets, ids = column.offsets.to_numpy(), column.values.to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(offsets // IDS_AT_ONCE)) + 1).tolist(), len(batch)]
+            texts = []
+            for low, high in zip(cuts[:-1], cuts[1:]):
+                part = offsets[low:high + 1]
+                texts += model.decode(ids[part[0]:part[-1]], part - part[0])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], kind.names)
 
     return encoded.select(*rest).mapInArrow(decode, kind)
@@ -316,6 +331,4 @@ def decode_ids(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
 def subwords_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids of every document, and whether they decode to its exact text."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return decode_ids(encode_texts(documents)).select(
-        "doc_id", "ids", F.size("ids").alias("n_ids"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
+    return encode_texts(documents, exact="exact").select("doc_id", "ids", F.size("ids").alias("n_ids"), "exact")

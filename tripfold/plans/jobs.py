@@ -190,9 +190,8 @@ def build_marts_from(spark: SparkSession, gds_raw: DataFrame, lcc_raw: DataFrame
     run_dir = new_run_dir(spark, "runs")
     build = bk.BookingBuild(gds_raw, lcc_raw, lookups)
     priced = materialize(spark, build.priced, f"{run_dir}/priced_bookings")
-    # The fact is small and cheap to derive from the stored priced rows; the
-    # checks run as one job in which its identical sub-plans share a shuffle.
-    fact = bk.net_bookings_by_airline_date(priced)
+    # The fact is small; stored once, every check and the mart read it back.
+    fact = materialize(spark, bk.net_bookings_by_airline_date(priced), f"{run_dir}/fact")
     view = _BuildView(build, priced, fact)
     error_checks = [c for c in quality.quality_checks(view, raw_payments, build.lookups, None)
                     if c.severity == ERROR]
@@ -208,9 +207,10 @@ def build_marts_from(spark: SparkSession, gds_raw: DataFrame, lcc_raw: DataFrame
     out: dict[str, DataFrame] = {"checks": results}
     for name in marts:
         # Every run writes its candidate mart; only a run whose error checks
-        # all pass replaces the published copy.
+        # all pass replaces the published copy.  The orphaned payments report
+        # faults in the data, so they are published either way.
         candidate = materialize(spark, lazy[name](), f"{run_dir}/marts/{name}")
-        if not failed:
+        if not failed or name == "orphaned_payments":
             write_mart(candidate, f"{root}/marts/{name}")
         out[name] = candidate
     if failed and strict:

@@ -11,7 +11,8 @@ import os
 import duckdb
 
 TABLES = ["gds_bookings", "lcc_bookings", "payments", "feed_lines", "ingest_runs",
-          "ingest_marks", "airlines", "airports", "status_codes", "fx_rates"]
+          "ingest_marks", "airlines", "airports", "status_codes", "fx_rates",
+          "fx_rate_updates", "search_logs", "location_codes"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -65,6 +65,14 @@ CASES = {
     "confirmed_bookings": b.CONFIRMED_BOOKINGS_SQL,
     "unioned_bookings": b.UNIONED_BOOKINGS_SQL,
     "ordered_fact": b.ORDERED_FACT_SQL,
+    "refunds_owed": p.REFUNDS_OWED_SQL,
+    "restate_defaulted_currencies": p.RESTATED_CURRENCIES_SQL,
+    "check_fx_rate_positive": b.FX_RATE_POSITIVE_SQL,
+    "apply_late_fx_rates": b.CORRECTED_RATES_FACT_SQL,
+    "booking_status_history": b.STATUS_HISTORY_SQL,
+    "fact_restatement_report": b.FACT_RESTATEMENT_SQL,
+    "timezone_gap_causes": b.TIMEZONE_GAPS_SQL,
+    "look_to_book_by_origin_date": b.LOOK_TO_BOOK_SQL,
 }
 
 FOLDERS = ["sf0.001", "odd"]

@@ -36,6 +36,7 @@ from tripfold.sources.tables import Lookups
 
 DEFAULT_CURRENCY = "PKR"
 CONFIRMED = "CONFIRMED"
+CANCELLED = "CANCELLED"
 
 GDS_STAGED_COLUMNS = [
     "pnr", "record_created_utc", "status", "carrier", "pax_count", "fare_base",

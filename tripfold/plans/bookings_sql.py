@@ -290,3 +290,99 @@ CONFIRMED_BOOKINGS_SQL = _with("SELECT * FROM priced WHERE canonical_status = 'C
 UNIONED_BOOKINGS_SQL = _with("SELECT * FROM unioned")
 ORDERED_FACT_SQL = _with(
     "SELECT * FROM fact ORDER BY airline_code ASC NULLS LAST, departure_date_local ASC NULLS LAST")
+FX_RATE_POSITIVE_SQL = """
+SELECT 'fx_rates' AS table_name, rate_date, currency, pkr_per_unit FROM fx_rates WHERE pkr_per_unit <= 0
+UNION ALL
+SELECT 'fx_rate_updates', rate_date, currency, pkr_per_unit FROM fx_rate_updates WHERE pkr_per_unit <= 0"""
+CORRECTED_RATES_FACT_SQL = f"""
+WITH newest AS (
+    SELECT rate_date, currency, pkr_per_unit FROM fx_rate_updates WHERE pkr_per_unit > 0
+    QUALIFY row_number() OVER (PARTITION BY currency, rate_date
+                               ORDER BY received_at DESC, pkr_per_unit DESC) = 1
+),
+corrected_rates AS (
+    SELECT * FROM fx_rates r WHERE NOT EXISTS (
+        SELECT 1 FROM newest n WHERE n.currency = r.currency AND n.rate_date = r.rate_date)
+    UNION ALL
+    SELECT * FROM newest
+),
+{BOOKING_CTES.replace("JOIN fx_rates fx", "JOIN corrected_rates fx")}
+SELECT * FROM fact"""
+STATUS_HISTORY_SQL = _with("""
+, departures AS (
+    SELECT DISTINCT pnr, source_feed, timezone(ap.timezone, departure_local_raw) AS departure
+    FROM gds_latest LEFT JOIN airports ap ON ap.iata_code = origin
+    UNION ALL
+    SELECT DISTINCT pnr, source_feed, departure_utc_normalized FROM lcc_latest
+),
+events AS (
+    SELECT pnr, 'gds_bookings' AS source_feed, record_created_utc AS event_at, status AS raw FROM gds_staged
+    UNION ALL
+    SELECT booking_reference, 'lcc_bookings', created_ts, state FROM lcc_staged
+),
+ordered AS (
+    SELECT e.*, sc.canonical_status,
+        row_number() OVER w AS n, lag(sc.canonical_status) OVER w AS before
+    FROM events e LEFT JOIN status_codes sc ON sc.feed = e.source_feed AND sc.raw_status = e.raw
+    WINDOW w AS (PARTITION BY pnr, source_feed
+                 ORDER BY event_at NULLS FIRST, raw NULLS FIRST, sc.canonical_status NULLS FIRST)
+),
+steps AS (
+    SELECT pnr, source_feed, row_number() OVER (PARTITION BY pnr, source_feed ORDER BY n) AS step,
+        canonical_status, event_at AS changed_at
+    FROM ordered WHERE n = 1 OR canonical_status IS DISTINCT FROM before
+)
+SELECT s.*, s.changed_at > d.departure AS after_departure
+FROM steps s LEFT JOIN departures d ON d.pnr = s.pnr AND d.source_feed = s.source_feed""")
+TIMEZONE_GAPS_SQL = _with("""
+, origins AS (
+    SELECT origin, 1 AS booking, NULL AS search_id FROM unified
+    UNION ALL SELECT origin, 0, search_id FROM search_logs
+)
+SELECT origin,
+    CASE WHEN origin IN (SELECT iata_code FROM airports) THEN 'zone_missing'
+         WHEN origin IN (SELECT location_code FROM location_codes) THEN 'lookup_missing'
+         ELSE 'bad_text' END AS cause,
+    CAST(sum(booking) AS BIGINT) AS bookings, count(DISTINCT search_id) AS searches
+FROM origins o
+WHERE NOT EXISTS (SELECT 1 FROM airports a WHERE a.iata_code = o.origin AND a.timezone IS NOT NULL)
+GROUP BY origin""")
+LOOK_TO_BOOK_SQL = _with("""
+, looked AS (
+    SELECT origin, departure_date, count(DISTINCT search_id) AS searches,
+        count(DISTINCT visitor_id) AS visitors
+    FROM search_logs GROUP BY 1, 2
+),
+booked AS (
+    SELECT origin, departure_date_local AS departure_date, count(*) AS bookings
+    FROM localized WHERE canonical_status = 'CONFIRMED' GROUP BY 1, 2
+)
+SELECT coalesce(l.origin, b.origin) AS origin, coalesce(l.departure_date, b.departure_date) AS departure_date,
+    coalesce(searches, 0) AS searches, coalesce(visitors, 0) AS visitors,
+    coalesce(bookings, 0) AS confirmed_bookings, coalesce(bookings, 0) / searches AS bookings_per_search
+FROM looked l FULL JOIN booked b
+    ON l.origin IS NOT DISTINCT FROM b.origin AND l.departure_date IS NOT DISTINCT FROM b.departure_date""")
+
+
+def _ctes_as_of(cutoff: str) -> str:
+    """The booking chain over the events before ``cutoff`` or without a time."""
+    return (BOOKING_CTES
+            .replace("FROM gds_bookings\n", f"FROM gds_bookings WHERE record_created_utc IS NULL "
+                     f"OR {INSTANT.format(c='record_created_utc')} < TIMESTAMPTZ '{cutoff}'\n")
+            .replace("FROM lcc_bookings\n", f"FROM lcc_bookings WHERE created_ts IS NULL "
+                     f"OR to_timestamp(created_ts) < TIMESTAMPTZ '{cutoff}'\n"))
+
+FACT_RESTATEMENT_SQL = f"""
+WITH reported AS (WITH {_ctes_as_of('2026-10-01T00:00:00Z')} SELECT * FROM fact),
+present AS (WITH {BOOKING_CTES} SELECT * FROM fact)
+SELECT coalesce(r.airline_code, c.airline_code) AS airline_code,
+    coalesce(r.departure_date_local, c.departure_date_local) AS departure_date_local,
+    coalesce(r.net_confirmed_bookings, 0) AS reported_bookings,
+    coalesce(c.net_confirmed_bookings, 0) AS current_bookings,
+    r.net_pax AS reported_pax, c.net_pax AS current_pax,
+    r.net_revenue_pkr AS reported_revenue_pkr, c.net_revenue_pkr AS current_revenue_pkr
+FROM reported r FULL JOIN present c
+    ON r.airline_code IS NOT DISTINCT FROM c.airline_code AND r.departure_date_local = c.departure_date_local
+WHERE coalesce(r.departure_date_local, c.departure_date_local) < DATE '2026-10-01'
+  AND (r.net_confirmed_bookings IS DISTINCT FROM c.net_confirmed_bookings
+       OR r.net_pax IS DISTINCT FROM c.net_pax OR r.net_revenue_pkr IS DISTINCT FROM c.net_revenue_pkr)"""

@@ -8,11 +8,13 @@ quarantine) put their output under :func:`tripfold.session.storage_root`.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripfold.operators.checks import ERROR
 from tripfold.plans import bookings as bk
-from tripfold.plans import ingest, payments, profiles, quality
+from tripfold.plans import demand, history, ingest, payments, profiles, quality, rates
 from tripfold.session import apply_correctness_settings, new_run_dir, storage_root
 from tripfold.sources import bronze, feed_lines
 from tripfold.sources.files import materialize, write_mart
@@ -20,6 +22,7 @@ from tripfold.sources.schemas import LCC_BOOKINGS, LCC_FEED
 from tripfold.sources.tables import load_feeds, load_lookups, read_table
 
 FRESHNESS_AS_OF = "2027-01-28T00:00:00Z"
+RESTATEMENT_CUTOFF = "2026-10-01T00:00:00Z"
 BRONZE_RANGE = ("2026-06-01", "2026-06-30")
 
 
@@ -145,6 +148,17 @@ def check_mixed_payment_currencies(spark: SparkSession, data_dir: str) -> DataFr
     return payments.check_mixed_payment_currencies(read_table(spark, data_dir, "payments"))
 
 
+def refunds_owed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payments.refunds_owed(read_table(spark, data_dir, "payments"),
+                                 booking_build(spark, data_dir).unified)
+
+
+def restate_defaulted_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    build = booking_build(spark, data_dir)
+    return payments.restate_defaulted_currencies(
+        build.priced, read_table(spark, data_dir, "payments"), build.refs.fx_rates, checked=True)
+
+
 # ---- marts with a quality gate --------------------------------------------------
 
 class _BuildView:
@@ -232,6 +246,19 @@ def build_orphaned_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_marts(spark, data_dir, ("orphaned_payments",))["orphaned_payments"]
 
 
+def apply_late_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rates with their late corrections, set unusable updates aside,
+    and rebuild the fact with the stored rates."""
+    feeds = load_feeds(spark, data_dir)
+    updates = read_table(spark, data_dir, "fx_rate_updates")
+    folder = new_run_dir(spark, "fx_rates")
+    materialize(spark, rates.check_fx_rate_positive({"fx_rate_updates": updates}), f"{folder}/rejected")
+    stored = materialize(spark, rates.corrected_rates(feeds.lookups.fx_rates, updates), f"{folder}/rates")
+    return build_marts_from(spark, feeds.gds, feeds.lcc, feeds.payments,
+                            replace(feeds.lookups, fx_rates=stored),
+                            ("net_bookings_fact",))["net_bookings_fact"]
+
+
 # ---- checks ---------------------------------------------------------------------
 
 def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,6 +344,11 @@ def check_fx_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_fx_calendar_gaps(read_table(spark, data_dir, "fx_rates"))
 
 
+def check_fx_rate_positive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rates.check_fx_rate_positive(
+        {name: read_table(spark, data_dir, name) for name in ("fx_rates", "fx_rate_updates")})
+
+
 # ---- profiles and audits ----------------------------------------------------------
 
 def profile_gds_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,6 +393,30 @@ def approx_fare_quantiles_by_airline(spark: SparkSession, data_dir: str) -> Data
     return profiles.approx_fare_quantiles_by_airline(booking_build(spark, data_dir).priced)
 
 
+def booking_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.booking_status_history(booking_build(spark, data_dir))
+
+
+def fact_restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What events since the cutoff changed in the fact of dates before it."""
+    build = booking_build(spark, data_dir)
+    reported = history.build_as_of(build, RESTATEMENT_CUTOFF)
+    return history.fact_restatement(reported.fact, build.fact, RESTATEMENT_CUTOFF[:10])
+
+
+def look_to_book_by_origin_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    build = booking_build(spark, data_dir)
+    return demand.look_to_book(read_table(spark, data_dir, "search_logs"), build.unified,
+                               build.refs.airports, checked=True)
+
+
+def timezone_gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    build = booking_build(spark, data_dir)
+    return demand.timezone_gap_causes(
+        build.unified, read_table(spark, data_dir, "search_logs"), build.lookups.airports,
+        read_table(spark, data_dir, "location_codes"))
+
+
 # ---- raw lines, bronze and ingestion bookkeeping -----------------------------------
 
 def parse_gds_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,5 +475,3 @@ def new_records_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.check_freshness(read_table(spark, data_dir, "ingest_runs"),
                                   read_table(spark, data_dir, "ingest_marks"), FRESHNESS_AS_OF)
-
-

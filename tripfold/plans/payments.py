@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripfold.functions import parse_instant
 from tripfold.operators.enrich import convert_currency, money_difference
-from tripfold.plans.bookings import CONFIRMED
+from tripfold.plans.bookings import CANCELLED, CONFIRMED
 
 CAPTURED = "CAPTURED"
 REFUNDED = "REFUNDED"
@@ -164,8 +164,51 @@ def check_mixed_payment_currencies(payments: DataFrame) -> DataFrame:
             .where(F.col("currencies") > 1))
 
 
+def refunds_owed(payments: DataFrame, unified: DataFrame) -> DataFrame:
+    """Captured money not yet refunded for cancelled bookings, per currency.
+
+    A reference counts when every booking row under it is cancelled.  Rows that
+    repeat a payment id are one payment.  Currencies are never mixed.
+    """
+    cancelled = F.coalesce(F.col("canonical_status") == F.lit(CANCELLED), F.lit(False))
+    refs = (unified.groupBy(F.col("pnr").alias("booking_ref"))
+            .agg(F.bool_and(cancelled).alias("_cancelled")).where("_cancelled"))
+    owed = (payments.dropDuplicates(["payment_id"]).groupBy("booking_ref", "currency")
+            .agg(_sum_where(CAPTURED, "status").alias("captured_amount"),
+                 _sum_where(REFUNDED, "status").alias("refunded_amount"))
+            .where(F.col("captured_amount") > F.col("refunded_amount")))
+    return owed.join(refs, "booking_ref", "left_semi").select(
+        "booking_ref", "currency", "captured_amount", "refunded_amount",
+        (F.col("captured_amount") - F.col("refunded_amount")).cast("decimal(28,2)").alias("owed_amount"))
+
+
+def restate_defaulted_currencies(priced: DataFrame, payments: DataFrame, fx_rates: DataFrame,
+                                 checked: bool = False) -> DataFrame:
+    """Confirmed bookings whose missing currency was defaulted, repriced in the
+    currency of the captured payments of exactly the fare's amount.
+
+    Payments in several currencies name none; then, or without a rate on the
+    booking date, the restated fare is NULL.
+    """
+    paid = (payments.where(F.col("status") == F.lit(CAPTURED))
+            .groupBy(F.col("booking_ref").alias("pnr"),
+                     F.col("amount").cast("decimal(19,2)").alias("fare_amount"))
+            .agg(F.min("currency").alias("_least"), F.max("currency").alias("_greatest"))
+            .select("pnr", "fare_amount",
+                    F.when(F.col("_least") == F.col("_greatest"), F.col("_least")).alias("paid_currency")))
+    defaulted = priced.where((F.col("canonical_status") == F.lit(CONFIRMED))
+                             & F.col("currency_was_defaulted"))
+    restated = convert_currency(
+        defaulted.drop("pkr_per_unit").join(paid, ["pnr", "fare_amount"], "left"), fx_rates,
+        amount="fare_amount", currency="paid_currency", at="booking_made_at",
+        out_col="restated_fare_pkr", missing_col=None, checked=checked)
+    return restated.select("pnr", "carrier", "fare_amount", "paid_currency", "fare_amount_pkr",
+                           "restated_fare_pkr")
+
+
 __all__ = [
     "stage_payments", "payment_rollup", "reconcile_payments", "orphan_payments",
     "cash_reconciliation", "classify_variances", "confirmed_not_captured",
-    "check_settlement_tolerance", "check_mixed_payment_currencies",
+    "check_settlement_tolerance", "check_mixed_payment_currencies", "refunds_owed",
+    "restate_defaulted_currencies",
 ]

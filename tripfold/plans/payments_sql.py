@@ -92,3 +92,27 @@ SELECT booking_ref, CAST(count(DISTINCT currency) AS BIGINT) AS currencies,
        max(currency) AS chosen_currency
 FROM payments WHERE booking_ref IS NOT NULL
 GROUP BY booking_ref HAVING count(DISTINCT currency) > 1"""
+REFUNDS_OWED_SQL = _with("""
+, cancelled AS (
+    SELECT pnr FROM unified GROUP BY pnr
+    HAVING count(*) FILTER (WHERE canonical_status IS DISTINCT FROM 'CANCELLED') = 0
+),
+owed AS (
+    SELECT booking_ref, currency,
+        CAST(coalesce(sum(amount) FILTER (WHERE status = 'CAPTURED'), 0) AS DECIMAL(28,2)) AS captured_amount,
+        CAST(coalesce(sum(amount) FILTER (WHERE status = 'REFUNDED'), 0) AS DECIMAL(28,2)) AS refunded_amount
+    FROM (SELECT DISTINCT * FROM payments) GROUP BY booking_ref, currency
+)
+SELECT *, CAST(captured_amount - refunded_amount AS DECIMAL(28,2)) AS owed_amount
+FROM owed WHERE captured_amount > refunded_amount AND booking_ref IN (SELECT pnr FROM cancelled)""")
+RESTATED_CURRENCIES_SQL = _with("""
+, restated AS (
+    SELECT p.*, (SELECT CASE WHEN count(DISTINCT currency) = 1 THEN min(currency) END FROM payments y
+                 WHERE y.booking_ref = p.pnr AND y.status = 'CAPTURED' AND y.amount = p.fare_amount)
+        AS paid_currency
+    FROM priced p WHERE canonical_status = 'CONFIRMED' AND currency_was_defaulted
+)
+SELECT r.pnr, r.carrier, r.fare_amount, r.paid_currency, r.fare_amount_pkr,
+    CAST(r.fare_amount * fx.pkr_per_unit AS DECIMAL(38,8)) AS restated_fare_pkr
+FROM restated r LEFT JOIN fx_rates fx
+    ON fx.currency = r.paid_currency AND fx.rate_date = CAST(timezone('UTC', r.booking_made_at) AS DATE)""")

@@ -113,6 +113,25 @@ FX_RATES = T.StructType([
     T.StructField("pkr_per_unit", T.DecimalType(18, 6)),
 ])
 
+FX_RATE_UPDATES = T.StructType([*FX_RATES.fields, T.StructField("received_at", T.TimestampType())])
+
+SEARCH_LOGS = T.StructType([
+    T.StructField("search_id", T.LongType()),
+    T.StructField("searched_at_utc", T.StringType()),
+    T.StructField("visitor_id", T.LongType()),
+    T.StructField("origin", T.StringType()),
+    T.StructField("destination", T.StringType()),
+    T.StructField("departure_date", T.DateType()),
+    T.StructField("passengers", T.LongType()),
+    T.StructField("offers", T.LongType()),
+])
+
+LOCATION_CODES = T.StructType([
+    T.StructField("location_code", T.StringType()),
+    T.StructField("location_name", T.StringType()),
+    T.StructField("kind", T.StringType()),
+])
+
 # Feed names as they appear in source tags, lookups and bronze folders.
 GDS_FEED = "gds_bookings"
 LCC_FEED = "lcc_bookings"
@@ -129,4 +148,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "airports": AIRPORTS,
     "status_codes": STATUS_CODES,
     "fx_rates": FX_RATES,
+    "fx_rate_updates": FX_RATE_UPDATES,
+    "search_logs": SEARCH_LOGS,
+    "location_codes": LOCATION_CODES,
 }

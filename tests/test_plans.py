@@ -44,6 +44,11 @@ def test_latest_state_combines_before_the_shuffle(spark, folder):
     assert "partial_max" in text and "partial_min" in text
 
 
+def test_pricing_reads_each_feed_once(spark, folder):
+    plan = _plan(jobs.priced_bookings(spark, folder))
+    assert plan.count("gds_bookings.parquet") == plan.count("lcc_bookings.parquet") == 1
+
+
 def test_scans_read_only_needed_columns(spark, folder):
     plan = _plan(jobs.profile_lcc_feed(spark, folder))
     read = plan[plan.index("ReadSchema"):].split("\n")[0]

@@ -8,7 +8,7 @@ exhausting executor memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest lookup, in rows, that is shipped whole to every executor.
@@ -83,26 +83,27 @@ def dedup_feed_pair(first: DataFrame, second: DataFrame, airlines: DataFrame,
     """:func:`dedup_cross_feed` for two feeds given separately; returns the
     surviving rows of both, appended.
 
-    The copies of each key are counted per feed and the two small count
-    tables are joined on the key; each feed then joins its count back.  Each
-    feed's latest-state rows are already hash-partitioned (and sorted) on the
-    key by the aggregation that produced them, so none of these joins moves
-    the wide rows again, and no key ever pairs the rows of its copies.
+    Each feed is read once.  Its few rows of a key (one, or more where a status
+    code is mapped twice) are held in an array, and the arrays of both feeds
+    meet in one join.  The latest-state aggregation has already partitioned
+    each feed by the key, so nothing is shuffled again.  The rows of both feeds
+    must have the same columns; a NULL key meets nothing.
     """
     home = airlines.select(F.col("airline_code").alias("_home_code"),
                            F.col("feed").alias("_home_feed"))
     if not checked:
         home = bounded_broadcast(home)
-    n1 = first.groupBy(key).agg(F.count(F.lit(1)).alias("_n1"))
-    n2 = second.groupBy(key).agg(F.count(F.lit(1)).alias("_n2"))
-    copies = n1.join(n2, key, "full").select(
-        key, (F.coalesce("_n1", F.lit(0)) + F.coalesce("_n2", F.lit(0))).alias("_copies"))
-
-    def survivors(rows: DataFrame) -> DataFrame:
-        counted = rows.join(copies, key, "left")
-        joined = counted.join(home, counted[carrier_col] == home["_home_code"], "left")
-        keep = ((F.col("_copies") == 1) | F.col("_home_feed").isNull()
-                | (F.col(feed_col) == F.col("_home_feed")))
-        return joined.where(keep).select(*rows.columns)
-
-    return survivors(first).unionByName(survivors(second))
+
+    def per_key(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.collect_list(F.struct(*rows.columns)).alias(name))
+
+    def copies(name: str) -> Column:
+        return F.coalesce(F.col(name), F.array())
+
+    both = per_key(first, "_first").join(per_key(second, "_second"), key, "full")
+    rows = (both.select(F.concat(copies("_first"), copies("_second")).alias("_rows"))
+            .select(F.size("_rows").alias("_copies"), F.inline("_rows")))
+    joined = rows.join(home, rows[carrier_col] == home["_home_code"], "left")
+    keep = ((F.col("_copies") == 1) | F.col("_home_feed").isNull()
+            | (F.col(feed_col) == F.col("_home_feed")))
+    return joined.where(keep).select(*first.columns)

@@ -19,7 +19,7 @@ from tripfold.session import apply_correctness_settings, new_run_dir, storage_ro
 from tripfold.sources import bronze, feed_lines
 from tripfold.sources.files import materialize, write_mart
 from tripfold.sources.schemas import LCC_BOOKINGS, LCC_FEED
-from tripfold.sources.tables import load_feeds, load_lookups, read_table
+from tripfold.sources.tables import load_feeds, load_lookups, read_table, scan_raw_files
 
 FRESHNESS_AS_OF = "2027-01-28T00:00:00Z"
 RESTATEMENT_CUTOFF = "2026-10-01T00:00:00Z"
@@ -246,6 +246,19 @@ def build_orphaned_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_marts(spark, data_dir, ("orphaned_payments",))["orphaned_payments"]
 
 
+def build_marts_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Build every mart from raw JSON and CSV files; returns the reconciliation.
+
+    The build and its checks read the feeds several times, so each file is
+    parsed once and its typed rows are stored.
+    """
+    raw = scan_raw_files(spark, folder)
+    typed = new_run_dir(spark, "typed_files")
+    gds, lcc, paid = (materialize(spark, rows, f"{typed}/{name}") for name, rows in
+                      (("gds_bookings", raw.gds), ("lcc_bookings", raw.lcc), ("payments", raw.payments)))
+    return build_marts_from(spark, gds, lcc, paid, raw.lookups)["payment_reconciliation"]
+
+
 def apply_late_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rates with their late corrections, set unusable updates aside,
     and rebuild the fact with the stored rates."""

@@ -191,6 +191,28 @@ def _variant_kind(value: Column) -> Column:
             .otherwise(F.lit("number")))
 
 
+def _schema_changes(schema: T.StructType) -> Column:
+    """Array of (field, change) by which one JSON line departs from ``schema``;
+    reads the line and its parsed form ``_parsed``."""
+    declared = _declared_fields(schema)
+    names = F.array(*[F.lit(name) for name in declared])
+    nested = [F.transform(F.coalesce(F.json_object_keys(F.get_json_object("line", f"$.{f.name}")),
+                                     F.array().cast("array<string>")),
+                          _prefixer(f.name + "."))
+              for f in schema.fields if isinstance(f.dataType, T.StructType)]
+    present = F.array_distinct(F.concat(F.json_object_keys("line"), *nested))
+    retyped = F.array_compact(F.array(*[
+        F.when(_variant_kind(F.try_variant_get("_parsed", f"$.{name}", "variant")) != kind, F.lit(name))
+        for name, kind in declared.items()]))
+
+    def changes(fields: Column, change: str) -> Column:
+        return F.transform(fields, lambda f: F.struct(f.alias("field"), F.lit(change).alias("change")))
+
+    return F.concat(changes(F.array_except(present, names), "added"),
+                    changes(F.array_except(names, present), "missing"),
+                    changes(retyped, "retyped"))
+
+
 def detect_schema_drift(lines: DataFrame, schemas: dict[str, T.StructType] | None = None) -> DataFrame:
     """Fields added, missing or retyped in well-formed JSON lines against the
     declared feed schemas, with the number of lines showing each change.
@@ -198,40 +220,12 @@ def detect_schema_drift(lines: DataFrame, schemas: dict[str, T.StructType] | Non
     Keys come from ``json_object_keys`` (top level and inside declared
     objects); value kinds from the variant type of each declared key.  JSON
     null counts as present with no type conflict.  The declared schema is
-    never changed.
+    never changed.  All lines are read in one scan.
     """
     schemas = schemas or {GDS_FEED: GDS_BOOKINGS, LCC_FEED: LCC_BOOKINGS}
-    parts = []
-    for source, schema in schemas.items():
-        declared = _declared_fields(schema)
-        nested_parents = [f.name for f in schema.fields if isinstance(f.dataType, T.StructType)]
-        ok = lines.where((F.col("source") == F.lit(source)) & is_json_object("line"))
-        keys = F.json_object_keys("line")
-        nested = [F.transform(F.coalesce(F.json_object_keys(F.get_json_object("line", f"$.{p}")),
-                                         F.array().cast("array<string>")),
-                              _prefixer(p + "."))
-                  for p in nested_parents]
-        present = F.array_distinct(F.concat(keys, *nested)) if nested else F.array_distinct(keys)
-        kinds = []
-        for name, kind in declared.items():
-            path = "$." + name
-            actual = _variant_kind(F.try_variant_get(F.try_parse_json("line"), path, "variant"))
-            kinds.append(F.struct(F.lit(name).alias("field"), F.lit(kind).alias("declared"),
-                                  actual.alias("actual")))
-        rows = ok.select(present.alias("present"), F.array(*kinds).alias("kinds"))
-        declared_names = F.array(*[F.lit(n) for n in declared])
-        added = rows.select(F.explode(F.array_except("present", declared_names)).alias("field"),
-                            F.lit("added").alias("change"))
-        missing = rows.select(F.explode(F.array_except(declared_names, "present")).alias("field"),
-                              F.lit("missing").alias("change"))
-        retyped = (rows.select(F.explode("kinds").alias("k"))
-                   .where(F.col("k.actual").isNotNull() & (F.col("k.actual") != F.col("k.declared")))
-                   .select(F.col("k.field").alias("field"), F.lit("retyped").alias("change")))
-        changes = added.unionByName(missing).unionByName(retyped)
-        parts.append(changes.groupBy("field", "change")
-                     .agg(F.count(F.lit(1)).alias("lines"))
-                     .select(F.lit(source).alias("source"), "field", "change", "lines"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = F.coalesce(*[F.when(F.col("source") == F.lit(source), _schema_changes(schema))
+                         for source, schema in schemas.items()])
+    return (lines.where(F.col("source").isin(*schemas) & is_json_object("line"))
+            .select("source", "line", F.try_parse_json("line").alias("_parsed"))
+            .select("source", F.inline(found))
+            .groupBy("source", "field", "change").agg(F.count(F.lit(1)).alias("lines")))

@@ -6,30 +6,49 @@ import csv
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Stands for an absent value while a CSV file is read; no text holds it.
+_ABSENT = "\x00absent\x00"
+
+
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             infer: bool = False) -> DataFrame:
+             infer: bool = False, multi_line: bool = False) -> DataFrame:
     """Read headered CSV (quoted fields may hold commas).
 
     Columns are matched by header **name**, not position: each file is read
     under its own header and then selected and cast by name, so files of one
-    folder may differ in column order, and columns that a file lacks are NULL.  Without a schema the columns stay
-    named strings, or get inferred types when ``infer`` is set (an extra pass
-    over the data, meant for small lookups).
+    folder may differ in column order, and columns that a file lacks are NULL.
+    With a schema, nothing between two commas is NULL and ``""`` is empty text.
+    Without one the columns stay named strings, or get inferred types when
+    ``infer`` is set (an extra pass over the data, meant for small lookups).
+
+    ``multi_line`` admits line breaks inside quoted fields.  Such a file is
+    read by one task, so large deliveries should come in many files.
+    Where the file's own lines end in CR LF, that pair is read as LF inside
+    fields too.
     """
     reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-              .option("mode", "FAILFAST"))
+              .option("mode", "FAILFAST").option("multiLine", multi_line))
     if schema is None and infer:
         reader = reader.option("inferSchema", True)
     if schema is None:
         return reader.csv(path)
+    reader = reader.option("nullValue", _ABSENT)
+
+    def typed(field: T.StructField, header: tuple[str, ...]) -> Column:
+        if field.name not in header:
+            return F.lit(None).cast(field.dataType).alias(field.name)
+        text = F.col(field.name)
+        if not isinstance(field.dataType, T.StringType):
+            text = F.nullif(text, F.lit(""))
+        return text.cast(field.dataType).alias(field.name)
+
     rows = [reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in header])).csv(files)
-            .select(*[(F.col(f.name) if f.name in header else F.lit(None)).cast(f.dataType).alias(f.name)
-                      for f in schema.fields])
+            .select(*[typed(f, header) for f in schema.fields])
             for header, files in files_by_header(spark, path).items()]
     return reduce(DataFrame.union, rows) if rows else spark.createDataFrame([], schema)
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripfold.sources.files import scan_csv, scan_ndjson
 from tripfold.sources.schemas import TABLE_SCHEMAS
 
 
@@ -56,3 +57,20 @@ def load_feeds(spark: SparkSession, folder: str) -> Feeds:
         payments=read_table(spark, folder, "payments"),
         lookups=load_lookups(spark, folder),
     )
+
+
+def scan_raw_files(spark: SparkSession, folder: str) -> Feeds:
+    """Feeds and lookups from delivered files: ``<folder>/<table>`` holds JSON
+    lines for the two booking feeds and headered CSV files for all others."""
+    def csv_table(name: str) -> DataFrame:
+        return scan_csv(spark, f"{folder.rstrip('/')}/{name}", TABLE_SCHEMAS[name], multi_line=True)
+
+    def json_table(name: str) -> DataFrame:
+        return scan_ndjson(spark, f"{folder.rstrip('/')}/{name}", TABLE_SCHEMAS[name])
+
+    return Feeds(
+        gds=json_table("gds_bookings"),
+        lcc=json_table("lcc_bookings"),
+        payments=csv_table("payments"),
+        lookups=Lookups(*[csv_table(name) for name in ("airlines", "airports", "status_codes", "fx_rates")]),
+    )

@@ -115,12 +115,15 @@ class BookingStateStore:
         return dedup_feed_pair(*self._conform_pair(gds_w, lcc_w, refs), refs.airlines,
                                checked=True).select(*bk.UNIFIED_COLUMNS)
 
+    def bookings(self) -> DataFrame:
+        """Stored bookings of both feeds that survive the cross-feed dedup."""
+        empty = self._deduplicated(self.winners("gds", set()), self.winners("lcc", set()), self.refs)
+        return self._read("unified", empty)
+
     def fact(self) -> DataFrame:
         """Net bookings per airline and local departure date, at today's lookups."""
         refs = self.refs
-        empty = self._deduplicated(self.winners("gds", set()), self.winners("lcc", set()), refs)
-        priced = bk.price_bookings(self._read("unified", empty), refs.airports, refs.fx_rates,
-                                   checked=True)
+        priced = bk.price_bookings(self.bookings(), refs.airports, refs.fx_rates, checked=True)
         return bk.net_bookings_by_airline_date(priced)
 
     # ---- writing ------------------------------------------------------------

@@ -4,6 +4,9 @@ Toxic documents and poor text go, one document of each near-duplicate group
 stays, the sources are interleaved to their target weights, and the texts
 become SentencePiece ids.  Each stage's result is written to the shared folder
 and read again, so a lost executor costs one stage's tasks at most.
+
+Reading files back does not keep the order of rows, so every row carries its
+place in the mix: training reads the result by ``mix_position``.
 """
 
 from __future__ import annotations
@@ -38,14 +41,15 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents in the order of a mix that lifts small sources."""
-    return (mix_sources(docs, *tempered_weights(docs))
-            .repartitionByRange("mix_position").sortWithinPartitions("mix_position").select(docs.columns))
+    """All documents with ``mix_position``, their place in a mix that lifts small sources."""
+    columns = [c for c in docs.columns if c != "mix_position"]
+    return (mix_sources(docs, *tempered_weights(docs)).select(*columns, "mix_position")
+            .repartitionByRange("mix_position").sortWithinPartitions("mix_position"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Ids of every document, and whether they decode to its exact text."""
-    return encode_texts(docs.select("doc_id", "source", "text"), exact="exact").drop("text")
+    """Ids of every document, whether they decode to its exact text, and its place in the mix."""
+    return encode_texts(docs.select("doc_id", "source", "mix_position", "text"), exact="exact").drop("text")
 
 
 STAGES = [

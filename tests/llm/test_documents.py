@@ -156,6 +156,13 @@ def test_pseudo_likelihood_prefers_texts_like_the_corpus(spark):
     assert [(r.n_tokens, r.log_likelihood, r.mean_log_likelihood) for r in rows[301:]] == [(0, 0.0, None)] * 2
 
 
+def test_pseudo_likelihood_learns_from_words_at_all_places(spark):
+    """Eight words that always stand together: their frequencies alone give each a chance of one in eight."""
+    texts = ["start here red apple then it all ends"] * 40_000
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    assert score_documents(docs).first().log_likelihood > 8 * np.log(1 / 8) / 2
+
+
 @pytest.mark.parametrize("apply", [
     near_duplicate_groups, encode_texts, fingerprint_documents, pack_documents, score_documents,
     lambda d: mix_sources(d, {"a": 1.0}),

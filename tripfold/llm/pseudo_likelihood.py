@@ -6,9 +6,10 @@ neighbours are its pseudo-likelihood.
 
 Frequent words have tokens of their own, rare ones share tokens by hash.  The
 output is a softmax over classes of tokens and one over the class's tokens.
-The network is trained where the data is: each task goes over a fixed share of
-the positions of all its documents, and the results are averaged, weighted by
-positions, in groups of tasks before they reach the driver.
+The network is trained where the data is: each task goes over the positions of
+all its documents, and the results are averaged, weighted by positions, in
+groups of tasks before they reach the driver.  The rounds divide the positions
+among them, so every word is learned from once.
 """
 
 from __future__ import annotations
@@ -28,8 +29,7 @@ TOKENS = CLASSES * CLASSES
 OWN_TOKENS = 3072
 WIDTH = 16
 AROUND = (-2, -1, 1, 2)
-#: Every so many positions of a document are trained on, in each round.
-TRAIN_EVERY = 8
+#: Times the tasks' networks are averaged; each round trains on its share of all positions.
 ROUNDS = 2
 RATE = 0.1
 BATCH = 8192
@@ -89,47 +89,52 @@ def initial_weights(token_counts: np.ndarray) -> Weights:
     return weights
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of the chosen row of each column, and all probabilities, which replace ``scores``."""
+    scores -= scores.max(axis=0)
+    found = scores[chosen, np.arange(len(chosen))]
+    np.exp(scores, out=scores)
+    total = scores.sum(axis=0)
+    scores /= total
+    return found - np.log(total), scores
 
 
 def log_probabilities(w: Weights, tokens: np.ndarray, around: np.ndarray,
                       gradient: Weights | None = None) -> np.ndarray:
     """Log-probability of each token given its neighbours; adds to ``gradient`` if given."""
-    inputs = w["words"][around]
-    hidden = np.tanh(np.einsum("npw,pw->nw", inputs, w["places"]) + w["shift"])
-    kind = tokens // CLASSES
-    by_class = _log_softmax(hidden @ w["classes"].T + w["class_bias"])
-    found = by_class[np.arange(len(tokens)), kind]
-    order = np.argsort(kind, kind="stable")
-    ends = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-    back = None
+    order = np.argsort((tokens // CLASSES).astype(np.uint8), kind="stable")
+    tokens, places = tokens[order], np.ascontiguousarray(around.take(order, axis=0).T)
+    kind, member = np.divmod(tokens, CLASSES)
+    inputs = [w["words"].take(near, axis=0) for near in places]
+    hidden = np.tanh(sum(x * place for x, place in zip(inputs, w["places"])) + w["shift"])
+    logs, by_class = _softmax(w["classes"] @ hidden.T + w["class_bias"][:, None], kind)
+    ends = np.searchsorted(kind, np.arange(CLASSES + 1))
     if gradient is not None:
-        wrong = np.exp(by_class)
-        wrong[np.arange(len(tokens)), kind] -= 1
-        gradient["classes"] += wrong.T @ hidden
-        gradient["class_bias"] += wrong.sum(axis=0)
-        back = wrong @ w["classes"]
+        by_class[kind, np.arange(len(tokens))] -= 1
+        gradient["classes"] += by_class @ hidden
+        gradient["class_bias"] += by_class.sum(axis=1)
+        back = by_class.T @ w["classes"]
     for k in np.flatnonzero(np.diff(ends)):
-        rows, own = order[ends[k]:ends[k + 1]], slice(k * CLASSES, (k + 1) * CLASSES)
-        within = _log_softmax(hidden[rows] @ w["tokens"][own].T + w["token_bias"][own])
-        place = np.arange(len(rows)), tokens[rows] % CLASSES
-        found[rows] += within[place]
+        rows, own = slice(ends[k], ends[k + 1]), slice(k * CLASSES, (k + 1) * CLASSES)
+        found, within = _softmax(w["tokens"][own] @ hidden[rows].T + w["token_bias"][own, None], member[rows])
+        logs[rows] += found
         if gradient is not None:
-            wrong = np.exp(within)
-            wrong[place] -= 1
-            gradient["tokens"][own] += wrong.T @ hidden[rows]
-            gradient["token_bias"][own] += wrong.sum(axis=0)
-            back[rows] += wrong @ w["tokens"][own]
+            within[member[rows], np.arange(len(found))] -= 1
+            gradient["tokens"][own] += within @ hidden[rows]
+            gradient["token_bias"][own] += within.sum(axis=1)
+            back[rows] += within.T @ w["tokens"][own]
     if gradient is not None:
         back *= 1 - hidden * hidden
         gradient["shift"] += back.sum(axis=0)
-        gradient["places"] += np.einsum("nw,npw->pw", back, inputs)
-        to_words = back[:, None, :] * w["places"]
-        for i in range(WIDTH):
-            gradient["words"][:, i] += np.bincount(around.ravel(), to_words[:, :, i].ravel(), TOKENS + 1)
-    return found
+        for i, (near, x) in enumerate(zip(places, inputs)):
+            gradient["places"][i] += np.einsum("nw,nw->w", back, x)
+            by_word = np.argsort(near.astype(np.uint16), kind="stable")
+            near = near[by_word]
+            first = np.flatnonzero(np.diff(near, prepend=-1))
+            gradient["words"][near[first]] += np.add.reduceat(back.take(by_word, axis=0), first) * w["places"][i]
+    result = np.empty_like(logs)
+    result[order] = logs
+    return result
 
 
 def learn(weights: Weights, squares: Weights, tokens: np.ndarray, around: np.ndarray) -> None:
@@ -162,7 +167,7 @@ def _mean(table: pa.Table) -> pa.Table:
 
 
 def train_round(documents: DataFrame, tokenizer: Tokenizer, weights: Weights, first: int) -> Weights:
-    """Train from ``weights`` in every task and average; positions start at ``first``."""
+    """Train from ``weights`` in every task and average, on every ``ROUNDS``-th position from ``first``."""
     schema = "positions long, network binary"
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +177,7 @@ def train_round(documents: DataFrame, tokenizer: Tokenizer, weights: Weights, fi
         for batch in pieces(batches):
             tokens, around, starts = tokenizer.read(batch.column("text"))
             nth = np.arange(len(tokens)) - np.repeat(starts[:-1], np.diff(starts))
-            chosen = np.flatnonzero(nth % TRAIN_EVERY == first)
+            chosen = np.flatnonzero(nth % ROUNDS == first)
             np.random.default_rng(first).shuffle(chosen)
             for i in range(0, len(chosen), BATCH):
                 learn(own, squares, tokens[chosen[i:i + BATCH]], around[chosen[i:i + BATCH]])

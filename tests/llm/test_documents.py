@@ -14,10 +14,11 @@ from tripfold.llm.fingerprints import GRAM, WINDOW, fingerprint_documents, liken
 from tripfold.llm.mixing import BLOCK_ROWS, mix_sources
 from tripfold.llm.near_duplicates import near_duplicate_groups
 from tripfold.llm.packing import best_fit_decreasing, pack_documents
-from tripfold.llm.pseudo_likelihood import score_documents
+from tripfold.llm.pseudo_likelihood import OWN_TOKENS, TOKENS, score_documents
 from tripfold.llm.quality_rules import score_quality
 from tripfold.llm.subwords import MODEL_FILE, PieceModel, decode_ids, encode_texts
 from tripfold.llm.toxicity import score_toxicity
+from tripfold.llm.words import split_words
 
 SCHEMA = "doc_id long, text string, source string, ids string, decoded string, component string"
 
@@ -163,6 +164,20 @@ def test_pseudo_likelihood_learns_from_words_at_all_places(spark):
     assert score_documents(docs).first().log_likelihood > 8 * np.log(1 / 8) / 2
 
 
+def test_pseudo_likelihood_tells_rare_words_apart(spark):
+    """More words than have tokens of their own; two of the rare ones share a token."""
+    def token(word):
+        return int(split_words(pa.array([word])).hashes[0] % np.uint64(TOKENS - OWN_TOKENS))
+
+    unseen = next(f"zq{i}" for i in range(100_000) if token(f"zq{i}") == token("seldom"))
+    common = " ".join(f"w{i}" for i in range(OWN_TOKENS))
+    texts = [f"w1 w2 {unseen} w3 w4", *["w1 w2 seldom w3 w4"] * 20, *[common] * 30]
+    rows = score_documents(documents(spark, texts)).orderBy("doc_id").collect()
+    assert rows[1].log_likelihood - rows[0].log_likelihood == pytest.approx(np.log(20), abs=1e-3)
+    assert rows[1].log_likelihood == pytest.approx(5 * rows[1].mean_log_likelihood)
+    assert len({round(r.log_likelihood, 6) for r in rows[1:21]}) == 1
+
+
 @pytest.mark.parametrize("apply", [
     near_duplicate_groups, encode_texts, fingerprint_documents, pack_documents, score_documents,
     lambda d: mix_sources(d, {"a": 1.0}),

@@ -4,7 +4,9 @@ A small network predicts each word from the two words on either side of it.
 Summed over a document, the log-probabilities of its words given their
 neighbours are its pseudo-likelihood.
 
-Frequent words have tokens of their own, rare ones share tokens by hash.  The
+Frequent words have tokens of their own, rare ones share tokens by hash.  A rare
+word has its token's probability times its share of the token's occurrences, so
+unusual words score lower than common ones however large the vocabulary is.  The
 output is a softmax over classes of tokens and one over the class's tokens.
 The network is trained where the data is: each task goes over the positions of
 all its documents, and the results are averaged, weighted by positions, in
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripfold.llm.words import pieces, split_words
+from tripfold.session import new_run_dir
 
 CLASSES = 64
 TOKENS = CLASSES * CLASSES
@@ -195,6 +198,27 @@ def train_round(documents: DataFrame, tokenizer: Tokenizer, weights: Weights, fi
     return _shaped(np.frombuffer(_mean(left).column("network")[0].as_py(), np.float32)) if left.num_rows else weights
 
 
+def rare_word_logs(documents: DataFrame, tokenizer: Tokenizer, counts: DataFrame) -> DataFrame:
+    """``_own``, the summed log counts of the rare words of every text, by ``_key`` of the text.
+
+    Equal texts have one key.  Each marks its first rare word, which tells how
+    many texts a sum over their words covers.
+    """
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            words = split_words(batch.column("text"))
+            at = np.flatnonzero(tokenizer.tokens(words.hashes) >= OWN_TOKENS)
+            row = np.searchsorted(words.row_starts, at, side="right") - 1
+            first = np.diff(row, prepend=-1) > 0
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("_key").take(pa.array(row)), pa.array(words.hashes[at].view(np.int64)), pa.array(first)],
+                ["_key", "hash", "first"])
+
+    return (documents.select("text", F.xxhash64("text").alias("_key"))
+            .mapInArrow(rare, "_key long, hash long, first boolean").join(counts, "hash")
+            .groupBy("_key").agg((F.sum(F.log("count")) / F.count_if("first")).alias("_own")))
+
+
 def score_documents(documents: DataFrame) -> DataFrame:
     """Add ``n_tokens``, ``log_likelihood`` (summed) and ``mean_log_likelihood`` to every row.
 
@@ -202,36 +226,42 @@ def score_documents(documents: DataFrame) -> DataFrame:
     and wordless texts have no tokens, a sum of 0 and a null mean.  Columns of
     these names are replaced.
     """
-    counts = word_counts(documents).cache()
+    folder = new_run_dir(documents.sparkSession, "pseudo-likelihood")
+    word_counts(documents).write.parquet(f"{folder}/words")
+    counts = documents.sparkSession.read.parquet(f"{folder}/words")
     frequent = counts.orderBy(F.desc("count"), "hash").limit(OWN_TOKENS).toArrow()
     shared = F.pmod("hash", F.lit(TOKENS - OWN_TOKENS)).cast("int")
     rare = counts.groupBy(shared.alias("token")).agg(F.sum("count").alias("count")).toArrow()
-    counts.unpersist()
     tokenizer = Tokenizer(frequent.column("hash").to_numpy().view(np.uint64))
     token_counts = np.zeros(TOKENS)
     token_counts[:frequent.num_rows] = frequent.column("count").to_numpy()
     np.add.at(token_counts, OWN_TOKENS + rare.column("token").to_numpy(), rare.column("count").to_numpy())
     own = tokenizer.hashes % np.uint64(TOKENS - OWN_TOKENS)
     np.subtract.at(token_counts, OWN_TOKENS + own.astype(np.int64), token_counts[tokenizer.order])
+    shared_logs = np.zeros(TOKENS)
+    shared_logs[OWN_TOKENS:] = np.log(np.maximum(token_counts[OWN_TOKENS:], 1))
     weights = initial_weights(token_counts)
     for i in range(ROUNDS):
         weights = train_round(documents, tokenizer, weights, i)
 
     added = ["n_tokens", "log_likelihood", "mean_log_likelihood"]
     rest = [c for c in documents.columns if c not in added]
-    kind = documents.select(*rest).schema.add(added[0], "long").add(added[1], "double").add(added[2], "double")
+    keyed = documents.select(*rest, F.xxhash64("text").alias("_key"))
+    kind = keyed.select("*").schema.add("n_tokens", "long").add("_shared", "double")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             tokens, around, starts = tokenizer.read(batch.column("text"))
             found = np.concatenate([np.zeros(1), *(log_probabilities(weights, tokens[i:i + BATCH], around[i:i + BATCH])
                                                    for i in range(0, len(tokens), BATCH))])
+            found[1:] -= shared_logs[tokens]
             sums = np.diff(np.cumsum(found)[starts])
-            sizes = np.diff(starts)
-            mean = pa.array(sums / np.maximum(sizes, 1), mask=sizes == 0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes), pa.array(sums), mean], kind.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.diff(starts)), pa.array(sums)], kind.names)
 
-    return documents.select(*rest).mapInArrow(score, kind)
+    total = F.col("_shared") + F.coalesce("_own", F.lit(0.0))
+    return (keyed.mapInArrow(score, kind).join(rare_word_logs(documents, tokenizer, counts), "_key", "left")
+            .select(*rest, "n_tokens", total.alias("log_likelihood"),
+                    F.when(F.col("n_tokens") > 0, total / F.col("n_tokens")).alias("mean_log_likelihood")))
 
 
 def pseudo_likelihood_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 import sentencepiece
 
 from tripfold.llm.fingerprints import GRAM, WINDOW, fingerprint_documents, likeness, winnow
-from tripfold.llm.mixing import BLOCK_ROWS, mix_sources
+from tripfold.llm.mixing import BLOCK_ROWS, mix_sources, schedule
 from tripfold.llm.near_duplicates import near_duplicate_groups
 from tripfold.llm.packing import best_fit_decreasing, pack_documents
 from tripfold.llm.pseudo_likelihood import OWN_TOKENS, TOKENS, score_documents
@@ -98,6 +98,17 @@ def test_mix_places_every_row_once_and_keeps_shares(spark):
     assert abs(early.count("big") - early.count("small")) <= 2 * BLOCK_ROWS
 
 
+def test_mix_stays_within_a_block_of_the_weights_however_long_it_is():
+    """Rounding the weights to whole shares may add less than a thousandth of a block here."""
+    weights = {f"s{i:02}": 1.0 for i in range(20)} | {"x": 0.7, "y": 3.3}
+    phases = schedule(dict.fromkeys(weights, 200_000), weights)
+    length = min(start for _, _, start, _, _ in phases if start)
+    slots = np.arange(1, length + 1)
+    for source, _, _, _, own in phases[:len(weights)]:
+        placed = np.searchsorted(own, slots)
+        assert np.abs(placed - slots * (weights[source] / sum(weights.values()))).max() < 1.001
+
+
 def test_packed_sequences_hold_every_document_exactly(spark):
     texts = [None, "", "a few words", "a few words", *(" ".join(words(i, 5 * i)) for i in range(60)),
              " ".join(words(7, 9000))]

@@ -3,27 +3,31 @@
 Rows of a source form blocks.  A source with weight w gets its j-th block a
 release time of j / w slots (rounded down) and a deadline of (j + 1) / w slots
 (rounded up); each slot goes to the released block with the earliest deadline.
-No source then strays a whole block from its share at any time.
+No source then strays more than a block from its share at any time.
 
-Weights are rounded to shares of a fixed period, after which the order repeats,
-so one period describes any amount of data and each row computes its own
-position.  When a source is used up the others go on with their weights
-rescaled: every row is placed exactly once.
+Weights become whole shares of ``TOTAL``, fine enough that rounding does not add
+up to a block within two thousand million blocks.  The slots of all blocks are
+planned once, eight bytes a block, and rows look up theirs.  When a source is
+used up the others go on with their weights rescaled: every row is placed
+exactly once.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
+from array import array
 from collections.abc import Mapping
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Slots after which the order of sources repeats.
-PERIOD = 4096
+#: Sum of all sources' shares.
+TOTAL = 1 << 31
 BLOCK_ROWS = 16
+#: Blocks of a source whose slots are looked up together.
+CHUNK = 4096
 #: Sources with a weight of their own; the rest are mixed as one more source.
 MOST_SOURCES = 256
 #: Rows of a source that one window orders, on average.
@@ -32,60 +36,67 @@ LEAST_BUCKETS = 64
 REST = "rest"
 
 
-def whole_shares(weights: list[float], period: int = PERIOD) -> list[int]:
-    """Slots per period for every weight: one at least, adding up to ``period``."""
-    spare = period - len(weights)
-    exact = [w / sum(weights) * period for w in weights]
-    wanted = [max(x - 1, 0) for x in exact]
-    scaled = [x * spare / (sum(wanted) or 1) for x in wanted]
-    shares = [1 + math.floor(x) for x in scaled]
-    by_rest = sorted(range(len(weights)), key=lambda i: (math.floor(scaled[i]) - scaled[i], i))
-    for k in range(period - sum(shares)):
-        shares[by_rest[k % len(by_rest)]] += 1
+def whole_shares(weights: list[float]) -> list[int]:
+    """Share of every weight: one at least, adding up to ``TOTAL``."""
+    shares = [max(1, round(w / sum(weights) * TOTAL)) for w in weights]
+    shares[shares.index(max(shares))] += TOTAL - sum(shares)
     return shares
 
 
-def period_slots(shares: list[int]) -> list[np.ndarray]:
-    """Slots of each source in one period, by earliest deadline among released blocks."""
-    period = sum(shares)
-    waiting = [(0, i, 0) for i in range(len(shares))]
-    ready: list[tuple[int, int, int]] = []
-    slots: list[list[int]] = [[] for _ in shares]
-    heapq.heapify(waiting)
-    for slot in range(period):
+def block_slots(shares: list[int], blocks: list[int]) -> list[array]:
+    """Slots of each source's blocks, by earliest deadline among released ones, until a source has none left."""
+    waiting = [(0, i) for i in range(len(shares))]
+    ready: list[tuple[int, int]] = []
+    slots = [array("q") for _ in shares]
+    slot = 0
+    while True:
         while waiting and waiting[0][0] <= slot:
-            _, i, j = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(j + 1) * period // shares[i]), i, j))
-        _, i, j = heapq.heappop(ready)
+            i = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, (-(-(len(slots[i]) + 1) * TOTAL // shares[i]), i))
+        i = heapq.heappop(ready)[1]
         slots[i].append(slot)
-        if j + 1 < shares[i]:
-            heapq.heappush(waiting, ((j + 1) * period // shares[i], i, j + 1))
-    return [np.array(x) for x in slots]
+        done = len(slots[i])
+        if done == blocks[i]:
+            return slots
+        heapq.heappush(waiting, (done * TOTAL // shares[i], i))
+        slot += 1
 
 
 def schedule(blocks: Mapping[str, int], weights: Mapping[str, float]) -> list[tuple]:
-    """Phases of the mix: ``(source, first_block, blocks, start, period, slots)``.
+    """Phases of the mix: ``(source, first_block, start, share, slots)``.
 
     A phase ends when a source has no blocks left.  In it, the m-th block of a
-    source stands at ``start + m // len(slots) * period + slots[m % len(slots)]``.
+    source stands at ``start + slots[m]``.
     """
     left = {s: n for s, n in blocks.items() if n > 0}
     done = dict.fromkeys(left, 0)
     start, phases = 0, []
     while left:
         names = sorted(left)
-        slots = dict(zip(names, period_slots(whole_shares([weights[s] for s in names]))))
-        length = 1 + min((left[s] - 1) // len(x) * PERIOD + int(x[(left[s] - 1) % len(x)]) for s, x in slots.items())
-        for s, x in slots.items():
-            used = length // PERIOD * len(x) + int(np.searchsorted(x, length % PERIOD))
-            phases.append((s, done[s], used, start, PERIOD, x.tolist()))
-            done[s] += used
-            left[s] -= used
+        shares = whole_shares([weights[s] for s in names])
+        slots = block_slots(shares, [left[s] for s in names])
+        for s, share, x in zip(names, shares, slots):
+            if x:
+                phases.append((s, done[s], start, share, np.frombuffer(x, np.int64)))
+            done[s] += len(x)
+            left[s] -= len(x)
         left = {s: n for s, n in left.items() if n}
-        start += length
+        start += sum(map(len, slots))
     return phases
 
 
+def _plan(phases: list[tuple]) -> pa.Table:
+    """One row for each part of a phase that lies in one chunk of its source's blocks."""
+    rows = []
+    for source, first, start, share, slots in phases:
+        cuts = [first, *range((first // CHUNK + 1) * CHUNK, first + len(slots), CHUNK), first + len(slots)]
+        rows += [(source, low // CHUNK, low, high - low, first, start, share, slots[low - first:high - first])
+                 for low, high in zip(cuts[:-1], cuts[1:])]
+    names = ["_group", "_chunk", "_low", "_blocks", "_first", "_start", "_share", "_slots"]
+    kinds = [pa.string(), *[pa.int64()] * 6, pa.list_(pa.int64())]
+    return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], names)
+
+
 def mix_sources(documents: DataFrame, weights: Mapping[str, float], rest_weight: float = 1.0,
                 seed: int = 0) -> DataFrame:
     """Give every row its place in the mix.
@@ -125,16 +136,14 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float], rest_weight:
 
     named_weights = {f"={s}": w for s, w in weights.items()} | {REST: rest_weight}
     phases = schedule({s: -(-n // BLOCK_ROWS) for s, n in totals.items()}, named_weights)
-    plan = F.broadcast(spark.createDataFrame(
-        phases, "_group string, _first long, _blocks long, _start long, _period long, _slots array<int>"))
-    nth = F.col("mix_block") - F.col("_first")
-    share = F.size("_slots")
-    return (placed.join(plan, "_group").where((nth >= 0) & (nth < F.col("_blocks")))
+    plan = F.broadcast(spark.createDataFrame(_plan(phases)))
+    at = F.col("mix_block") - F.col("_low")
+    return (placed.withColumn("_chunk", F.floor(F.col("mix_block") / CHUNK))
+            .join(plan, ["_group", "_chunk"]).where((at >= 0) & (at < F.col("_blocks")))
             .withColumns({
-                "mix_release": F.col("_start") + F.floor(nth * F.col("_period") / share),
-                "mix_deadline": F.col("_start") + F.ceil((nth + 1) * F.col("_period") / share),
-                "mix_slot": F.col("_start") + F.floor(nth / share) * F.col("_period")
-                            + F.get("_slots", (nth % share).cast("int"))})
+                "mix_release": F.expr(f"_start + (mix_block - _first) * {TOTAL} div _share"),
+                "mix_deadline": F.expr(f"_start + ((mix_block - _first + 1) * {TOTAL} + _share - 1) div _share"),
+                "mix_slot": F.col("_start") + F.get("_slots", at.cast("int"))})
             .withColumn("mix_position", F.col("mix_slot") * BLOCK_ROWS + F.col("_row") % BLOCK_ROWS)
             .select(*columns, *added))
 

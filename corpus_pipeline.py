@@ -35,9 +35,18 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    repeats = near_duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group, that with the smallest id.
+
+    Ids may be missing or repeated, so rows are numbered and stored first.
+    """
+    folder = new_run_dir(spark, "numbered-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    groups = (near_duplicate_groups(numbered.select(F.col("_row").alias("doc_id"), "text"))
+              .select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("_first")).select("_first._row")
+    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

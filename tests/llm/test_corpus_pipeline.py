@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import corpus_pipeline
 from tripfold.llm.mixing import mix_sources, tempered_weights
 
@@ -23,3 +25,12 @@ def test_result_tells_the_order_of_the_mix(spark, tmp_path, monkeypatch):
     expected = mix_sources(docs, *tempered_weights(docs)).orderBy("mix_position")
     assert ([r.doc_id for r in result.orderBy("mix_position").collect()]
             == [r.doc_id for r in expected.collect()])
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    """Rows with repeated and missing ids, made up for the test."""
+    one, two, three = ("".join(f"{name}{i} " for i in range(30)) for name in "abc")
+    rows = [(1, one), (1, one), (None, two), (None, two), (5, one), (5, three), (7, ""), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, one), (None, two), (5, three), (7, ""), (7, "")])

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tripfold.sources import feed_lines as fl
-from tripfold.sources.schemas import GDS_BOOKINGS, LCC_BOOKINGS
+from tripfold.sources.schemas import FEED_LINES, GDS_BOOKINGS, LCC_BOOKINGS
 from tripfold.sources.tables import read_table
 
 FOLDERS = ["sf0.001", "odd"]
@@ -151,6 +151,17 @@ def test_schema_drift_matches_python(spark, data_root, folder):
 def test_only_one_complete_object_counts_as_json(spark):
     """Lines made up for the test: joined, trailing and truncated objects."""
     lines = ['{"a": 1}', ' {"a": [1, {"b": "}{"}]} ', "{}", '{"a": 1}{"a": 2}', '{"a": 1} trailing', '{"a": 1}]',
-             '{"a": 1', '{"a": 1},{"a": 2}', "[1]", "", None]
+             '{"a": 1', '{"a": 1},{"a": 2}', '{"a": 1},0]', '{"a": 1},0,0]', '{"a": 1}],[0]', "[1]", "", None]
     rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "n int, line string")
     assert [r.n for r in rows.where(fl.is_json_object("line")).orderBy("n").collect()] == [0, 1, 2]
+
+
+def test_long_quoted_line_is_set_aside_and_the_run_goes_on(spark):
+    """Payment lines made up for the test: one of 20,000 quoted fields, one with quotes and commas inside."""
+    name = "payments/2026-05-03/batch-1.csv"
+    texts = ["payment_id,method,currency", ",".join(['"a, b"'] * 20_000), '"PAY-1","cash, ""partly""",', "PAY-2,,PKR"]
+    lines = spark.createDataFrame([(i, "payments", name, None, text) for i, text in enumerate(texts)],
+                                  FEED_LINES)
+    assert [r.line_id for r in fl.quarantine_malformed_lines(lines).collect()] == [1]
+    rows = fl.parse_payment_csv_lines(lines).orderBy("line_id").collect()
+    assert [(r.payment_id, r.method, r.currency) for r in rows] == [("PAY-1", 'cash, "partly"', ""), ("PAY-2", "", "PKR")]

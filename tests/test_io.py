@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripfold.sources import bronze
-from tripfold.sources.files import publish_view, scan_csv, scan_ndjson, write_mart
+from tripfold.sources.files import publish_view, scan_csv, scan_ndjson
 from tripfold.sources.schemas import GDS_BOOKINGS, LCC_BOOKINGS, PAYMENTS
 
 
@@ -61,16 +61,18 @@ def test_ndjson_absent_keys_are_null_and_malformed_lines_fail(spark, scratch):
         scan_ndjson(spark, bad, GDS_BOOKINGS).collect()
 
 
-def test_mart_rewrite_is_idempotent_and_views_resolve(spark, scratch):
-    df = spark.createDataFrame([("Q3", 1)], "airline_code string, n long")
-    path = os.path.join(scratch, "mart")
-    write_mart(df, path)
-    write_mart(df, path)
-    assert spark.read.parquet(path).collect() == df.collect()
-    publish_view(df, "tripfold_test_view")
+def test_views_resolve(spark):
+    publish_view(spark.createDataFrame([("Q3", 1)], "airline_code string, n long"), "tripfold_test_view")
     assert spark.sql("SELECT n FROM tripfold_test_view").collect()[0].n == 1
 
 
+def test_bronze_files_follow_the_dates_not_the_tasks(spark, scratch):
+    events = spark.range(0, 4000, 1, 40).select((1780272000 + F.col("id") % 5 * 86400).alias("created_ts"))
+    bronze.land_bronze(events, scratch, "lcc_bookings", F.timestamp_seconds("created_ts"))
+    files = [name for _, _, names in os.walk(scratch) for name in names if name.endswith(".parquet")]
+    assert len(files) == 5
+
+
 def test_bronze_appends_and_range_scan_reads_only_its_partitions(spark, scratch):
     rows = [("R1", 1780272000, "CONFIRMED"),   # 2026-06-01
             ("R2", 1782863999, "CONFIRMED"),   # 2026-06-30 23:59:59

@@ -17,7 +17,8 @@ from tripfold.plans import bookings as bk
 from tripfold.plans import demand, history, ingest, payments, profiles, quality, rates
 from tripfold.session import apply_correctness_settings, new_run_dir, storage_root
 from tripfold.sources import bronze, feed_lines
-from tripfold.sources.files import materialize, write_mart
+from tripfold.sources.files import materialize
+from tripfold.sources.marts import publish_marts
 from tripfold.sources.schemas import LCC_BOOKINGS, LCC_FEED
 from tripfold.sources.tables import load_feeds, load_lookups, read_table, scan_raw_files
 
@@ -193,11 +194,11 @@ def build_marts_from(spark: SparkSession, gds_raw: DataFrame, lcc_raw: DataFrame
     The priced bookings are written once and read back, so the fact, the
     reconciliation, the orphans and every check share one computation of the
     latest-state aggregations.  The error checks run as one job over the
-    materialized tables.  Each mart is written to the run's folder; only if no
-    error check fails is the published copy ``<warehouse>/marts/<name>``
-    replaced in full.  When a check fails, earlier published marts stay as
-    they were (``strict`` then raises).  Returns the run's marts and the check
-    outcomes under ``"checks"``.
+    materialized tables.  Each mart is written to the run's folder; if no error
+    check fails, readers of the warehouse are switched to all of them at once
+    (:func:`tripfold.sources.marts.read_mart`).  When a check fails, earlier
+    published marts stay as they were (``strict`` then raises).  Returns the
+    run's marts and the check outcomes under ``"checks"``.
     """
     apply_correctness_settings(spark)
     root = warehouse or storage_root(spark)
@@ -220,13 +221,10 @@ def build_marts_from(spark: SparkSession, gds_raw: DataFrame, lcc_raw: DataFrame
     }
     out: dict[str, DataFrame] = {"checks": results}
     for name in marts:
-        # Every run writes its candidate mart; only a run whose error checks
-        # all pass replaces the published copy.  The orphaned payments report
-        # faults in the data, so they are published either way.
-        candidate = materialize(spark, lazy[name](), f"{run_dir}/marts/{name}")
-        if not failed or name == "orphaned_payments":
-            write_mart(candidate, f"{root}/marts/{name}")
-        out[name] = candidate
+        out[name] = materialize(spark, lazy[name](), f"{run_dir}/marts/{name}")
+    # The orphaned payments report faults in the data, so they are published either way.
+    publish_marts(spark, root, {name: f"{run_dir}/marts/{name}" for name in marts
+                                if not failed or name == "orphaned_payments"})
     if failed and strict:
         raise quality.QualityGateError(f"error-severity checks failed: {', '.join(failed)}")
     return out
@@ -277,14 +275,15 @@ def apply_late_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check of the build with its severity, count and outcome.
 
-    The priced bookings are written once to a run folder and every check
-    reads that copy, so the latest-state aggregations run once instead of
-    once per check.
+    The priced bookings and the fact are written once to a run folder and
+    every check reads those copies, so nothing is aggregated once per check.
     """
     build = booking_build(spark, data_dir)
     raw = read_table(spark, data_dir, "payments")
-    priced = materialize(spark, build.priced, f"{new_run_dir(spark, 'checks')}/priced_bookings")
-    view = _BuildView(build, priced, bk.net_bookings_by_airline_date(priced))
+    run_dir = new_run_dir(spark, "checks")
+    priced = materialize(spark, build.priced, f"{run_dir}/priced_bookings")
+    fact = materialize(spark, bk.net_bookings_by_airline_date(priced), f"{run_dir}/fact")
+    view = _BuildView(build, priced, fact)
     recon = payments.reconcile_payments(priced, payments.payment_rollup(raw),
                                         build.refs.fx_rates, checked=True)
     return quality.run_quality_checks(quality.quality_checks(view, raw, build.lookups, recon))

@@ -16,8 +16,9 @@ PARTITION_COLUMN = "created_date"
 def land_bronze(df: DataFrame, root: str, source: str, ts: Column | str) -> None:
     """Append ``df`` under ``<root>/<source>/created_date=YYYY-MM-DD``, where the
     date is the UTC calendar date of the instant ``ts``.  Appends never
-    replace earlier partitions."""
-    stamped = df.withColumn(PARTITION_COLUMN, utc_date(ts))
+    replace earlier partitions.  Rows are brought together by date first, so
+    the number of files follows the size of each date, not the number of tasks."""
+    stamped = df.withColumn(PARTITION_COLUMN, utc_date(ts)).hint("rebalance", F.col(PARTITION_COLUMN))
     (stamped.write.mode("append").partitionBy(PARTITION_COLUMN)
      .parquet(f"{root.rstrip('/')}/{source}"))
 

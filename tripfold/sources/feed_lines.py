@@ -23,9 +23,6 @@ from tripfold.sources.schemas import (
     PAYMENTS_FEED,
 )
 
-# Split on commas outside double quotes.
-_CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
 
 def _as_wire(dtype: T.DataType) -> T.DataType:
     """The schema used to read a field off the wire: every leaf as text, so a
@@ -42,12 +39,16 @@ def is_json_object(line: Column | str) -> Column:
     """True for a line holding one complete JSON object and nothing else.
 
     Reading stops at the end of the first object, so the line is also read as
-    the first of two array elements: text or another object behind it would
-    break the array or change its length.
+    the first of two and of three array elements: whatever stands behind the
+    object, a closing bracket included, breaks or shortens one of the arrays.
     """
     c = F.col(line) if isinstance(line, str) else line
-    array = F.concat(F.lit("["), c, F.lit(",0]"))
-    return F.json_object_keys(c).isNotNull() & F.coalesce(F.json_array_length(array) == 2, F.lit(False))
+
+    def length(rest: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), c, F.lit(rest)))
+
+    return F.json_object_keys(c).isNotNull() & F.coalesce(
+        (length(",0]") == 2) & (length(",0,0]") == 3), F.lit(False))
 
 
 def parse_json_lines(lines: DataFrame, source: str, schema: T.StructType) -> DataFrame:
@@ -75,11 +76,21 @@ def parse_lcc_feed_lines(lines: DataFrame) -> DataFrame:
 
 
 def _csv_fields(line: Column) -> Column:
-    """Fields of one CSV line; surrounding quotes removed, doubled quotes undone."""
-    raw = F.split(line, _CSV_SPLIT, -1)
-    return F.transform(raw, lambda f: F.when(
-        f.rlike(r'^".*"$'),
-        F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')).otherwise(f))
+    """Fields of one CSV line; surrounding quotes removed, doubled quotes undone.
+
+    Split at the quotes, every other part lies outside them.  The commas there
+    become line breaks, which a line can't hold otherwise, and separate the
+    fields.  This takes one pass, however many fields are quoted.
+    """
+    parts = F.transform(F.split(line, '"', -1), lambda part, i: F.when(
+        i % 2 == 0, F.translate(part, ",", "\n")).otherwise(part))
+
+    def unquoted(field: Column) -> Column:
+        inner = F.substring(field, F.lit(2), F.length(field) - 2)
+        quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
+        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    return F.transform(F.split(F.array_join(parts, '"'), "\n", -1), unquoted)
 
 
 def payment_csv_lines(lines: DataFrame) -> DataFrame:

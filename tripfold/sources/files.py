@@ -1,4 +1,4 @@
-"""File scans and sinks: headered CSV, newline-delimited JSON, views, marts."""
+"""File scans and sinks: headered CSV, newline-delimited JSON, views, stored steps."""
 
 from __future__ import annotations
 
@@ -82,12 +82,6 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def write_mart(df: DataFrame, path: str) -> None:
-    """Replace a mart in full; a rerun with the same input rewrites the same
-    content."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back, cutting the lineage so that
     several later actions share one computation (and survive the loss of the

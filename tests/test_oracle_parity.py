@@ -12,6 +12,7 @@ from tripfold.plans import bookings_sql as b
 from tripfold.plans import jobs
 from tripfold.plans import payments_sql as p
 from tripfold.plans import quality_sql as q
+from tripfold.plans import searches_sql as s
 
 CASES = {
     "stage_gds_bookings": b.STAGED_GDS_BOOKINGS_SQL,
@@ -73,6 +74,10 @@ CASES = {
     "fact_restatement_report": b.FACT_RESTATEMENT_SQL,
     "timezone_gap_causes": b.TIMEZONE_GAPS_SQL,
     "look_to_book_by_origin_date": b.LOOK_TO_BOOK_SQL,
+    "revenue_by_airline_route_month": b.REVENUE_REPORT_SQL,
+    "find_double_captures": p.DOUBLE_CAPTURES_SQL,
+    "search_sessions": s.SEARCH_SESSIONS_SQL,
+    "attribute_bookings_to_searches": s.ATTRIBUTED_BOOKINGS_SQL,
 }
 
 FOLDERS = ["sf0.001", "odd"]

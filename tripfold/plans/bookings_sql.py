@@ -386,3 +386,15 @@ FROM reported r FULL JOIN present c
 WHERE coalesce(r.departure_date_local, c.departure_date_local) < DATE '2026-10-01'
   AND (r.net_confirmed_bookings IS DISTINCT FROM c.net_confirmed_bookings
        OR r.net_pax IS DISTINCT FROM c.net_pax OR r.net_revenue_pkr IS DISTINCT FROM c.net_revenue_pkr)"""
+
+
+REVENUE_REPORT_SQL = _with("""
+SELECT CASE grouping(carrier, origin, destination, month)
+        WHEN 15 THEN 'total' WHEN 7 THEN 'airline' WHEN 14 THEN 'month' WHEN 6 THEN 'airline_month'
+        WHEN 1 THEN 'airline_route' ELSE 'airline_route_month' END AS level,
+    carrier AS airline_code, origin, destination, month, count(*) AS net_confirmed_bookings,
+    CAST(sum(pax_count) AS BIGINT) AS net_pax, CAST(sum(fare_amount_pkr) AS DECIMAL(38,8)) AS net_revenue_pkr
+FROM (SELECT *, CAST(date_trunc('month', departure_date_local) AS DATE) AS month FROM priced
+      WHERE canonical_status = 'CONFIRMED')
+GROUP BY GROUPING SETS ((), (carrier), (month), (carrier, month), (carrier, origin, destination),
+                        (carrier, origin, destination, month))""")

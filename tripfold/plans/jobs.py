@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripfold.operators.checks import ERROR
 from tripfold.plans import bookings as bk
-from tripfold.plans import demand, history, ingest, payments, profiles, quality, rates
+from tripfold.plans import demand, history, ingest, payments, profiles, quality, rates, revenue, searches
 from tripfold.session import apply_correctness_settings, new_run_dir, storage_root
 from tripfold.sources import bronze, feed_lines
 from tripfold.sources.files import materialize
@@ -160,6 +160,11 @@ def restate_defaulted_currencies(spark: SparkSession, data_dir: str) -> DataFram
         build.priced, read_table(spark, data_dir, "payments"), build.refs.fx_rates, checked=True)
 
 
+def find_double_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_correctness_settings(spark)
+    return payments.find_double_captures(read_table(spark, data_dir, "payments"))
+
+
 # ---- marts with a quality gate --------------------------------------------------
 
 class _BuildView:
@@ -429,6 +434,24 @@ def timezone_gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "location_codes"))
 
 
+def revenue_by_airline_route_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.revenue_by_airline_route_month(booking_build(spark, data_dir).priced)
+
+
+def find_unusual_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.find_unusual_fares(booking_build(spark, data_dir).priced)
+
+
+def search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return searches.search_sessions(read_table(spark, data_dir, "search_logs"))
+
+
+def attribute_bookings_to_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    build = booking_build(spark, data_dir)
+    return searches.attribute_bookings_to_searches(
+        build.unified, read_table(spark, data_dir, "search_logs"), build.refs.airports, checked=True)
+
+
 # ---- raw lines, bronze and ingestion bookkeeping -----------------------------------
 
 def parse_gds_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ reference.  FX lookups are broadcast after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripfold.functions import parse_instant
+from tripfold.functions import parse_instant, utc_date
 from tripfold.operators.enrich import convert_currency, money_difference
 from tripfold.plans.bookings import CANCELLED, CONFIRMED
 
@@ -206,9 +206,70 @@ def restate_defaulted_currencies(priced: DataFrame, payments: DataFrame, fx_rate
                            "restated_fare_pkr")
 
 
+def find_double_captures(payments: DataFrame) -> DataFrame:
+    """Captures that repeat one of the same booking, amount and currency at most 24 hours older.
+
+    Each is listed with its predecessor by time, then payment id.  An older
+    capture can only lie on the same UTC date or the one before, so the dates of
+    a booking are handled apart, each with the last capture of the date before.
+    Rows that repeat a payment id are one capture.
+    """
+    same = ["booking_ref", "amount", "currency"]
+    captures = (stage_payments(payments).where(F.col("payment_status") == F.lit(CAPTURED))
+                .select(*same, "payment_id", F.col("event_at_utc").alias("captured_at")).dropna().distinct()
+                .withColumns({"day": utc_date("captured_at"), "listed": F.lit(True)}))
+    last = (captures.groupBy(*same, "day").agg(F.max(F.struct("captured_at", "payment_id")).alias("last"))
+            .select(*same, "last.payment_id", "last.captured_at", F.date_add("day", 1).alias("day"),
+                    F.lit(False).alias("listed")))
+    order = Window.partitionBy(*same, "day").orderBy("captured_at", "payment_id")
+    micros = F.unix_micros("captured_at") - F.unix_micros(F.lag("captured_at").over(order))
+    return (captures.unionByName(last)
+            .withColumns({"previous_payment_id": F.lag("payment_id").over(order), "micros": micros})
+            .where(F.col("listed") & (F.col("micros") <= 86_400_000_000))
+            .select("payment_id", *same, "captured_at", "previous_payment_id",
+                    F.floor(F.col("micros") / 1_000_000).alias("seconds_after")))
+
+
+def one_error_apart(wrong: DataFrame, right: DataFrame) -> DataFrame:
+    """``(wrong, right)`` for texts that differ by one typing error.
+
+    An error is a character replaced, left out or added, or two neighbours
+    swapped.  Two such texts share a form with at most one character left out,
+    so the forms of both sides are joined and the pairs then checked.  Both
+    inputs hold distinct texts in one column of that name.
+    """
+    def forms(rows: DataFrame, name: str) -> DataFrame:
+        without = F.transform(F.sequence(F.lit(1), F.length(name)), lambda i: F.concat(
+            F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name))))
+        without = F.when(F.length(name) > 0, without).otherwise(F.array().cast("array<string>"))
+        return rows.select(name, F.explode(F.array_distinct(F.array_append(without, F.col(name)))).alias("form"))
+
+    swapped = F.exists(F.sequence(F.lit(1), F.greatest(F.length("wrong") - 1, F.lit(1))), lambda i: F.concat(
+        F.substring("wrong", F.lit(1), i - 1), F.substring("wrong", i + 1, F.lit(1)), F.substring("wrong", i, F.lit(1)),
+        F.substring("wrong", i + 2, F.length("wrong"))) == F.col("right"))
+    pairs = forms(wrong, "wrong").join(forms(right, "right"), "form").select("wrong", "right").distinct()
+    return pairs.where((F.col("wrong") != F.col("right")) & ((F.levenshtein("wrong", "right") == 1) | swapped))
+
+
+def match_orphaned_payments(orphans: DataFrame, unified: DataFrame) -> DataFrame:
+    """Bookings that each orphaned payment may belong to: their reference is one typing error away.
+
+    ``same_fare`` marks those with a fare of exactly the payment's amount and
+    currency.  Payments without a reference or a match have no row.
+    """
+    paid = orphans.where("booking_ref IS NOT NULL").select("payment_id", "booking_ref", "amount", "currency").distinct()
+    pairs = one_error_apart(paid.select(F.col("booking_ref").alias("wrong")).distinct(),
+                            unified.where("pnr IS NOT NULL").select(F.col("pnr").alias("right")).distinct())
+    fares = unified.select("pnr", "fare_amount", "fare_currency")
+    same = F.coalesce((F.col("fare_amount") == F.col("amount")) & (F.col("fare_currency") == F.col("currency")), F.lit(False))
+    return (paid.join(pairs, F.col("booking_ref") == F.col("wrong")).join(fares, F.col("right") == F.col("pnr"))
+            .groupBy("payment_id", "booking_ref", "pnr").agg(F.bool_or(same).alias("same_fare")))
+
+
 __all__ = [
     "stage_payments", "payment_rollup", "reconcile_payments", "orphan_payments",
     "cash_reconciliation", "classify_variances", "confirmed_not_captured",
     "check_settlement_tolerance", "check_mixed_payment_currencies", "refunds_owed",
+    "find_double_captures", "match_orphaned_payments", "one_error_apart",
     "restate_defaulted_currencies",
 ]

@@ -116,3 +116,17 @@ SELECT r.pnr, r.carrier, r.fare_amount, r.paid_currency, r.fare_amount_pkr,
     CAST(r.fare_amount * fx.pkr_per_unit AS DECIMAL(38,8)) AS restated_fare_pkr
 FROM restated r LEFT JOIN fx_rates fx
     ON fx.currency = r.paid_currency AND fx.rate_date = CAST(timezone('UTC', r.booking_made_at) AS DATE)""")
+
+DOUBLE_CAPTURES_SQL = f"""
+WITH captures AS (
+    SELECT DISTINCT payment_id, booking_ref, amount, currency, {INSTANT.format(c='event_ts_utc')} AS captured_at
+    FROM payments
+    WHERE status = 'CAPTURED' AND booking_ref IS NOT NULL AND amount IS NOT NULL AND currency IS NOT NULL
+      AND event_ts_utc IS NOT NULL
+),
+ordered AS (
+    SELECT *, lag(payment_id) OVER w AS previous_payment_id,
+        date_diff('second', lag(captured_at) OVER w, captured_at) AS seconds_after
+    FROM captures WINDOW w AS (PARTITION BY booking_ref, amount, currency ORDER BY captured_at, payment_id)
+)
+SELECT * FROM ordered WHERE seconds_after <= 86400"""

@@ -74,11 +74,12 @@ def main(argv: list[str] | None = None) -> int:
                 return 2
         elif args.command == "nightly":
             from tripfold.plans.nightly import nightly_build
-            from tripfold.sources.tables import load_lookups
+            from tripfold.sources.tables import load_lookups, read_table
             try:
                 result = nightly_build(spark, args.landing, load_lookups(spark, args.lookups_dir),
                                        args.warehouse, strict=not args.tolerant,
-                                       stop_on_malformed=args.stop_on_malformed)
+                                       stop_on_malformed=args.stop_on_malformed,
+                                       marks=read_table(spark, args.lookups_dir, "ingest_marks"))
             except QualityGateError as err:
                 print(err, file=sys.stderr)
                 return 2

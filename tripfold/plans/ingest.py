@@ -48,6 +48,28 @@ def watermark_summary(records: DataFrame, marks: DataFrame, ts_col: str = "recei
                     F.coalesce("_newest", "_old_mark").alias("next_mark")))
 
 
+def advance_marks(lines: DataFrame, marks: DataFrame) -> DataFrame:
+    """The mark of every source after a build over all landed ``lines``.
+
+    Beside the newest delivery time, a mark keeps ``built_lines``, the number of
+    lines that builds have covered; a mark without it stands for the lines
+    delivered up to its time.  ``waiting_lines`` are those that the build adds,
+    late deliveries included.  Sources without lines keep their mark.
+    """
+    if "built_lines" not in marks.columns:
+        marks = marks.withColumn("built_lines", F.lit(None).cast("long"))
+    known = marks.select("source", F.col("high_water_mark").alias("_mark"), F.col("built_lines").alias("_built"))
+    covered = F.coalesce(F.col("received_at") <= F.col("_mark"), F.lit(False))
+    landed = (lines.join(bounded_broadcast(known), "source", "left").groupBy("source")
+              .agg(F.greatest(F.max("received_at"), F.max("_mark")).alias("high_water_mark"),
+                   F.count("*").alias("built_lines"),
+                   (F.count("*") - F.coalesce(F.max("_built"), F.count_if(covered))).alias("waiting_lines")))
+    silent = known.join(landed, "source", "left_anti").select(
+        "source", F.col("_mark").alias("high_water_mark"), F.coalesce("_built", F.lit(0)).alias("built_lines"),
+        F.lit(0).cast("long").alias("waiting_lines"))
+    return landed.unionByName(silent)
+
+
 def new_records_summary(runs: DataFrame) -> DataFrame:
     """New records per source from succeeded runs, plus a ``TOTAL`` row; the
     rebuild runs (``run_build`` on every row) exactly when the total is

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripfold.operators.checks import ERROR
 from tripfold.plans import bookings as bk
-from tripfold.plans import demand, history, ingest, payments, profiles, quality, rates, revenue, searches
+from tripfold.plans import demand, history, ingest, payments, profiles, quality, rates, relations, revenue, searches
 from tripfold.session import apply_correctness_settings, new_run_dir, storage_root
 from tripfold.sources import bronze, feed_lines
 from tripfold.sources.files import materialize
@@ -442,6 +442,13 @@ def find_unusual_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.find_unusual_fares(booking_build(spark, data_dir).priced)
 
 
+def publish_sql_relations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open the staging and intermediate relations to SQL; returns their row counts."""
+    tables = relations.sql_relations(booking_build(spark, data_dir), read_table(spark, data_dir, "payments"),
+                                     new_run_dir(spark, "relations"))
+    return relations.publish_relations(spark, tables)
+
+
 def search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.search_sessions(read_table(spark, data_dir, "search_logs"))
 

@@ -241,10 +241,12 @@ def ingest_lines(spark: SparkSession, landing: str, bronze_root: str, checkpoint
     The file sink commits each micro-batch in its own log, and the query's
     progress advances only after that commit, so a stop at any point and a
     restart neither skip nor duplicate lines.  Only this job writes to the
-    bronze folder.
+    bronze folder.  Lines are brought together by source and date, so a batch
+    adds few files to each folder, however many tasks read it.
     """
     lines = read_landing(spark, landing, FEED_LINES, files_per_batch=files_per_batch)
-    stamped = lines.withColumn(PARTITION_COLUMN, utc_date("received_at"))
+    stamped = (lines.withColumn(PARTITION_COLUMN, utc_date("received_at"))
+               .hint("rebalance", F.col("source"), F.col(PARTITION_COLUMN)))
     query = (stamped.writeStream.format("parquet").outputMode("append")
              .partitionBy("source", PARTITION_COLUMN)
              .option("path", bronze_root)

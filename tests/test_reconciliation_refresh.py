@@ -25,8 +25,7 @@ def _full(gds, lcc, payments, lookups):
 
 
 def _store(spark, lookups):
-    return ReconciliationStore(spark, tempfile.mkdtemp(prefix="tripfold-reconciliation-"), lookups,
-                               buckets=2)
+    return ReconciliationStore(spark, tempfile.mkdtemp(prefix="tripfold-reconciliation-"), lookups)
 
 
 def test_batches_in_any_order_equal_a_full_reconciliation(spark):
@@ -59,7 +58,7 @@ def test_new_payment_cancellation_and_late_rate_change_only_their_rows(spark):
     assert _rows(store.mart()) == _full(gds, lcc.union(cancelled), payments.union(paid), lookups)
 
 
-@pytest.mark.parametrize("step", (8, 11))
+@pytest.mark.parametrize("step", (1, 3, 5))
 def test_batch_stopped_after_a_write_is_complete_after_a_retry(spark, monkeypatch, step):
     gds, lcc, payments, lookups = fx.frames(spark)
     late = F.col("booking_ref") == "G1"
@@ -67,20 +66,16 @@ def test_batch_stopped_after_a_write_is_complete_after_a_retry(spark, monkeypatc
     store.apply(gds, lcc.limit(0), payments.where(~late), lookups.fx_rates, "history")
     batch = (gds.limit(0), lcc, payments.where(late), lookups.fx_rates.limit(0), "increment")
     writes = []
+    original = DataFrameWriter.parquet
 
-    def stopping(name):
-        original = getattr(DataFrameWriter, name)
-
-        def write(self, *args, **kwargs):
-            if len(writes) == step:
-                raise RuntimeError("stopped")
-            writes.append(name)
-            return original(self, *args, **kwargs)
-        return write
+    def stopping(self, *args, **kwargs):
+        if len(writes) == step:
+            raise RuntimeError("stopped")
+        writes.append(args)
+        return original(self, *args, **kwargs)
 
     with monkeypatch.context() as patched:
-        for name in ("parquet", "json"):
-            patched.setattr(DataFrameWriter, name, stopping(name))
+        patched.setattr(DataFrameWriter, "parquet", stopping)
         with pytest.raises(RuntimeError):
             store.apply(*batch)
     restarted = ReconciliationStore(spark, store.root, lookups)

@@ -76,6 +76,8 @@ FACT_COLUMNS = [
     "airline_code", "departure_date_local", "net_confirmed_bookings", "net_pax",
     "net_revenue_pkr",
 ]
+FACT_SCHEMA = ("airline_code string, departure_date_local date, net_confirmed_bookings bigint, "
+               "net_pax bigint, net_revenue_pkr decimal(38,8)")
 
 
 def stage_gds_bookings(raw: DataFrame) -> DataFrame:

@@ -1,176 +1,167 @@
-"""Incremental maintenance of booking current state and the net-bookings fact.
-
-The stored state keeps, per feed, the newest staged event of every booking and
-its first-seen time.  Because "newest" is a maximum and "first seen" a minimum,
-a new batch merges exactly: the merged state equals the state rebuilt from all
-events, whatever the batch boundaries or arrival order, and re-applying a batch
-changes nothing.
-
-Beside it, the store keeps the bookings that survive the cross-feed dedup.  A
-batch recomputes them only where one of its references lives.  The fact is an
-aggregation over these stored bookings with the lookups as they are when it is
-read, so an exchange rate that arrives late corrects every slice it belongs to.
-
-Everything is kept in hash buckets of the reference.  A batch writes the
-buckets it touches to a fresh folder, with a manifest that names the folder of
-every bucket, and then appends one commit record.  A run that stops before the
-record leaves no trace and is repeated in full; after it, the batch is complete.
+"""Marts kept current from new booking events only.
+
+A store keeps three kinds of rows, each batch in a folder of its own:
+
+* the newest event of every booking that the batch names, per feed.  "Newest" is
+  a maximum and "first seen" a minimum, so the batches combine to the state
+  after all events, whatever their order;
+* the dates at which those bookings stood after the batch: where they depart and
+  when they were made.
+
+A batch recomputes a mart for the dates at which one of its bookings stands or
+ever stood, and replaces only the partitions of those dates.  Nothing else is
+rewritten.  Everything a batch writes replaces itself when the batch is applied
+again, so a run that stopped anywhere is mended by repeating it.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tripfold.operators.latest import merge_latest
+from tripfold.functions import utc_date
+from tripfold.operators.latest import latest_state, merge_latest
 from tripfold.operators.lookups import dedup_feed_pair
 from tripfold.plans import bookings as bk
-from tripfold.session import apply_correctness_settings
-from tripfold.sources.commits import CommitLog
-from tripfold.sources.files import materialize
+from tripfold.session import apply_correctness_settings, storage_root
+from tripfold.sources.files import read_stored
+from tripfold.sources.marts import current_folder, read_mart, read_partitions, replace_partitions, write_marts
 from tripfold.sources.schemas import GDS_BOOKINGS, LCC_BOOKINGS
 from tripfold.sources.tables import Lookups
 
-STATE = "state"
-
 CURRENT_COLUMNS = [
     "pnr", "source_feed", "booking_made_at", "latest_event_at", "canonical_status",
     "carrier", "pax_count", "fare_amount", "fare_currency",
 ]
+STANDING = "pnr string, departure_date_local date, booked_on date"
 
-DEFAULT_BUCKETS = 64
+#: Per feed: key, columns that decide "newest", and all other columns of a staged event.
+FEEDS = {
+    "gds": ("pnr", bk.GDS_ORDER, [c for c in bk.GDS_STAGED_COLUMNS if c != "pnr"]),
+    "lcc": ("booking_reference", bk.LCC_ORDER, [c for c in bk.LCC_STAGED_COLUMNS if c != "booking_reference"]),
+}
 
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("bucket", T.IntegerType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("buckets", T.IntegerType()),
-])
 
-_GDS_PAYLOAD = [c for c in bk.GDS_STAGED_COLUMNS if c != "pnr"]
-_LCC_PAYLOAD = [c for c in bk.LCC_STAGED_COLUMNS if c != "booking_reference"]
+def newest_events(gds_events: DataFrame, lcc_events: DataFrame) -> dict[str, DataFrame]:
+    """Newest staged event and first-seen time per booking and feed."""
+    return {"gds": bk.gds_winners(bk.stage_gds_bookings(gds_events)),
+            "lcc": bk.lcc_winners(bk.stage_lcc_bookings(lcc_events))}
 
 
-class BookingStateStore:
-    """Current booking state per feed (and optionally the fact) under ``root``.
+def _no_events(spark: SparkSession) -> dict[str, DataFrame]:
+    return newest_events(spark.createDataFrame([], GDS_BOOKINGS), spark.createDataFrame([], LCC_BOOKINGS))
 
-    ``buckets`` is fixed when the first batch is stored; choose it so that a
-    bucket holds about a million bookings.
-    """
 
-    def __init__(self, spark: SparkSession, root: str, lookups: Lookups,
-                 maintain_fact: bool = True, buckets: int = DEFAULT_BUCKETS):
+class BookingStore:
+    """Bookings of all batches under ``root``, readable for any set of references."""
+
+    def __init__(self, spark: SparkSession, root: str, lookups: Lookups):
         self.spark = apply_correctness_settings(spark)
+        storage_root(spark)  # names a checkpoint folder in local sessions
         self.root = root.rstrip("/")
-        self.raw_lookups = lookups
-        self.maintain_fact = maintain_fact
-        self.new_buckets = buckets
-        self.log = CommitLog(spark, self.root)
+        self.lookups = lookups
 
-    @property
+    @cached_property
     def refs(self) -> Lookups:
-        return bk.checked_lookups(self.raw_lookups)
-
-    # ---- reading ------------------------------------------------------------
-
-    def _manifest(self) -> list:
-        """One small row per kind of table and bucket of the committed state."""
-        last = self.log.latest(STATE)
-        if last is None:
-            return []
-        return self.spark.read.schema(MANIFEST_SCHEMA).json(f"{last['path']}/manifest").collect()
-
-    def _read(self, kind: str, empty: DataFrame, buckets: set[int] | None = None) -> DataFrame:
-        paths = [r.path for r in self._manifest()
-                 if r.kind == kind and (buckets is None or r.bucket in buckets)]
-        return self.spark.read.schema(empty.schema).parquet(*paths) if paths else empty
-
-    def winners(self, feed: str, buckets: set[int] | None = None) -> DataFrame:
-        """Stored newest staged event per booking of ``feed`` (``gds``/``lcc``),
-        optionally only of some buckets."""
-        if feed == "gds":
-            staged = bk.stage_gds_bookings(self.spark.createDataFrame([], GDS_BOOKINGS))
-            columns = ["pnr", *_GDS_PAYLOAD]
-        else:
-            staged = bk.stage_lcc_bookings(self.spark.createDataFrame([], LCC_BOOKINGS))
-            columns = ["booking_reference", *_LCC_PAYLOAD]
-        empty = staged.select(*columns, F.lit(None).cast("timestamp").alias("booking_made_at"))
-        return self._read(feed, empty, buckets)
-
-    def _conform_pair(self, gds_w: DataFrame, lcc_w: DataFrame,
-                      refs: Lookups) -> tuple[DataFrame, DataFrame]:
-        gds = bk.gds_latest_from_winners(gds_w, refs.status_codes, checked=True)
-        lcc = bk.lcc_latest_from_winners(lcc_w, refs.status_codes, checked=True)
-        return bk.conform_feeds(gds, lcc)
-
-    def current_bookings(self) -> DataFrame:
-        """Per-feed latest rows, conformed to the shared shape, before dedup."""
-        gds, lcc = self._conform_pair(self.winners("gds"), self.winners("lcc"), self.refs)
-        return gds.unionByName(lcc).select(*CURRENT_COLUMNS)
-
-    def _deduplicated(self, gds_w: DataFrame, lcc_w: DataFrame, refs: Lookups) -> DataFrame:
-        return dedup_feed_pair(*self._conform_pair(gds_w, lcc_w, refs), refs.airlines,
-                               checked=True).select(*bk.UNIFIED_COLUMNS)
-
-    def bookings(self) -> DataFrame:
-        """Stored bookings of both feeds that survive the cross-feed dedup."""
-        empty = self._deduplicated(self.winners("gds", set()), self.winners("lcc", set()), self.refs)
-        return self._read("unified", empty)
+        return bk.checked_lookups(self.lookups)
+
+    def add(self, gds_events: DataFrame, lcc_events: DataFrame, batch: str) -> DataFrame:
+        """Store a batch of raw events; returns the distinct references that it names."""
+        changed = []
+        for feed, rows in newest_events(gds_events, lcc_events).items():
+            folder = f"{self.root}/{feed}/batch={batch}"
+            rows.write.mode("overwrite").parquet(folder)
+            changed.append(self.spark.read.schema(rows.schema).parquet(folder).select(F.col(FEEDS[feed][0]).alias("pnr")))
+        changed = changed[0].union(changed[1]).distinct()
+        (self.bookings(changed).select("pnr", "departure_date_local", utc_date("booking_made_at").alias("booked_on"))
+         .distinct().write.mode("overwrite").parquet(f"{self.root}/standing/batch={batch}"))
+        return changed
+
+    def standing(self) -> DataFrame:
+        """Dates at which each booking stands or once stood."""
+        return read_stored(self.spark, f"{self.root}/standing", STANDING)
+
+    def bookings(self, references: DataFrame) -> DataFrame:
+        """Current priced bookings of the ``references`` (distinct, in ``pnr``)."""
+        refs, newest = self.refs, {}
+        for feed, nothing in _no_events(self.spark).items():
+            key, order, payload = FEEDS[feed]
+            stored = read_stored(self.spark, f"{self.root}/{feed}", nothing.schema)
+            wanted = stored.join(references, stored[key].eqNullSafe(references["pnr"]), "left_semi")
+            newest[feed] = latest_state(wanted, key, order, payload, ("booking_made_at", "booking_made_at"))
+        pair = bk.conform_feeds(bk.gds_latest_from_winners(newest["gds"], refs.status_codes, checked=True),
+                                bk.lcc_latest_from_winners(newest["lcc"], refs.status_codes, checked=True))
+        unified = dedup_feed_pair(*pair, refs.airlines, checked=True)
+        return bk.price_bookings(unified, refs.airports, refs.fx_rates, checked=True)
+
+    def bookings_standing_at(self, dates: DataFrame) -> DataFrame:
+        """Current priced bookings whose date, the only column of ``dates``, is one of them."""
+        there = standing_at(self.standing(), dates).select("pnr").distinct()
+        return standing_at(self.bookings(there).withColumn("booked_on", utc_date("booking_made_at")), dates)
+
+
+def standing_at(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Rows with one of the values in ``places``, a table of one column; NULL is a value like any other."""
+    (column,) = places.columns
+    wanted = places.select(F.col(column).alias("_place"))
+    return rows.join(wanted, rows[column].eqNullSafe(wanted["_place"]), "left_semi")
+
+
+class FactStore:
+    """The net-bookings fact under ``root``, one partition per departure date.
+
+    A batch also brings in exchange rates that were added or corrected since the
+    last one: the dates of all bookings made on a day with another rate are
+    recomputed.  The other lookups must stay as they are.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, lookups: Lookups):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.store = BookingStore(spark, root, lookups)
+
+    def apply(self, gds_events: DataFrame, lcc_events: DataFrame, batch: str | None = None) -> None:
+        """Bring the fact up to date with a batch of raw events."""
+        changed = self.store.add(gds_events, lcc_events, batch or uuid.uuid4().hex)
+        standing = self.store.standing()
+        moved = standing_at(standing, changed)
+        rates = bk.stage_fx_rates(self.store.lookups.fx_rates)
+        known = current_folder(self.spark, self.root, "rates")
+        if known is not None:
+            # Rates that only the new or only the stored table holds, or one of them more often.
+            both = rates.withColumn("n", F.lit(1)).union(self.spark.read.parquet(known).withColumn("n", F.lit(-1)))
+            days = both.groupBy(*rates.columns).agg(F.sum("n").alias("n")).where("n != 0")
+            moved = moved.union(standing_at(standing, days.select(F.col("rate_date").alias("booked_on")).distinct()))
+        dates = moved.select("departure_date_local").distinct().checkpoint()
+        replace_partitions(bk.net_bookings_by_airline_date(self.store.bookings_standing_at(dates)),
+                           dates, f"{self.root}/fact")
+        write_marts(self.spark, self.root, {"rates": rates})
 
     def fact(self) -> DataFrame:
-        """Net bookings per airline and local departure date, at today's lookups."""
-        refs = self.refs
-        priced = bk.price_bookings(self.bookings(), refs.airports, refs.fx_rates, checked=True)
-        return bk.net_bookings_by_airline_date(priced)
-
-    # ---- writing ------------------------------------------------------------
-
-    def apply(self, gds_events: DataFrame, lcc_events: DataFrame,
-              batch_id: str | None = None) -> None:
-        """Merge a batch of raw GDS and LCC events into the stored state.  A
-        batch whose ``batch_id`` is already committed is skipped."""
-        if batch_id is not None and self.log.has(STATE, batch_id):
-            return
-        last, manifest = self.log.latest(STATE), self._manifest()
-        version = 0 if last is None else last["version"] + 1
-        buckets = manifest[0].buckets if manifest else self.new_buckets
-        folder = f"{self.root}/state/v{version:08d}-{uuid.uuid4().hex[:8]}"
-
-        def bucket(key: str):
-            return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-        # The batch's newest events feed several steps below, so they are stored once.
-        new_gds = materialize(self.spark, bk.gds_winners(bk.stage_gds_bookings(gds_events)),
-                              f"{folder}/batch/gds")
-        new_lcc = materialize(self.spark, bk.lcc_winners(bk.stage_lcc_bookings(lcc_events)),
-                              f"{folder}/batch/lcc")
-        touched = {r[0] for r in new_gds.select(bucket("pnr"))
-                   .union(new_lcc.select(bucket("booking_reference"))).distinct().collect()}
-
-        def store(rows: DataFrame, key: str, kind: str) -> DataFrame:
-            (rows.withColumn("_bucket", bucket(key)).repartition("_bucket")
-             .write.partitionBy("_bucket").parquet(f"{folder}/{kind}"))
-            schema = T.StructType([*rows.schema.fields, T.StructField("_bucket", T.IntegerType())])
-            return self.spark.read.schema(schema).parquet(f"{folder}/{kind}")
-
-        gds = store(merge_latest(self.winners("gds", touched), new_gds, "pnr", bk.GDS_ORDER,
-                                 _GDS_PAYLOAD, ("record_created_utc", "booking_made_at")),
-                    "pnr", "gds")
-        lcc = store(merge_latest(self.winners("lcc", touched), new_lcc, "booking_reference",
-                                 bk.LCC_ORDER, _LCC_PAYLOAD, ("created_ts", "booking_made_at")),
-                    "booking_reference", "lcc")
-        stored = {"gds": gds, "lcc": lcc}
-        if self.maintain_fact:
-            stored["unified"] = store(self._deduplicated(gds.drop("_bucket"), lcc.drop("_bucket"),
-                                                         self.refs), "pnr", "unified")
-
-        entries = [tuple(r) for r in manifest if r.bucket not in touched]
-        for kind, rows in stored.items():
-            entries += [(kind, r[0], f"{folder}/{kind}/_bucket={r[0]}", buckets)
-                        for r in rows.select("_bucket").distinct().collect()]
-        (self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1)
-         .write.json(f"{folder}/manifest"))
-        self.log.append(STATE, version, folder, batch_id or uuid.uuid4().hex)
+        """The stored fact."""
+        return read_partitions(self.spark, f"{self.root}/fact", bk.FACT_SCHEMA)
+
+
+def merge_into_current(spark: SparkSession, root: str, gds_events: DataFrame, lcc_events: DataFrame) -> None:
+    """Merge a batch of raw events into the stored table of each feed's newest events.
+
+    Both tables are written anew and switched together, so readers see the state
+    before the batch or after it.  Applying a batch again changes nothing.
+    """
+    merged = {}
+    for feed, new in newest_events(gds_events, lcc_events).items():
+        key, order, payload = FEEDS[feed]
+        known = current_folder(spark, root, feed)
+        old = new.limit(0) if known is None else spark.read.schema(new.schema).parquet(known)
+        merged[feed] = merge_latest(old, new, key, order, payload, (order[0], "booking_made_at"))
+    write_marts(spark, root, merged)
+
+
+def current_bookings(spark: SparkSession, root: str, status_codes: DataFrame) -> DataFrame:
+    """Bookings of both feeds as :func:`merge_into_current` stored them, before the cross-feed dedup."""
+    gds, lcc = bk.conform_feeds(bk.gds_latest_from_winners(read_mart(spark, root, "gds"), status_codes),
+                                bk.lcc_latest_from_winners(read_mart(spark, root, "lcc"), status_codes))
+    return gds.unionByName(lcc).select(*CURRENT_COLUMNS)

@@ -57,12 +57,13 @@ def payment_rollup(payments: DataFrame, status_col: str = "status") -> DataFrame
 
 
 def reconcile_payments(priced: DataFrame, rollup: DataFrame, fx_rates: DataFrame,
-                       checked: bool = False) -> DataFrame:
+                       checked: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Billed versus settled PKR for confirmed, priced bookings.
 
     Settled = captured - refunded in the payment currency (else the fare
     currency), converted at the booking-date rate.  No payments: settled 0.
-    No rate: settled and difference NULL.  Never rounded.
+    No rate: settled and difference NULL.  Never rounded.  Columns of ``priced``
+    named in ``keep`` are added at the end.
     """
     confirmed = priced.where((F.col("canonical_status") == F.lit(CONFIRMED))
                              & F.col("fare_amount_pkr").isNotNull())
@@ -82,7 +83,7 @@ def reconcile_payments(priced: DataFrame, rollup: DataFrame, fx_rates: DataFrame
         F.col("pnr").alias("booking_ref"), "source_feed", "canonical_status",
         "currency_was_defaulted", "fare_amount_pkr", "net_settled_pkr",
         money_difference(F.col("net_settled_pkr"), F.col("fare_amount_pkr")).alias("difference_pkr"),
-        (F.col("_captured") > 0).alias("has_any_captured"),
+        (F.col("_captured") > 0).alias("has_any_captured"), *keep,
     )
 
 

@@ -1,98 +1,74 @@
 """Incremental maintenance of the payment reconciliation.
 
-Bookings are kept by :class:`~tripfold.plans.incremental.BookingStateStore`.
-Beside them this store keeps the payment totals and exchange rates of every
-batch.  Totals are sums and maxima, so the totals of several batches combine
-exactly.  A batch recomputes the rows of the references it changes:
+Bookings come from a :class:`~tripfold.plans.incremental.BookingStore`.  Beside
+them lie the payment totals and exchange rates of every batch, each in a folder
+of its own.  The mart has one partition per UTC date on which bookings were
+made, because that date also decides the exchange rate.  A batch replaces the
+partitions of
 
-* references with new booking events or new payments;
-* references booked on a date for which it brings a rate.
+* bookings with new events or new payments;
+* dates for which it brings a rate.
 
-All other rows are carried over as stored.  One commit record, written last,
-makes the batch's payments, rates and reconciliation visible together.  The
-bookings are merged before it under the same batch id, and merging them again
-changes nothing, so a batch that stopped anywhere can be applied again.
+All other partitions stay as stored.  A batch that stopped anywhere is mended by
+applying it again.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripfold.functions import utc_date
 from tripfold.plans import bookings as bk
-from tripfold.plans.incremental import DEFAULT_BUCKETS, BookingStateStore
+from tripfold.plans.incremental import BookingStore, standing_at
 from tripfold.plans.payments import payment_rollup, reconcile_payments
-from tripfold.sources.commits import CommitLog
-from tripfold.sources.files import materialize
+from tripfold.sources.files import read_stored
+from tripfold.sources.marts import read_partitions, replace_partitions
 from tripfold.sources.tables import Lookups
 
-RECONCILED = "reconciled"
+RATES = "rate_date date, currency string, pkr_per_unit decimal(18,6)"
+TOTALS = ("booking_ref string, payment_currency string, captured_amount_native decimal(28,2), "
+          "refunded_amount_native decimal(28,2)")
+MART = ("booking_ref string, source_feed string, canonical_status string, currency_was_defaulted boolean, "
+        "fare_amount_pkr decimal(38,8), net_settled_pkr decimal(38,8), difference_pkr decimal(38,8), "
+        "has_any_captured boolean")
 
 
 class ReconciliationStore:
     """Payment reconciliation under ``root``, refreshed batch by batch.
 
     Rates come with the batches; ``lookups.fx_rates`` prices nothing here.
-    ``buckets`` is that of the booking store.
     """
 
-    def __init__(self, spark: SparkSession, root: str, lookups: Lookups,
-                 buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, lookups: Lookups):
         self.spark = spark
         self.root = root.rstrip("/")
         self.lookups = lookups
-        self.bookings = BookingStateStore(spark, f"{self.root}/bookings", lookups, buckets=buckets)
-        self.log = CommitLog(spark, self.root)
 
     def mart(self) -> DataFrame:
-        """The reconciliation after the last committed batch."""
-        last = self.log.latest(RECONCILED)
-        if last is None:
-            raise LookupError(f"no batch has been applied to {self.root}")
-        return self.spark.read.parquet(f"{last['path']}/mart")
+        """The reconciliation after the last batch."""
+        return read_partitions(self.spark, f"{self.root}/reconciliation", MART)
 
     def apply(self, gds_events: DataFrame, lcc_events: DataFrame, payments: DataFrame,
-              fx_rates: DataFrame, batch_id: str) -> None:
-        """Bring the reconciliation up to date with a batch of raw rows.  A
-        batch whose ``batch_id`` is already committed is skipped."""
-        if self.log.has(RECONCILED, batch_id):
-            return
-        self.bookings.apply(gds_events, lcc_events, batch_id)
-        last = self.log.latest(RECONCILED)
-        version = 0 if last is None else last["version"] + 1
-        folder = f"{self.root}/batches/v{version:08d}-{uuid.uuid4().hex[:8]}"
-        new_totals = materialize(self.spark, payment_rollup(payments), f"{folder}/payments")
-        new_rates = materialize(self.spark, bk.stage_fx_rates(fx_rates), f"{folder}/rates")
-        folders = [r["path"] for r in self.log.records() if r["kind"] == RECONCILED] + [folder]
-        refs = bk.checked_lookups(replace(
-            self.lookups, fx_rates=self.spark.read.parquet(*[f"{f}/rates" for f in folders])))
-
-        bookings = self.bookings.bookings()
-        rated_days = new_rates.select(F.col("rate_date").alias("_day")).distinct()
-        repriced = bookings.join(rated_days, utc_date("booking_made_at") == F.col("_day"), "left_semi")
-        changed = materialize(
-            self.spark,
-            gds_events.select(F.col("pnr").alias("_changed"))
-            .union(lcc_events.select("booking_reference"))
-            .union(new_totals.select("booking_ref"))
-            .union(repriced.select("pnr")).distinct(),
-            f"{folder}/changed")
-
-        def among_changed(rows: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
-            return rows.join(changed, rows[key].eqNullSafe(changed["_changed"]), how)
-
-        totals = among_changed(self.spark.read.parquet(*[f"{f}/payments" for f in folders]), "booking_ref")
-        totals = totals.groupBy("booking_ref").agg(
-            F.max("payment_currency").alias("payment_currency"),
-            *[F.sum(c).cast("decimal(28,2)").alias(c)
-              for c in ("captured_amount_native", "refunded_amount_native")])
-        priced = bk.price_bookings(among_changed(bookings, "pnr"), refs.airports, refs.fx_rates, checked=True)
-        rows = reconcile_payments(priced, totals, refs.fx_rates, checked=True)
-        if last is not None:
-            rows = among_changed(self.mart(), "booking_ref", "left_anti").unionByName(rows)
-        rows.write.parquet(f"{folder}/mart")
-        self.log.append(RECONCILED, version, folder, batch_id)
+              fx_rates: DataFrame, batch: str) -> None:
+        """Bring the reconciliation up to date with a batch of raw rows."""
+        new_totals, new_rates = f"{self.root}/payments/batch={batch}", f"{self.root}/rates/batch={batch}"
+        payment_rollup(payments).write.mode("overwrite").parquet(new_totals)
+        bk.stage_fx_rates(fx_rates).write.mode("overwrite").parquet(new_rates)
+        rates = read_stored(self.spark, f"{self.root}/rates", RATES)
+        store = BookingStore(self.spark, self.root, replace(self.lookups, fx_rates=rates))
+        changed = store.add(gds_events, lcc_events, batch)
+
+        paid = read_stored(self.spark, new_totals, TOTALS).select(F.col("booking_ref").alias("pnr"))
+        days = (standing_at(store.standing(), changed.union(paid).distinct()).select("booked_on")
+                .union(read_stored(self.spark, new_rates, RATES).select("rate_date")).distinct().checkpoint())
+        # Payments are added up for the bookings of those days only.
+        there = standing_at(store.standing(), days).select(F.col("pnr").alias("booking_ref")).distinct()
+        totals = (standing_at(read_stored(self.spark, f"{self.root}/payments", TOTALS), there).groupBy("booking_ref")
+                  .agg(F.max("payment_currency").alias("payment_currency"),
+                       *[F.sum(c).cast("decimal(28,2)").alias(c)
+                         for c in ("captured_amount_native", "refunded_amount_native")]))
+        rows = reconcile_payments(store.bookings_standing_at(days), totals, store.refs.fx_rates, checked=True,
+                                  keep=("booked_on",))
+        replace_partitions(rows, days, f"{self.root}/reconciliation")

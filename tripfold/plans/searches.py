@@ -7,13 +7,13 @@ are first reduced within each hour or day.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripfold.functions import parse_instant, utc_date
 from tripfold.operators.asof import asof_join
 from tripfold.operators.enrich import local_departure_date
+from tripfold.sources.files import read_stored
 
 ACTIVE_DAYS = 30
 
@@ -94,15 +94,9 @@ def active_visitors(spark: SparkSession, folder: str, days: int = ACTIVE_DAYS) -
     away, and the numbers are running sums over the calendar; no date is compared
     with the dates before it.  Dates without a known visitor have no row.
     """
-    schema = "day date, visitor_id bigint"
-    try:
-        stored = spark.read.schema(schema).parquet(folder)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        stored = spark.createDataFrame([], schema)
+    stored = read_stored(spark, folder, "day date, visitor_id bigint")
     following = F.lead("day").over(Window.partitionBy("visitor_id").orderBy("day"))
-    changes = (stored.select("day", "visitor_id").distinct()
+    changes = (stored.distinct()
                .withColumn("leaves", F.least(F.date_add("day", days), following))
                .select(F.inline(F.array(
                    F.struct("day", F.lit(1).alias("visitors"), F.lit(1).alias("change")),

@@ -6,6 +6,7 @@ import csv
 from functools import reduce
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,3 +89,14 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     executors that computed it)."""
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Parquet rows under ``path`` with the columns of ``schema``; none if nothing has been written there."""
+    nothing = spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(nothing.schema).parquet(path).select(*nothing.columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return nothing

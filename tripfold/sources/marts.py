@@ -10,10 +10,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripfold.sources.files import read_stored
+
 RELEASES = "mart string, folder string, released_at timestamp"
 
 
@@ -37,12 +38,7 @@ def write_marts(spark: SparkSession, warehouse: str, marts: dict[str, DataFrame]
 
 def current_folder(spark: SparkSession, warehouse: str, name: str) -> str | None:
     """Folder of a mart's current version, or None if it was never published."""
-    try:
-        releases = spark.read.schema(RELEASES).parquet(f"{warehouse}/releases")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+    releases = read_stored(spark, f"{warehouse}/releases", RELEASES)
     return releases.where(F.col("mart") == name).agg(F.max_by("folder", "released_at")).first()[0]
 
 
@@ -52,3 +48,23 @@ def read_mart(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     if folder is None:
         raise LookupError(f"{warehouse} has no published mart {name}")
     return spark.read.parquet(folder)
+
+
+def replace_partitions(rows: DataFrame, touched: DataFrame, path: str) -> None:
+    """Replace the ``touched`` partitions of a stored table by ``rows``; all other files stay.
+
+    ``touched`` holds distinct values of the partition column, and ``rows`` only
+    rows with one of them.  A partition that has lost all its rows keeps one that
+    :func:`read_partitions` leaves out, since Spark replaces only partitions that
+    it writes to.
+    """
+    (column,) = touched.columns
+    marked = rows.withColumn("_kept", F.lit(True)).unionByName(
+        touched.withColumn("_kept", F.lit(False)), allowMissingColumns=True)
+    (marked.hint("rebalance", F.col(column)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
+
+
+def read_partitions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a table that :func:`replace_partitions` maintains."""
+    return read_stored(spark, path, f"{schema}, _kept boolean").where("_kept").drop("_kept")

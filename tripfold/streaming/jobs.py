@@ -22,7 +22,7 @@ from tripfold.operators.latest import WINNER
 from tripfold.operators.lookups import dedup_feed_pair
 from tripfold.plans import bookings as bk
 from tripfold.plans import payments as pay
-from tripfold.plans.incremental import BookingStateStore
+from tripfold.plans.incremental import FactStore
 from tripfold.session import apply_correctness_settings
 from tripfold.sources.bronze import PARTITION_COLUMN
 from tripfold.sources.schemas import FEED_LINES, GDS_BOOKINGS, LCC_BOOKINGS, PAYMENTS
@@ -183,20 +183,20 @@ def booking_event_stream(spark: SparkSession, gds_landing: str, lcc_landing: str
 def stream_net_bookings_fact(spark: SparkSession, gds_landing: str, lcc_landing: str,
                              root: str, lookups: Lookups,
                              files_per_batch: int | None = None
-                             ) -> BookingStateStore:
+                             ) -> FactStore:
     """Keep the stored fact current as booking events stream in.
 
-    Each micro-batch is merged into a :class:`BookingStateStore`, which
-    recomputes only the bookings that the batch touches.  The batch id is
-    recorded with the commit, so a replayed micro-batch is skipped.
+    Each micro-batch is applied to a :class:`FactStore`, which replaces only the
+    departure dates that the batch touches.  A replayed micro-batch replaces what
+    it stored before.
     """
-    store = BookingStateStore(spark, f"{root}/store", lookups)
+    store = FactStore(spark, f"{root}/store", lookups)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         gds = batch.where(F.col(_FEED_TAG) == "gds").select(*GDS_BOOKINGS.fieldNames())
         lcc = batch.where(F.col(_FEED_TAG) == "lcc").select(*LCC_BOOKINGS.fieldNames())
-        store.apply(gds, lcc, batch_id=f"stream-{batch_id}")
+        store.apply(gds, lcc, batch=f"stream-{batch_id}")
         batch.unpersist()
 
     query = (booking_event_stream(spark, gds_landing, lcc_landing, files_per_batch).writeStream

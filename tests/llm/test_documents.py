@@ -168,6 +168,12 @@ def test_pseudo_likelihood_prefers_texts_like_the_corpus(spark):
     assert [(r.n_tokens, r.log_likelihood, r.mean_log_likelihood) for r in rows[301:]] == [(0, 0.0, None)] * 2
 
 
+def test_pseudo_likelihood_keeps_columns_with_names_of_its_own_steps(spark):
+    docs = spark.createDataFrame([("rare red apple rare", 1, "a", 2.0, 3)], "text string, key int, KEY_ string, common double, rare_log int")
+    row = score_documents(docs).first()
+    assert tuple(row)[:5] == ("rare red apple rare", 1, "a", 2.0, 3) and row.n_tokens == 4
+
+
 def test_pseudo_likelihood_learns_from_words_at_all_places(spark):
     """Eight words that always stand together: their frequencies alone give each a chance of one in eight."""
     texts = ["start here red apple then it all ends"] * 40_000

@@ -198,9 +198,18 @@ def train_round(documents: DataFrame, tokenizer: Tokenizer, weights: Weights, fi
     return _shaped(np.frombuffer(_mean(left).column("network")[0].as_py(), np.float32)) if left.num_rows else weights
 
 
-def rare_word_logs(documents: DataFrame, tokenizer: Tokenizer, counts: DataFrame) -> DataFrame:
-    """``_own``, the summed log counts of the rare words of every text, by ``_key`` of the text.
+def unused_name(name: str, columns: list[str]) -> str:
+    """``name``, made longer until none of ``columns`` has it, whatever the case."""
+    taken = {column.lower() for column in columns}
+    while name in taken:
+        name += "_"
+    return name
 
+
+def rare_word_logs(documents: DataFrame, tokenizer: Tokenizer, counts: DataFrame, key: str, rare_log: str) -> DataFrame:
+    """``rare_log``, the summed log counts of the rare words of every text, by ``key``, a hash of the text.
+
+    A text sends each of its rare words once, with the number of times it has it.
     Equal texts have one key.  Each marks its first rare word, which tells how
     many texts a sum over their words covers.
     """
@@ -209,14 +218,22 @@ def rare_word_logs(documents: DataFrame, tokenizer: Tokenizer, counts: DataFrame
             words = split_words(batch.column("text"))
             at = np.flatnonzero(tokenizer.tokens(words.hashes) >= OWN_TOKENS)
             row = np.searchsorted(words.row_starts, at, side="right") - 1
+            hashes = words.hashes[at].view(np.int64)
+            order = np.lexsort((hashes, row))
+            row, hashes = row[order], hashes[order]
+            new = np.ones(len(row), bool)
+            new[1:] = (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])
+            at = np.flatnonzero(new)
+            times, row = np.diff(at, append=len(row)), row[at]
             first = np.diff(row, prepend=-1) > 0
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_key").take(pa.array(row)), pa.array(words.hashes[at].view(np.int64)), pa.array(first)],
-                ["_key", "hash", "first"])
+                [batch.column("key").take(pa.array(row)), pa.array(hashes[at]), pa.array(times), pa.array(first)],
+                ["key", "hash", "times", "first"])
 
-    return (documents.select("text", F.xxhash64("text").alias("_key"))
-            .mapInArrow(rare, "_key long, hash long, first boolean").join(counts, "hash")
-            .groupBy("_key").agg((F.sum(F.log("count")) / F.count_if("first")).alias("_own")))
+    return (documents.select("text", F.xxhash64("text").alias("key"))
+            .mapInArrow(rare, "key long, hash long, times long, first boolean").join(counts, "hash")
+            .groupBy(F.col("key").alias(key))
+            .agg((F.sum(F.col("times") * F.log("count")) / F.count_if("first")).alias(rare_log)))
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
@@ -246,8 +263,9 @@ def score_documents(documents: DataFrame) -> DataFrame:
 
     added = ["n_tokens", "log_likelihood", "mean_log_likelihood"]
     rest = [c for c in documents.columns if c not in added]
-    keyed = documents.select(*rest, F.xxhash64("text").alias("_key"))
-    kind = keyed.select("*").schema.add("n_tokens", "long").add("_shared", "double")
+    key, rare_log, common = (unused_name(name, documents.columns) for name in ("key", "rare_log", "common"))
+    keyed = documents.select(*rest, F.xxhash64("text").alias(key))
+    kind = keyed.select("*").schema.add("n_tokens", "long").add(common, "double")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -258,8 +276,8 @@ def score_documents(documents: DataFrame) -> DataFrame:
             sums = np.diff(np.cumsum(found)[starts])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.diff(starts)), pa.array(sums)], kind.names)
 
-    total = F.col("_shared") + F.coalesce("_own", F.lit(0.0))
-    return (keyed.mapInArrow(score, kind).join(rare_word_logs(documents, tokenizer, counts), "_key", "left")
+    total = F.col(common) + F.coalesce(rare_log, F.lit(0.0))
+    return (keyed.mapInArrow(score, kind).join(rare_word_logs(documents, tokenizer, counts, key, rare_log), key, "left")
             .select(*rest, "n_tokens", total.alias("log_likelihood"),
                     F.when(F.col("n_tokens") > 0, total / F.col("n_tokens")).alias("mean_log_likelihood")))
 

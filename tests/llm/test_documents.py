@@ -98,15 +98,33 @@ def test_mix_places_every_row_once_and_keeps_shares(spark):
     assert abs(early.count("big") - early.count("small")) <= 2 * BLOCK_ROWS
 
 
-def test_mix_stays_within_a_block_of_the_weights_however_long_it_is():
-    """Rounding the weights to whole shares may add less than a thousandth of a block here."""
-    weights = {f"s{i:02}": 1.0 for i in range(20)} | {"x": 0.7, "y": 3.3}
-    phases = schedule(dict.fromkeys(weights, 200_000), weights)
-    length = min(start for _, _, start, _, _ in phases if start)
-    slots = np.arange(1, length + 1)
-    for source, _, _, _, own in phases[:len(weights)]:
-        placed = np.searchsorted(own, slots)
-        assert np.abs(placed - slots * (weights[source] / sum(weights.values()))).max() < 1.001
+def test_mix_stays_within_a_block_of_the_weights_to_its_end():
+    """300 sources of unequal size and weight; most run out on the way, and the others share their part."""
+    draw = random.Random(8)
+    blocks = {f"s{i}": int(10 ** draw.uniform(0, 3)) for i in range(300)}
+    weights = {source: draw.uniform(0.01, 5) for source in blocks}
+    planned = schedule(blocks, weights)
+    assert sorted(np.concatenate([times[0] for times in planned.values()])) == list(range(sum(blocks.values())))
+    placed, ideal = dict.fromkeys(blocks, 0), dict.fromkeys(blocks, 0.0)
+    owner = {slot: source for source, times in planned.items() for slot in times[0].tolist()}
+    for slot in range(len(owner)):
+        placed[owner[slot]] += 1
+        left = 1.0
+        while left > 1e-9 and (flowing := [s for s in blocks if ideal[s] < blocks[s] - 1e-9]):
+            total = sum(weights[s] for s in flowing)
+            step = min(left, *((blocks[s] - ideal[s]) * total / weights[s] for s in flowing))
+            for source in flowing:
+                ideal[source] += step * weights[source] / total
+            left -= step
+        if slot % 7 == 0:
+            assert max(abs(placed[s] - ideal[s]) for s in blocks) < 1.001
+
+
+def test_mix_keeps_columns_with_names_of_its_own_steps(spark):
+    docs = spark.createDataFrame([(None, None, 1, "a", 2, 3, 4), (7, "x", 1, "a", 2, 3, 4)],
+                                 "doc_id long, source string, row int, group string, chunk int, `order` int, kept int")
+    rows = mix_sources(docs, {"x": 1.0}).collect()
+    assert sorted(tuple(r)[2:7] for r in rows) == [(1, "a", 2, 3, 4)] * 2 and len({r.mix_position for r in rows}) == 2
 
 
 def test_packed_sequences_hold_every_document_exactly(spark):

@@ -1,22 +1,22 @@
 """Interleaving sources so that every prefix of the mix holds their target shares.
 
-Rows of a source form blocks.  A source with weight w gets its j-th block a
-release time of j / w slots (rounded down) and a deadline of (j + 1) / w slots
-(rounded up); each slot goes to the released block with the earliest deadline.
-No source then strays more than a block from its share at any time.
-
-Weights become whole shares of ``TOTAL``, fine enough that rounding does not add
-up to a block within two thousand million blocks.  The slots of all blocks are
-planned once, eight bytes a block, and rows look up theirs.  When a source is
-used up the others go on with their weights rescaled: every row is placed
-exactly once.
+Rows of a source form blocks, and each slot of the mix takes one block.  In the
+ideal mix all sources flow at once, in proportion to their weights, and when one
+is used up the others share its part.  A block may be placed from the slot in
+which its part of that flow begins (its release time) until the one in which it
+ends (its deadline); each slot goes to the released block with the earliest
+deadline.  No source then strays a whole block from its share at any time, from
+the first slot to the last.
+
+The slots are planned once for all blocks, and rows look up theirs.  Blocks grow
+with the table, so that the plan never has more than about ``MOST_BLOCKS``.
 """
 
 from __future__ import annotations
 
 import heapq
-from array import array
 from collections.abc import Mapping
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +25,14 @@ from pyspark.sql import functions as F
 
 #: Sum of all sources' shares.
 TOTAL = 1 << 31
+#: Rows of a block, unless the table has more than ``MOST_BLOCKS`` such blocks.
 BLOCK_ROWS = 16
+#: Bound of the plan, which takes 24 bytes a block; each source may add one more.
+MOST_BLOCKS = 1_000_000
 #: Blocks of a source whose slots are looked up together.
 CHUNK = 4096
 #: Sources with a weight of their own; the rest are mixed as one more source.
-MOST_SOURCES = 256
+MOST_SOURCES = 4096
 #: Rows of a source that one window orders, on average.
 BUCKET_ROWS = 100_000
 LEAST_BUCKETS = 64
@@ -43,58 +46,51 @@ def whole_shares(weights: list[float]) -> list[int]:
     return shares
 
 
-def block_slots(shares: list[int], blocks: list[int]) -> list[array]:
-    """Slots of each source's blocks, by earliest deadline among released ones, until a source has none left."""
-    waiting = [(0, i) for i in range(len(shares))]
+def ideal_times(shares: list[int], blocks: list[int]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """When the ideal mix has passed 0, 1, 2, ... blocks of each source: slots, rounded down and up."""
+    size, share = np.array(blocks, np.int64), np.array(shares, np.int64)
+    ends = np.array(sorted(range(len(blocks)), key=lambda i: Fraction(blocks[i], shares[i])), np.int64)
+    # After the first k sources have ended: blocks that they held, and shares of the others.
+    ended = np.concatenate([[0], np.cumsum(size[ends])])
+    flowing = share.sum() - np.concatenate([[0], np.cumsum(share[ends])])
+    times = []
+    for own, count in zip(shares, blocks):
+        passed = np.arange(count + 1)
+        phase = np.searchsorted(size[ends] * own // share[ends], passed)
+        flow = passed * flowing[phase]
+        times.append((ended[phase] + flow // own, ended[phase] - -flow // own))
+    return times
+
+
+def schedule(blocks: Mapping[str, int], weights: Mapping[str, float]) -> dict[str, np.ndarray]:
+    """Slot, release time and deadline of every block of each source, in three rows."""
+    names = sorted(source for source, count in blocks.items() if count > 0)
+    if not names:
+        return {}
+    sizes = [blocks[source] for source in names]
+    times = ideal_times(whole_shares([weights[source] for source in names]), sizes)
+    release, deadline = [down.tolist() for down, _ in times], [up.tolist() for _, up in times]
+    slots: list[list[int]] = [[] for _ in names]
+    waiting = [(0, i) for i in range(len(names))]
     ready: list[tuple[int, int]] = []
-    slots = [array("q") for _ in shares]
-    slot = 0
-    while True:
+    for slot in range(sum(sizes)):
         while waiting and waiting[0][0] <= slot:
             i = heapq.heappop(waiting)[1]
-            heapq.heappush(ready, (-(-(len(slots[i]) + 1) * TOTAL // shares[i]), i))
+            heapq.heappush(ready, (deadline[i][len(slots[i]) + 1], i))
         i = heapq.heappop(ready)[1]
         slots[i].append(slot)
-        done = len(slots[i])
-        if done == blocks[i]:
-            return slots
-        heapq.heappush(waiting, (done * TOTAL // shares[i], i))
-        slot += 1
+        if len(slots[i]) < sizes[i]:
+            heapq.heappush(waiting, (release[i][len(slots[i])], i))
+    return {source: np.array([own, down[:-1], up[1:]]) for source, own, (down, up) in zip(names, slots, times)}
 
 
-def schedule(blocks: Mapping[str, int], weights: Mapping[str, float]) -> list[tuple]:
-    """Phases of the mix: ``(source, first_block, start, share, slots)``.
-
-    A phase ends when a source has no blocks left.  In it, the m-th block of a
-    source stands at ``start + slots[m]``.
-    """
-    left = {s: n for s, n in blocks.items() if n > 0}
-    done = dict.fromkeys(left, 0)
-    start, phases = 0, []
-    while left:
-        names = sorted(left)
-        shares = whole_shares([weights[s] for s in names])
-        slots = block_slots(shares, [left[s] for s in names])
-        for s, share, x in zip(names, shares, slots):
-            if x:
-                phases.append((s, done[s], start, share, np.frombuffer(x, np.int64)))
-            done[s] += len(x)
-            left[s] -= len(x)
-        left = {s: n for s, n in left.items() if n}
-        start += sum(map(len, slots))
-    return phases
-
-
-def _plan(phases: list[tuple]) -> pa.Table:
-    """One row for each part of a phase that lies in one chunk of its source's blocks."""
-    rows = []
-    for source, first, start, share, slots in phases:
-        cuts = [first, *range((first // CHUNK + 1) * CHUNK, first + len(slots), CHUNK), first + len(slots)]
-        rows += [(source, low // CHUNK, low, high - low, first, start, share, slots[low - first:high - first])
-                 for low, high in zip(cuts[:-1], cuts[1:])]
-    names = ["_group", "_chunk", "_low", "_blocks", "_first", "_start", "_share", "_slots"]
-    kinds = [pa.string(), *[pa.int64()] * 6, pa.list_(pa.int64())]
-    return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], names)
+def _plan(planned: dict[str, np.ndarray]) -> pa.Table:
+    """One row for each chunk of a source's blocks."""
+    rows = [(source, low // CHUNK, *times[:, low:low + CHUNK]) for source, times in planned.items()
+            for low in range(0, times.shape[1], CHUNK)]
+    kinds = [pa.string(), pa.int64(), *[pa.list_(pa.int64())] * 3]
+    return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)],
+                    ["group", "chunk", "slots", "releases", "deadlines"])
 
 
 def mix_sources(documents: DataFrame, weights: Mapping[str, float], rest_weight: float = 1.0,
@@ -115,37 +111,33 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float], rest_weight:
         raise ValueError(f"weights must be positive and at most {MOST_SOURCES}")
     spark = documents.sparkSession
     added = ["mix_block", "mix_release", "mix_deadline", "mix_slot", "mix_position"]
-    columns = [c for c in documents.columns if c not in added]
     named = F.concat(F.lit("="), "source")
     group = F.when(F.col("source").isin(list(weights)), named).otherwise(REST) if weights else F.lit(REST)
-    keys = documents.select(group.alias("_group"))
-    totals = {r[0]: r[1] for r in keys.groupBy("_group").count().collect()}
+    totals = {r[0]: r[1] for r in documents.groupBy(group.alias("group")).count().collect()}
+    block_rows = max(BLOCK_ROWS, -(-sum(totals.values()) // MOST_BLOCKS))
     buckets = max(LEAST_BUCKETS, -(-max(totals.values(), default=0) // BUCKET_ROWS))
     order = F.xxhash64("doc_id", F.lit(seed))
-    bucket = F.pmod(order, F.lit(buckets))
-
-    sizes = documents.select(group.alias("_group"), bucket.alias("_bucket")).groupBy("_group", "_bucket").count()
-    before = Window.partitionBy("_group").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.select("_group", "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("_group", "_bucket").orderBy("_order", "doc_id")
-    placed = (documents.select(*columns, group.alias("_group"), bucket.alias("_bucket"), order.alias("_order"))
-              .withColumn("_row", F.row_number().over(within) - 1)
-              .join(sizes, ["_group", "_bucket"])
-              .withColumn("_row", F.col("_row") + F.col("_before"))
-              .withColumn("mix_block", F.floor(F.col("_row") / BLOCK_ROWS)))
+    # The caller's columns stay together in one, where no name can clash.
+    rows = documents.select(F.struct(*[c for c in documents.columns if c not in added]).alias("kept"), "doc_id",
+                            group.alias("group"), F.pmod(order, F.lit(buckets)).alias("bucket"), order.alias("order"))
+
+    before = Window.partitionBy("group").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (rows.groupBy("group", "bucket").count()
+             .select("group", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before")))
+    within = Window.partitionBy("group", "bucket").orderBy("order", "doc_id")
+    placed = (rows.withColumn("row", F.row_number().over(within) - 1).join(sizes, ["group", "bucket"])
+              .withColumn("row", F.col("row") + F.col("before"))
+              .withColumn("mix_block", F.floor(F.col("row") / block_rows)))
 
     named_weights = {f"={s}": w for s, w in weights.items()} | {REST: rest_weight}
-    phases = schedule({s: -(-n // BLOCK_ROWS) for s, n in totals.items()}, named_weights)
-    plan = F.broadcast(spark.createDataFrame(_plan(phases)))
-    at = F.col("mix_block") - F.col("_low")
-    return (placed.withColumn("_chunk", F.floor(F.col("mix_block") / CHUNK))
-            .join(plan, ["_group", "_chunk"]).where((at >= 0) & (at < F.col("_blocks")))
-            .withColumns({
-                "mix_release": F.expr(f"_start + (mix_block - _first) * {TOTAL} div _share"),
-                "mix_deadline": F.expr(f"_start + ((mix_block - _first + 1) * {TOTAL} + _share - 1) div _share"),
-                "mix_slot": F.col("_start") + F.get("_slots", at.cast("int"))})
-            .withColumn("mix_position", F.col("mix_slot") * BLOCK_ROWS + F.col("_row") % BLOCK_ROWS)
-            .select(*columns, *added))
+    planned = schedule({s: -(-n // block_rows) for s, n in totals.items()}, named_weights)
+    at = (F.col("mix_block") % CHUNK).cast("int")
+    return (placed.withColumn("chunk", F.floor(F.col("mix_block") / CHUNK))
+            .join(F.broadcast(spark.createDataFrame(_plan(planned))), ["group", "chunk"])
+            .withColumns({"mix_release": F.get("releases", at), "mix_deadline": F.get("deadlines", at),
+                          "mix_slot": F.get("slots", at)})
+            .withColumn("mix_position", F.col("mix_slot") * block_rows + F.col("row") % block_rows)
+            .select("kept.*", *added))
 
 
 def tempered_weights(documents: DataFrame, power: float = 0.5) -> tuple[dict[str, float], float]:

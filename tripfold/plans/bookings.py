@@ -247,13 +247,14 @@ def filter_net_confirmed(priced: DataFrame) -> DataFrame:
     return priced.where(F.col("canonical_status") == F.lit(CONFIRMED))
 
 
-def net_bookings_by_airline_date(priced: DataFrame) -> DataFrame:
+def net_bookings_by_airline_date(priced: DataFrame, *also_by: str) -> DataFrame:
     """Net confirmed bookings, passengers and PKR revenue per carrier and local
-    departure date.  Only the latest status counts; unpriced bookings count
-    but add no revenue; an all-NULL group sums to NULL."""
+    departure date, and per column in ``also_by``.  Only the latest status
+    counts; unpriced bookings count but add no revenue; an all-NULL group sums
+    to NULL."""
     confirmed = filter_net_confirmed(priced)
     return (confirmed.groupBy(F.col("carrier").alias("airline_code"),
-                              F.col("departure_date_local"))
+                              F.col("departure_date_local"), *also_by)
             .agg(F.count(F.lit(1)).alias("net_confirmed_bookings"),
                  F.sum("pax_count").cast("bigint").alias("net_pax"),
                  F.sum("fare_amount_pkr").cast("decimal(38,8)").alias("net_revenue_pkr")))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripfold.operators.checks import ERROR
 from tripfold.plans import bookings as bk
-from tripfold.plans import demand, history, ingest, payments, profiles, quality, rates, relations, revenue, searches
+from tripfold.plans import curves, demand, history, ingest, payments, profiles, quality, rates, relations, revenue, searches
 from tripfold.session import apply_correctness_settings, new_run_dir, storage_root
 from tripfold.sources import bronze, feed_lines
 from tripfold.sources.files import materialize
@@ -24,6 +24,7 @@ from tripfold.sources.tables import load_feeds, load_lookups, read_table, scan_r
 
 FRESHNESS_AS_OF = "2027-01-28T00:00:00Z"
 RESTATEMENT_CUTOFF = "2026-10-01T00:00:00Z"
+FORECAST_DATES = ("2026-10-01", "2026-11-30")
 BRONZE_RANGE = ("2026-06-01", "2026-06-30")
 
 
@@ -421,6 +422,16 @@ def fact_restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.fact_restatement(reported.fact, build.fact, RESTATEMENT_CUTOFF[:10])
 
 
+def booking_curve_by_departure_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return curves.booking_curve(curves.booking_versions(booking_build(spark, data_dir)))
+
+
+def forecast_net_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final bookings expected on the forecast dates, from events before them."""
+    known = history.build_as_of(booking_build(spark, data_dir), f"{FORECAST_DATES[0]}T00:00:00Z")
+    return curves.forecast_net_bookings(known.fact, curves.booking_versions(known), *FORECAST_DATES)
+
+
 def look_to_book_by_origin_date(spark: SparkSession, data_dir: str) -> DataFrame:
     build = booking_build(spark, data_dir)
     return demand.look_to_book(read_table(spark, data_dir, "search_logs"), build.unified,

@@ -77,6 +77,18 @@ def test_subword_ids_equal_the_library_and_decode_to_the_text(spark):
     assert PieceModel(path).decode(ids, offsets) == ["▁ stays ▁"]
 
 
+def test_long_unbroken_words_have_the_ids_of_the_library():
+    """Words made up for the test: long runs, repeated patterns and random letters."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+    library, model = sentencepiece.SentencePieceProcessor(model_file=path), PieceModel(path)
+    draw = random.Random(3)
+    texts = ["=" * 100_000, "ab" + "x" * 5001 + "tion" + "=" * 3003 + "in" * 2000, "ha" * 3000 + "aha" * 2001,
+             "x" * 193 + " " + "y" * 192 + " " + "ab" * 300, "日本語" * 700, "".join(draw.choices("etaoin", k=30_001)),
+             "".join(draw.choice("._-x") * draw.randint(1, 300) for _ in range(40))]
+    ids, offsets = model.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == [library.encode(t) for t in texts]
+
+
 def test_winnowing_keeps_window_minima_and_finds_shared_passages(spark):
     text = " ".join(words(5, 300))
     hashes, positions = winnow(text)

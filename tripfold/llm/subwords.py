@@ -32,6 +32,8 @@ BLANK = 0x2581
 LONGEST = 16
 #: Substrings looked up at once.
 PROBES = 1 << 20
+#: Longer words are encoded in parts, each after some characters of the part before it.
+LONG_WORD, PART, WARM_UP = 192, 128, 64
 _FACTOR = 0xA24BAED4963EE407
 _POWERS = np.array([pow(_FACTOR, i, 2**64) for i in range(LONGEST + 1)], np.uint64)
 _NEVER = np.int64(2**62)
@@ -163,10 +165,12 @@ class PieceModel:
             a, b = np.where(by_left, self.right[a], a), np.where(by_left, b, self.left[b])
         return fits
 
-    def _advance(self, codes: np.ndarray) -> np.ndarray:
-        """Encode rows of equal length: the piece at each first character, else -1.
+    def _ends(self, codes: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
+        """The piece that ends at each position of rows of equal length.
 
-        A character outside the vocabulary is marked -2.
+        A character outside the vocabulary is marked -2.  Rows that go on from
+        within a word start with ``LONGEST`` characters whose pieces,
+        ``before``, are known.
         """
         rows, length = codes.shape
         sums = np.zeros((rows, length + 1), np.uint64)
@@ -174,19 +178,31 @@ class PieceModel:
         np.cumsum(_values(codes) * powers, axis=1, out=sums[:, 1:])
         inverse = np.uint64(pow(_FACTOR, -1, 2**64))
         inverses = np.cumprod(np.append(np.uint64(1), np.full(length - 1, inverse, np.uint64)))
-        last, back = np.full((rows, length + 1), -2, np.int64), np.zeros((rows, length + 1), np.int64)
-        for end in range(1, length + 1):
+        last, known = np.full((rows, length + 1), -2, np.int64), 0
+        if before is not None:
+            known = LONGEST
+            last[:, 1:known + 1] = before
+        for end in range(known + 1, length + 1):
             starts = np.arange(max(end - LONGEST, 0), end)
             found = self.find((sums[:, end, None] - sums[:, starts]) * inverses[starts])
             found[:, -1] = np.where(found[:, -1] < 0, -2, found[:, -1])
             row, which = np.nonzero(found != -1)
             piece, start = found[row, which], starts[which]
-            before = last[row, start]
-            check = np.flatnonzero((start > 0) & (piece >= 0) & (before >= 0))
+            previous = last[row, start]
+            check = np.flatnonzero((start > 0) & (piece >= 0) & (previous >= 0))
             fits = np.ones(len(row), bool)
-            fits[check] = self.may_meet(before[check], piece[check])
-            row, piece, start = row[fits], piece[fits], start[fits]
-            last[row, end], back[row, end] = piece, start
+            fits[check] = self.may_meet(previous[check], piece[check])
+            last[row[fits], end] = piece[fits]
+        return last
+
+    def _lengths(self, ends: np.ndarray) -> np.ndarray:
+        return np.where(ends < 0, 1, self.sizes[ends])
+
+    def _advance(self, codes: np.ndarray) -> np.ndarray:
+        """Encode rows of equal length: the piece at each first character, else -1."""
+        rows, length = codes.shape
+        last = self._ends(codes)
+        back = np.arange(length + 1) - self._lengths(last)
         out = np.full((rows, length), -1, np.int64)
         at, row = np.full(rows, length), np.arange(rows)
         while len(row):
@@ -195,6 +211,47 @@ class PieceModel:
             row, at = row[start > 0], start[start > 0]
         return out
 
+    def _advance_long(self, codes: np.ndarray, first: np.ndarray, lengths: np.ndarray, marks: np.ndarray) -> None:
+        """Write the pieces of long words into ``marks``, as :meth:`_advance` does for short ones.
+
+        A piece depends only on the ``LONGEST`` pieces before it.  So the parts
+        of a word advance side by side, each from ``WARM_UP`` characters
+        earlier.  Where a part has not come to the pieces of the part before it
+        by then, it is encoded again from those; equal parts, as in a long run
+        of one character, only once.
+        """
+        parts = -(-(lengths - WARM_UP) // PART)
+        part = _expand(np.zeros(len(parts), np.int64), parts)
+        begin, stop = np.repeat(first, parts) + part * PART, np.repeat(first + lengths, parts)
+        ends, again = np.full(len(codes), -2, np.int64), {}
+        step = PROBES // (PART + WARM_UP)
+        for i in range(0, len(begin), step):
+            reach = begin[i:i + step, None] + np.arange(PART + WARM_UP)
+            found = self._ends(codes[np.minimum(reach, len(codes) - 1)])[:, 1:]
+            for low, high, inner, own in zip(begin[i:i + step].tolist(), stop[i:i + step].tolist(),
+                                             part[i:i + step].tolist(), found):
+                if inner:
+                    low += WARM_UP
+                    before = ends[low - LONGEST:low]
+                    if np.array_equal(before, own[WARM_UP - LONGEST:WARM_UP]):
+                        own = own[WARM_UP:]
+                    else:
+                        text = codes[low - LONGEST:min(low + PART, high)]
+                        key = text.tobytes() + before.tobytes()
+                        if key not in again:
+                            again[key] = self._ends(text[None], before)[0, LONGEST + 1:]
+                        own = again[key]
+                ends[low:min(low + len(own), high)] = own[:high - low]
+        for low, length in zip(first.tolist(), lengths.tolist()):
+            own = ends[low:low + length]
+            back = (np.arange(1, length + 1) - self._lengths(own)).tolist()
+            at, last = length, []
+            while at:
+                last.append(at - 1)
+                at = back[at - 1]
+            last = np.array(last)
+            marks[low + last + 1 - self._lengths(own[last])] = own[last]
+
     def encode_words(self, codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of words (code points, each from its ``starts``) and the offsets of each word's ids."""
         breaks = np.ones(len(codes), bool)
@@ -206,7 +263,10 @@ class PieceModel:
         first = np.flatnonzero(breaks)
         lengths = np.diff(np.append(first, len(codes)))
         marks = np.full(len(codes), -1, np.int64)
-        for length in np.unique(lengths):
+        long = lengths > LONG_WORD
+        if long.any():
+            self._advance_long(codes, first[long], lengths[long], marks)
+        for length in np.unique(lengths[~long]):
             own = first[lengths == length]
             step = max(PROBES // (int(length) * LONGEST), 1)
             for i in range(0, len(own), step):

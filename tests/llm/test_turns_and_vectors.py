@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tripfold.llm.chat_examples import read_back, reply_examples
-from tripfold.llm.inner_product_search import top_inner_products, whole_components
+from tripfold.llm.inner_product_search import Postings, top_inner_products, whole_components
 
 
 def test_each_reply_is_an_example_and_reads_back(spark):
@@ -39,3 +39,22 @@ def test_search_equals_brute_force(spark):
         scores = np.where(ids == q, -np.inf, whole @ whole[q])
         assert found.pop(q) == [(i, scores[i]) for i in np.lexsort((ids, -scores))[:5]]
     assert not found
+
+
+def test_shorter_vectors_and_empty_tables(spark):
+    rows = spark.createDataFrame([(0, [2, 1]), (1, [3]), (2, []), (3, [1, 5]), (4, None)], "vec_id long, terms array<long>")
+    found = top_inner_products(rows, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(3, 7), (1, 6), (2, 0)]
+    assert top_inner_products(rows.limit(0), F.lit(True)).count() == 0
+
+
+def test_only_competitive_vectors_are_looked_up():
+    """Vectors made up for the test, some components much stronger than the others."""
+    draw = np.random.default_rng(5)
+    vectors = np.floor(draw.standard_normal((5000, 64)) * 200 / np.arange(1, 65))
+    postings, ids = Postings(np.arange(5000), vectors), np.arange(5000)
+    for q in range(0, 5000, 250):
+        scores = np.where(ids == q, -np.inf, vectors @ vectors[q])
+        expected = np.lexsort((ids, -scores))[:20]
+        found, reached = postings.search(q, vectors[q], 20)
+        assert found.tolist() == expected.tolist() and reached.tolist() == scores[expected].tolist()

@@ -2,10 +2,11 @@
 
 Vectors are cut to whole numbers and dealt to shards; every component is a
 term with a posting list and bounds on its values.  For a query, the terms are
-taken from the one that can add most to a score.  Terms whose bounds together
-could still lift a vector over the k-th best score so far are essential and
-their lists are traversed; the other terms are looked up only for vectors that
-stay competitive.  The best of each shard are merged.
+taken from the one that can change a score most.  A vector that gets the least
+possible from the essential terms cannot reach the k-th best score known, even
+with the most from all others; the essential lists are traversed, the others
+are looked up only for vectors that stay competitive, while the k-th best score
+known rises.  The best of each shard are merged.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 
 K = 20
 SCALE = 64
-#: Rows of a shard and queries of a block, on average: what one task holds.
-SHARD_ROWS = 16_384
-BLOCK_QUERIES = 4096
+#: Components of a shard's vectors and of a block's queries, on average: what one task holds.
+SHARD_VALUES = 1 << 20
+BLOCK_VALUES = 1 << 22
 TERMS_AT_ONCE = 8
+#: Rows with the least and greatest values of a list that give a first score to beat.
+FIRST_ROWS = 32
 
 
 def whole_components(vector: Column, scale: int = SCALE) -> Column:
@@ -36,30 +39,38 @@ class Postings:
         order = np.argsort(ids, kind="stable")
         self.ids, self.terms = ids[order], np.ascontiguousarray(vectors[order].T)
         self.low, self.high = self.terms.min(axis=1), self.terms.max(axis=1)
+        #: Rows of each list in the order of their values, least and greatest only.
+        ends = min(FIRST_ROWS, len(ids))
+        self.least = np.argpartition(self.terms, ends - 1, axis=1)[:, :ends]
+        self.greatest = np.argpartition(self.terms, -ends, axis=1)[:, -ends:]
+
+    def _reached(self, query_id: int, query: np.ndarray, rows: np.ndarray, k: int) -> float:
+        """A score that ``k`` of the given rows reach; minus infinity if they are fewer."""
+        rows = rows[self.ids[rows] != query_id]
+        return np.partition(query @ self.terms[:, rows], -k)[-k] if len(rows) >= k else -np.inf
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best, ties to smaller ids, without ``query_id`` itself."""
-        most = np.maximum(query * self.low, query * self.high)
-        order = np.argsort(-most)
+        most, fewest = np.maximum(query * self.low, query * self.high), np.minimum(query * self.low, query * self.high)
+        order = np.argsort(fewest - most)
         rest = np.append(np.cumsum(most[order][::-1])[::-1], 0.0)
-        first = order[:TERMS_AT_ONCE]
-        scores = query[first] @ self.terms[first]
-        rows = np.arange(len(self.ids))
-        other = self.ids != query_id
-        if not other.all():
-            rows, scores = rows[other], scores[other]
-        least = -np.inf
-        if len(rows) > 4 * k:
-            likely = rows[np.argpartition(-scores, 4 * k)[:4 * k]]
-            least = np.partition(query @ self.terms[:, likely], -k)[-k]
-        done = TERMS_AT_ONCE
+        strong = order[:TERMS_AT_ONCE]
+        likely = np.where(query[strong, None] > 0, self.greatest[strong], self.least[strong])
+        least = self._reached(query_id, query, np.unique(likely), k)
+
+        cannot_reach = np.append(0.0, np.cumsum(fewest[order])) + rest < least
+        done = int(np.argmax(cannot_reach)) if cannot_reach.any() else len(order)
+        scores = query[order[:done]] @ self.terms[order[:done]]
+        rows = np.flatnonzero(self.ids != query_id)
+        scores = scores[rows]
         while done < len(order):
+            if len(rows) > 4 * k:
+                best = np.argpartition(scores, -2 * k)[-2 * k:]
+                least = max(least, self._reached(query_id, query, rows[best], k))
             competitive = scores + rest[done] >= least
-            if competitive.mean() < 0.7:
-                rows, scores = rows[competitive], scores[competitive]
+            rows, scores = rows[competitive], scores[competitive]
             term = order[done:done + TERMS_AT_ONCE]
-            part = self.terms[term] if len(rows) == len(self.ids) else self.terms[np.ix_(term, rows)]
-            scores = scores + query[term] @ part
+            scores = scores + query[term] @ self.terms[np.ix_(term, rows)]
             done += TERMS_AT_ONCE
         best = np.lexsort((self.ids[rows], -scores))[:k] if len(rows) <= 4 * k else _best(self.ids[rows], scores, k)
         return self.ids[rows[best]], scores[best]
@@ -73,15 +84,17 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
     """The ``k`` vectors with the highest inner product for every query vector.
 
-    ``vectors`` has ``vec_id`` and ``terms`` (array of whole numbers of one
-    length); rows where ``is_query`` holds are searched for among all other
-    ids.  Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``;
-    equal scores go to the smaller id.  Rows with null terms take no part.
+    ``vectors`` has ``vec_id`` and ``terms`` (array of whole numbers); rows where
+    ``is_query`` holds are searched for among all other ids.  Returns
+    ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; equal scores go to
+    the smaller id.  Rows with null terms take no part; what a shorter or empty
+    array lacks counts as zero.  An empty table gives an empty result.
     """
     vectors = vectors.select("vec_id", "terms", F.coalesce(is_query, F.lit(False)).alias("asks")).where(
         "vec_id is not null and terms is not null")
-    rows, queries = vectors.agg(F.count("*"), F.count_if("asks")).first()
-    shards, blocks = (max(-(-n // size), 1) for n, size in ((rows, SHARD_ROWS), (queries, BLOCK_QUERIES)))
+    values, asked_values = vectors.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in (
+        F.size("terms"), F.when(F.col("asks"), F.size("terms")))]).first()
+    shards, blocks = -(-values // SHARD_VALUES) or 1, -(-asked_values // BLOCK_VALUES) or 1
 
     def each(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
@@ -98,7 +111,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = K) -> Data
     def search(table: pa.Table) -> pa.Table:
         ids, asks = table.column("vec_id").to_numpy(), table.column("asks").to_numpy()
         terms = table.column("terms").combine_chunks()
-        values = terms.flatten().to_numpy().reshape(len(ids), -1).astype(np.float64)
+        sizes = np.diff(terms.offsets.to_numpy())
+        values = np.zeros((len(ids), sizes.max()))
+        values[np.arange(values.shape[1]) < sizes[:, None]] = terms.flatten().to_numpy()
         found = []
         if not asks.all():
             postings = Postings(ids[~asks], values[~asks])

@@ -34,3 +34,17 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()
     assert Counter(map(tuple, kept)) == Counter([(1, one), (None, two), (5, three), (7, ""), (7, "")])
+
+
+def test_filtering_stages_leave_other_columns_alone(spark, tmp_path):
+    """Texts, labels and extra columns made up for the test."""
+    rows = [(i, " ".join(f"word{i * 7 + j}" for j in range(12)), "a", i, -i, 2 * i, 3 * i) for i in range(40)]
+    names = "doc_id long, text string, source string, score long, _score long, row long, _row long"
+    docs = spark.createDataFrame(rows, names)
+    docs.selectExpr("doc_id", "0L AS toxic", "1L AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    for stage in (corpus_pipeline.remove_toxic, corpus_pipeline.keep_good_text, corpus_pipeline.remove_near_duplicates):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        found = list(map(tuple, kept.collect()))
+        assert found and set(found) <= set(rows)
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0

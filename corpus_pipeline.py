@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tripfold.llm.mixing import mix_sources, tempered_weights
 from tripfold.llm.near_duplicates import near_duplicate_groups
+from tripfold.llm.pseudo_likelihood import unused_name
 from tripfold.llm.quality_rules import GOOD_SCORE, score_quality
 from tripfold.llm.subwords import encode_texts
 from tripfold.llm.toxicity import TOXIC_SCORE, score_toxicity
@@ -25,13 +26,15 @@ from tripfold.session import new_run_dir
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity stays under the limit."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return score_toxicity(docs, labels, "_score").where(F.col("_score") < TOXIC_SCORE).drop("_score")
+    score = unused_name("score", docs.columns)
+    return score_toxicity(docs, labels, score).where(F.col(score) < TOXIC_SCORE).drop(score)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules accept."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return score_quality(docs, labels, "_score").where(F.col("_score") >= GOOD_SCORE).drop("_score")
+    score = unused_name("score", docs.columns)
+    return score_quality(docs, labels, score).where(F.col(score) >= GOOD_SCORE).drop(score)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,13 +43,14 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Ids may be missing or repeated, so rows are numbered and stored first.
     """
     folder = new_run_dir(spark, "numbered-documents")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    row = unused_name("row", docs.columns)
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
     numbered = spark.read.parquet(folder)
-    groups = (near_duplicate_groups(numbered.select(F.col("_row").alias("doc_id"), "text"))
-              .select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row"))
-    first = F.min(F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "_row"))
-    kept = groups.groupBy("component_id").agg(first.alias("_first")).select("_first._row")
-    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
+    groups = (near_duplicate_groups(numbered.select(F.col(row).alias("doc_id"), "text"))
+              .select(F.col("doc_id").alias(row), "component_id").join(numbered.select(row, "doc_id"), row))
+    first = F.min(F.struct(F.isnull("doc_id").alias("missing"), "doc_id", row))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{row}")
+    return numbered.join(kept, row, "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -45,6 +45,8 @@ FINE_REGISTERS = 1024
 LEAST_ESTIMATE = 0.7
 #: Members of a bucket compared by one task; larger buckets are split in blocks.
 BLOCK_MEMBERS = 1024
+#: Bytes of text handled at once.
+TEXT_AT_ONCE = 2 << 20
 #: Ids sent to every task to pick texts by; beyond that, texts meet them in a shuffle.
 MOST_SENT_IDS = 1_000_000
 
@@ -128,7 +130,7 @@ def estimated_similarity(one: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in pieces(batches):
+    for batch in pieces(batches, most_bytes=TEXT_AT_ONCE):
         sets = shingle_sets(batch.column("text"))
         signs = banded_registers(sets)
         keys = [np.array([x.sum(), mix(x ^ np.uint64(7)).sum()], np.uint64).tobytes() if len(x) else None
@@ -148,7 +150,7 @@ def _sign_finely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in pieces(batches, "text_a"):
+    for batch in pieces(batches, "text_a", TEXT_AT_ONCE):
         linked = []
         for a, b in zip(shingle_sets(batch.column("text_a")), shingle_sets(batch.column("text_b"))):
             shared = len(np.intersect1d(a, b, assume_unique=True))
@@ -194,11 +196,19 @@ def _pairs_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from _compare(held, held.column("block").to_numpy())
 
 
+def _held_registers(column: pa.Array) -> np.ndarray:
+    """The registers in an Arrow column, one row each, without a copy."""
+    width = FINE_REGISTERS + REGISTERS
+    _, offsets, data = column.buffers()
+    first = np.frombuffer(offsets, np.int32)[column.offset]
+    return np.frombuffer(data, np.uint16, len(column) * width, first).reshape(-1, width)
+
+
 def _compare(table: pa.Table, blocks: np.ndarray) -> Iterator[pa.RecordBatch]:
     if not table.num_rows:
         return
     ids, components = table.column("doc_id").to_numpy(), table.column("component").to_numpy()
-    signs = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint16).reshape(-1, FINE_REGISTERS + REGISTERS)
+    signs = _held_registers(table.column("registers").chunk(0))
     signs, bands = signs[:, :FINE_REGISTERS], signs[:, FINE_REGISTERS:].reshape(-1, BANDS, BAND_REGISTERS)
     numbers, parts = table.column("nth").to_numpy(), table.column("part").to_numpy()
     within = parts == table.column("other").to_numpy()

@@ -38,6 +38,8 @@ TOXIC_SCORE = 0.7
 WINDOWS_AT_ONCE = 2048
 WORDS_AT_ONCE = 16_384
 TEXTS_AT_ONCE = 128
+#: Bytes of text that are scored at once.
+SCORED_AT_ONCE = 2 << 20
 
 SEPARATORS = bytes(i for i in range(128) if not chr(i).isalnum())
 
@@ -310,7 +312,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, column: str = "toxic
     kind = documents.select(*rest).schema.add(column, "double")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, most_bytes=SCORED_AT_ONCE):
             scores = pa.array(model.scores(batch.column("text")).astype(np.float64))
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names)
 

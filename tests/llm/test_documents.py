@@ -12,7 +12,7 @@ import sentencepiece
 
 from tripfold.llm.fingerprints import GRAM, WINDOW, fingerprint_documents, likeness, winnow
 from tripfold.llm.mixing import BLOCK_ROWS, mix_sources, schedule
-from tripfold.llm.near_duplicates import near_duplicate_groups
+from tripfold.llm.near_duplicates import BLOCK_MEMBERS, near_duplicate_groups, split_members
 from tripfold.llm.packing import best_fit_decreasing, pack_documents
 from tripfold.llm.pseudo_likelihood import OWN_TOKENS, TOKENS, score_documents
 from tripfold.llm.quality_rules import score_quality
@@ -64,6 +64,24 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert found == {i: (len(sets[i]), group[i], group[i] == i) for i in range(len(texts))}
 
 
+def test_members_of_large_buckets_meet_all_but_their_own_component(spark):
+    """A bucket with one crowded component, one with many small ones, and a small bucket."""
+    buckets = {1: [0] * 5000 + list(range(1, 31)), 2: [i // 2 for i in range(3000)], 3: [0, 0, 1]}
+    rows = [(i, component, 0, band) for band, components in buckets.items() for i, component in enumerate(components)]
+    mixed = spark.createDataFrame(rows, "doc_id long, component long, nth int, band long")
+    for band, components in buckets.items():
+        dealt = split_members(mixed.where(f"band = {band}")).toPandas()
+        parts = -(-len(components) // BLOCK_MEMBERS) + 1
+        assert len(dealt) <= (len(components) + 30 * parts if band != 2 else len(components) * parts)
+        met = np.zeros((len(components), len(components)), int)
+        for _, block in dealt.groupby("block"):
+            ids, part = block["doc_id"].to_numpy(), block["part"].to_numpy()
+            apart = part[:, None] != part if (block["part"] != block["other"]).all() else True
+            met[np.ix_(ids, ids)] += np.broadcast_to(apart, (len(ids), len(ids)))
+        unlinked = np.array(components)[:, None] != np.array(components)
+        assert (met[unlinked] == 1).all()
+
+
 def test_subword_ids_equal_the_library_and_decode_to_the_text(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
     library = sentencepiece.SentencePieceProcessor(model_file=path)

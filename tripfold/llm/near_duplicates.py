@@ -239,19 +239,39 @@ def _star_pairs(signed: DataFrame) -> DataFrame:
             .select(F.col("doc_id").alias("a"), "b").distinct())
 
 
+def split_members(mixed: DataFrame) -> DataFrame:
+    """Deal the members of each bucket to blocks so that unlinked members meet in one.
+
+    ``mixed`` holds ``doc_id``, ``component``, ``nth`` and ``band``.  Members of
+    a large bucket get parts of about ``BLOCK_MEMBERS``, and every two parts
+    that have to be compared share a block.  Those of the bucket's largest
+    component are linked already, so their parts meet only the parts of others:
+    a million copies beside a few other texts are sent once, not a thousand times.
+    """
+    largest = F.max(F.struct("count", "component"))
+    sizes = (mixed.groupBy("band", "component").count().groupBy("band")
+             .agg(largest.alias("largest"), F.sum("count").alias("members"))
+             .select("band", F.col("largest.component").alias("main"), (F.col("members") > BLOCK_MEMBERS).alias("split"),
+                     F.ceil(F.col("largest.count") / BLOCK_MEMBERS).alias("main_parts"),
+                     F.ceil((F.col("members") - F.col("largest.count")) / BLOCK_MEMBERS).alias("parts")))
+    is_main, code = F.col("component") == F.col("main"), F.xxhash64("doc_id")
+    part = F.when(~F.col("split"), 0).when(is_main, F.col("parts") + F.pmod(code, "main_parts")).otherwise(F.pmod(code, "parts"))
+    last = F.when(~F.col("split"), 0).when(is_main, F.col("parts") - 1).otherwise(F.col("parts") + F.col("main_parts") - 1)
+    block = F.xxhash64("nth", "band", F.least("part", "other"), F.greatest("part", "other"))
+    return (mixed.join(sizes, "band")
+            .select("doc_id", "component", "nth", "band", part.cast("long").alias("part"),
+                    F.explode(F.sequence(F.lit(0).cast("long"), last.cast("long"))).alias("other"))
+            .withColumn("block", block).drop("band"))
+
+
 def _remaining_pairs(signed: DataFrame, components: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
     """Likely pairs between components that still share a bucket."""
     known = (signed.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
              .withColumn("component", F.coalesce("component", "doc_id")))
     mixed = (_bands(known, "component").groupBy("band")
-             .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
-             .where("low < high")
-             .select("band", F.ceil(F.col("members") / BLOCK_MEMBERS).alias("blocks")))
-    block = F.xxhash64("nth", "band", F.least("part", "other"), F.greatest("part", "other"))
-    (_bands(known, "doc_id", "component").join(mixed, "band")
-     .select("doc_id", "component", "nth", "band", F.pmod(F.xxhash64("doc_id"), "blocks").alias("part"),
-             F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-     .withColumn("block", block).drop("band").write.parquet(f"{folder}/members"))
+             .agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band"))
+    _bands(known, "doc_id", "component").join(mixed, "band").write.parquet(f"{folder}/mixed")
+    split_members(signed.sparkSession.read.parquet(f"{folder}/mixed")).write.parquet(f"{folder}/members")
     members = signed.sparkSession.read.parquet(f"{folder}/members")
     searched = bounded_broadcast(members.select("doc_id").distinct(), MOST_SENT_IDS)
     signatures = documents.join(searched, "doc_id", "left_semi").mapInArrow(_sign_finely, "doc_id long, registers binary")

@@ -20,6 +20,7 @@ Nothing is capped: large buckets are searched in blocks by several tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,10 @@ TEXT_AT_ONCE = 2 << 20
 #: Ids sent to every task to pick texts by; beyond that, texts meet them in a shuffle.
 MOST_SENT_IDS = 1_000_000
 
+#: Bound of the batches in which Spark hands rows to Python; its own bound of 10,000 rows can mean
+#: a hundred megabytes of text, held several times outside the heap.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 NOTHING = np.uint16(2**16 - 1)
 _EMPTY = np.uint64(2**64 - 1)
 _WORD_FACTORS = np.random.default_rng(3).integers(0, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -280,6 +285,17 @@ def _remaining_pairs(signed: DataFrame, components: DataFrame, documents: DataFr
             .mapInArrow(_pairs_within, "a long, b long").distinct())
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Bound the batches of jobs that run inside by bytes; the session's own setting returns after them."""
+    before = spark.conf.get(BATCH_BYTES)
+    spark.conf.set(BATCH_BYTES, str(2 * TEXT_AT_ONCE))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES, before)
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """Group near-duplicate documents: one row per row of ``documents``.
 
@@ -294,19 +310,20 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
     documents = documents.select("doc_id", "text")
-    documents.mapInArrow(_sign, "doc_id long, n_shingles long, set_key binary, registers binary") \
-        .write.parquet(f"{folder}/signatures")
-    signatures = spark.read.parquet(f"{folder}/signatures")
-    signatures.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
-        F.min_by("registers", "doc_id").alias("registers"), F.min("doc_id").alias("doc_id")
-    ).write.parquet(f"{folder}/distinct")
-    distinct = spark.read.parquet(f"{folder}/distinct")
-
-    links = confirmed_links(_star_pairs(distinct), documents, f"{folder}/first")
-    components = connected_components(links)
-    more = confirmed_links(_remaining_pairs(distinct, components, documents, folder), documents, f"{folder}/more")
-    if not more.isEmpty():
-        components = connected_components(links.union(more))
+    with small_batches(spark):
+        documents.mapInArrow(_sign, "doc_id long, n_shingles long, set_key binary, registers binary") \
+            .write.parquet(f"{folder}/signatures")
+        signatures = spark.read.parquet(f"{folder}/signatures")
+        signatures.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
+            F.min_by("registers", "doc_id").alias("registers"), F.min("doc_id").alias("doc_id")
+        ).write.parquet(f"{folder}/distinct")
+        distinct = spark.read.parquet(f"{folder}/distinct")
+
+        links = confirmed_links(_star_pairs(distinct), documents, f"{folder}/first")
+        components = connected_components(links)
+        more = confirmed_links(_remaining_pairs(distinct, components, documents, folder), documents, f"{folder}/more")
+        if not more.isEmpty():
+            components = connected_components(links.union(more))
 
     smallest = (distinct.select("set_key", F.col("doc_id").alias("node")).join(components, "node", "left")
                 .select("set_key", F.coalesce("component", "node").alias("component_id")))

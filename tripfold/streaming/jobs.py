@@ -193,11 +193,9 @@ def stream_net_bookings_fact(spark: SparkSession, gds_landing: str, lcc_landing:
     store = FactStore(spark, f"{root}/store", lookups)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         gds = batch.where(F.col(_FEED_TAG) == "gds").select(*GDS_BOOKINGS.fieldNames())
         lcc = batch.where(F.col(_FEED_TAG) == "lcc").select(*LCC_BOOKINGS.fieldNames())
         store.apply(gds, lcc, batch=f"stream-{batch_id}")
-        batch.unpersist()
 
     query = (booking_event_stream(spark, gds_landing, lcc_landing, files_per_batch).writeStream
              .foreachBatch(apply)

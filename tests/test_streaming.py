@@ -47,6 +47,18 @@ def test_lcc_state_stream_equals_batch_and_ignores_older_late_events(spark):
     assert len(os.listdir(os.path.join(root, "lcc", "changelog"))) == batches
 
 
+def test_booking_streams_keep_no_bookings_in_memory(spark):
+    gds, lcc, _, lookups = fx.frames(spark)
+    run = tempfile.mkdtemp(prefix="tripfold-stream-")
+    for name, rows, consume in (("gds", gds, st.stream_gds_state), ("lcc", lcc, st.stream_lcc_state)):
+        _land(rows, os.path.join(run, "landing", name))
+        consume(spark, os.path.join(run, "landing", name), run, files_per_batch=1)
+        assert not os.path.exists(os.path.join(run, "_checkpoints", name, "state"))
+    build = bk.BookingBuild(gds, lcc, lookups)
+    assert _rows(st.current_lcc_bookings(spark, run, lookups.status_codes)) == _rows(build.lcc_latest)
+    assert st.current_unified_bookings(spark, run, lookups).count() == build.unified.count()
+
+
 def test_payment_rollup_stream_counts_replays(spark):
     _, _, payments, _ = fx.frames(spark)
     replayed = payments.unionByName(payments.where(F.col("payment_id") == "pay01"))

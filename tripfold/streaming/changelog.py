@@ -8,10 +8,15 @@ instead of appending duplicates.  State lives in the streaming state store
 under the checkpoint; progress is the checkpoint's offset log, so a restarted
 query resumes after the last committed batch.  Readers take each key's row
 from its newest batch.
+
+Where the rows of several batches combine, as maxima do, the stream needs no
+state: each batch is reduced by itself, and readers combine all of its key's rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,22 +26,27 @@ from pyspark.sql.streaming import StreamingQuery
 BATCH_COLUMN = "batch_id"
 
 
-def changelog_writer(root: str):
-    """``foreachBatch`` function writing each micro-batch's updated keys."""
+def changelog_writer(root: str, reduce: Callable[[DataFrame], DataFrame] | None = None):
+    """``foreachBatch`` function writing each micro-batch's updated keys.
+
+    ``reduce`` makes them of a batch's rows; without it the rows are written as they are.
+    """
     path = f"{root.rstrip('/')}/changelog"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.write.mode("overwrite")
+        rows = batch if reduce is None else reduce(batch)
+        (rows.write.mode("overwrite")
          .parquet(f"{path}/{BATCH_COLUMN}={batch_id:012d}"))
 
     return write
 
 
 def run_update_stream(updates: DataFrame, root: str, checkpoint: str,
-                      query_name: str | None = None) -> StreamingQuery:
-    """Run a streaming aggregation until the available input is consumed."""
+                      query_name: str | None = None,
+                      reduce: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    """Run a streaming aggregation, or the ``reduce`` of each batch, until the available input is consumed."""
     writer = (updates.writeStream.outputMode("update")
-              .foreachBatch(changelog_writer(root))
+              .foreachBatch(changelog_writer(root, reduce))
               .option("checkpointLocation", checkpoint)
               .trigger(availableNow=True))
     if query_name:

@@ -45,8 +45,8 @@ def read_landing(spark: SparkSession, folder: str, schema: T.StructType,
 
 # ---- latest booking state ----------------------------------------------------
 
-def _winner_aggregate(staged: DataFrame, key: str, order: list[str], payload: list[str],
-                      ts_col: str) -> DataFrame:
+def _newest_events(staged: DataFrame, key: str, order: list[str], payload: list[str],
+                   ts_col: str) -> DataFrame:
     fields = list(dict.fromkeys([*order, *payload]))
     return staged.groupBy(key).agg(F.max(F.struct(*fields)).alias(WINNER),
                                    F.min(ts_col).alias("booking_made_at"))
@@ -54,8 +54,8 @@ def _winner_aggregate(staged: DataFrame, key: str, order: list[str], payload: li
 
 def _winners_from_changelog(spark: SparkSession, root: str, staged_probe: DataFrame, key: str,
                             order: list[str], payload: list[str]) -> DataFrame:
-    """Winners over every changelog row: the aggregate is a maximum and a
-    minimum, so combining all emitted rows gives the state after all input."""
+    """Winners over every changelog row: "newest" is a maximum and "first seen"
+    a minimum, so the rows of all batches combine to the state after all input."""
     fields = list(dict.fromkeys([*order, *payload]))
     schema = T.StructType([
         T.StructField(key, T.StringType()),
@@ -77,19 +77,22 @@ _LCC_PAYLOAD = [c for c in bk.LCC_STAGED_COLUMNS if c != "booking_reference"]
 
 def stream_lcc_state(spark: SparkSession, landing: str, root: str,
                      files_per_batch: int | None = None) -> None:
-    """Consume LCC event files in ``landing`` into the latest-state changelog."""
+    """Consume LCC event files in ``landing`` into the latest-state changelog.
+
+    Each batch adds the newest of its own events per booking.  The stream itself
+    keeps no bookings, so its memory depends on a batch, not on all input.
+    """
     staged = bk.stage_lcc_bookings(read_landing(spark, landing, LCC_BOOKINGS, files_per_batch))
-    updates = _winner_aggregate(staged, "booking_reference", bk.LCC_ORDER, _LCC_PAYLOAD,
-                                "created_ts")
-    run_update_stream(updates, f"{root}/lcc", f"{root}/_checkpoints/lcc")
+    run_update_stream(staged, f"{root}/lcc", f"{root}/_checkpoints/lcc", reduce=lambda batch: _newest_events(
+        batch, "booking_reference", bk.LCC_ORDER, _LCC_PAYLOAD, "created_ts"))
 
 
 def stream_gds_state(spark: SparkSession, landing: str, root: str,
                      files_per_batch: int | None = None) -> None:
-    """Consume GDS event files in ``landing`` into the latest-state changelog."""
+    """Consume GDS event files in ``landing`` into the latest-state changelog, as :func:`stream_lcc_state` does."""
     staged = bk.stage_gds_bookings(read_landing(spark, landing, GDS_BOOKINGS, files_per_batch))
-    updates = _winner_aggregate(staged, "pnr", bk.GDS_ORDER, _GDS_PAYLOAD, "record_created_utc")
-    run_update_stream(updates, f"{root}/gds", f"{root}/_checkpoints/gds")
+    run_update_stream(staged, f"{root}/gds", f"{root}/_checkpoints/gds", reduce=lambda batch: _newest_events(
+        batch, "pnr", bk.GDS_ORDER, _GDS_PAYLOAD, "record_created_utc"))
 
 
 def lcc_winners_state(spark: SparkSession, root: str) -> DataFrame:

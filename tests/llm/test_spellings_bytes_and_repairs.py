@@ -7,12 +7,14 @@ import random
 from collections import Counter
 from functools import lru_cache
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripfold.llm import byte_pairs, spelling
 from tripfold.llm.turn_repair import cheapest_edits, repair_conversations
+from tripfold.llm.words import slices
 
 
 def errors_of(word: str, letters: str) -> set[str]:
@@ -137,3 +139,9 @@ def test_conversations_are_repaired(spark):
 @pytest.mark.parametrize("symbols, letters", [("u", "D"), ("uaua", "KKKK"), ("uauau", "KKKKD"), ("uua", "DKK"), ("ouas", "DKKD")])
 def test_small_repairs(symbols, letters):
     assert cheapest_edits(symbols)[1] == letters
+
+
+def test_rows_are_handled_in_slices_of_bounded_size():
+    rows = pa.RecordBatch.from_pydict({"size": [4, 4, None, 4, 30, 1, 1]})
+    parts = [part.column("size").to_pylist() for part in slices(iter([rows, rows.slice(0, 0)]), lambda b: b.column("size"), 10)]
+    assert parts == [[4, 4, None], [4], [30, 1, 1]]

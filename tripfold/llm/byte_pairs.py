@@ -17,12 +17,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from tripfold.llm.words import pieces
+from tripfold.llm.words import pieces, slices
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: How the vocabulary cuts a text into words that merges don't cross.
@@ -32,7 +33,9 @@ WORD = regex.compile(
 BREAK = regex.compile(r"\S(?=\s)")
 CHARS_AT_ONCE = 1 << 20
 #: Ids that a Python worker remembers for words it has met; then it starts anew.
-REMEMBERED_IDS = 4_000_000
+REMEMBERED_IDS = 2_000_000
+#: Ids that are decoded before their texts are passed on.
+IDS_AT_ONCE = 1 << 20
 
 
 def byte_symbols() -> list[str]:
@@ -205,7 +208,7 @@ def decode_ids(encoded: DataFrame, vocabulary_path: str | None = None) -> DataFr
     kind = encoded.select(*rest).schema.add("decoded", "string")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, lambda rows: pc.list_value_length(rows.column("ids")), IDS_AT_ONCE):
             texts = [model.decode(ids.values.to_numpy().tolist() if ids.is_valid else ())
                      for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], kind.names)

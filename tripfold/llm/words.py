@@ -7,7 +7,7 @@ tasks can count, compare and look up words without making Python strings.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -120,11 +120,17 @@ def _block_end(data: np.ndarray, at: int, separates: np.ndarray) -> int:
 def pieces(batches: Iterator[pa.RecordBatch], text: str = "text",
            most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Slice batches so that each holds about ``most_bytes`` of text, one row at least."""
+    return slices(batches, lambda batch: pc.binary_length(batch.column(text)), most_bytes)
+
+
+def slices(batches: Iterator[pa.RecordBatch], size: Callable[[pa.RecordBatch], pa.Array],
+           most: int) -> Iterator[pa.RecordBatch]:
+    """Slice batches so that the sizes of the rows of each add up to about ``most``, one row at least."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-        parts = np.cumsum(lengths, dtype=np.int64) // most_bytes
+        lengths = pc.fill_null(size(batch), 0).to_numpy(zero_copy_only=False)
+        parts = np.cumsum(lengths, dtype=np.int64) // most
         cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), batch.num_rows]
         for low, high in zip(cuts[:-1], cuts[1:]):
             yield batch.slice(low, high - low)

@@ -77,7 +77,7 @@ class BookingStore:
             changed.append(self.spark.read.schema(rows.schema).parquet(folder).select(F.col(FEEDS[feed][0]).alias("pnr")))
         changed = changed[0].union(changed[1]).distinct()
         (self.bookings(changed).select("pnr", "departure_date_local", utc_date("booking_made_at").alias("booked_on"))
-         .distinct().write.mode("overwrite").parquet(f"{self.root}/standing/batch={batch}"))
+         .write.mode("overwrite").parquet(f"{self.root}/standing/batch={batch}"))
         return changed
 
     def standing(self) -> DataFrame:

@@ -69,3 +69,12 @@ def test_only_size_checked_lookups_are_broadcast(spark, folder):
         assert "SortMergeJoin" in orphans or "ShuffledHashJoin" in orphans
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_sorted_bookings_are_not_sorted_again_for_the_dedup(spark, folder):
+    """One sort before and one after each feed's shuffle serve the latest state, the dedup and the join of the feeds."""
+    unified = jobs.unified_bookings(spark, folder)
+    unified.collect()
+    plan = _plan(unified).split("== Initial Plan ==")[0]
+    assert "ObjectHashAggregate" not in plan
+    assert plan.count("Sort [") == 4

@@ -35,7 +35,7 @@ def build_session(app_name: str = "tripfold", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
     }
-    conf.update(CORRECTNESS_SETTINGS)
+    conf.update(CORRECTNESS_SETTINGS | AGGREGATION_SETTINGS)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
@@ -55,10 +55,17 @@ CORRECTNESS_SETTINGS = {
     "spark.sql.unionOutputPartitioning": "false",
 }
 
+# Rows that are already sorted by a key are aggregated as they come.  Otherwise
+# lists per key are built in a hash table first and sorted once more, which takes
+# several times the memory and spills to disk on large inputs.
+AGGREGATION_SETTINGS = {
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
+}
+
 
 def apply_correctness_settings(spark: SparkSession) -> SparkSession:
-    """Apply :data:`CORRECTNESS_SETTINGS` to ``spark`` (runtime SQL settings)."""
-    for key, value in CORRECTNESS_SETTINGS.items():
+    """Apply :data:`CORRECTNESS_SETTINGS` and :data:`AGGREGATION_SETTINGS` to ``spark`` (runtime SQL settings)."""
+    for key, value in (CORRECTNESS_SETTINGS | AGGREGATION_SETTINGS).items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
     return spark

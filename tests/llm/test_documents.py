@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 
+from tripfold.llm import pseudo_likelihood
 from tripfold.llm.fingerprints import GRAM, WINDOW, fingerprint_documents, likeness, winnow
 from tripfold.llm.mixing import BLOCK_ROWS, mix_sources, schedule
 from tripfold.llm.near_duplicates import BLOCK_MEMBERS, near_duplicate_groups, split_members
@@ -243,6 +244,19 @@ def test_pseudo_likelihood_tells_rare_words_apart(spark):
     assert len({round(r.log_likelihood, 6) for r in rows[1:21]}) == 1
 
 
+@pytest.mark.parametrize("most", [0, 40, OWN_TOKENS + 100])
+def test_pseudo_likelihood_does_not_depend_on_the_words_that_tasks_list(spark, monkeypatch, most):
+    """Word counts that tasks hold and counts that are joined give the same scores."""
+    texts = [" ".join(f"w{i}" for i in range(k, OWN_TOKENS + 300, k)) for k in (1, 2, 3, 5, 3)] + [None, "w1 w2"]
+    want = score_documents(documents(spark, texts)).orderBy("doc_id").collect()
+    monkeypatch.setattr(pseudo_likelihood, "LISTED_WORDS", most)
+    least, hashes, logs = pseudo_likelihood.listed_counts(pseudo_likelihood.word_counts(documents(spark, texts)))
+    assert len(hashes) == len(logs) <= most and (logs >= np.log(least)).all()
+    got = score_documents(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.n_tokens for r in got] == [r.n_tokens for r in want]
+    assert [r.log_likelihood for r in got] == pytest.approx([r.log_likelihood for r in want], rel=1e-5)
+
+
 @pytest.mark.parametrize("apply", [
     near_duplicate_groups, encode_texts, fingerprint_documents, pack_documents, score_documents,
     lambda d: mix_sources(d, {"a": 1.0}),

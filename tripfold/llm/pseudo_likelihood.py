@@ -38,6 +38,8 @@ RATE = 0.1
 BATCH = 8192
 #: Networks averaged by one task.
 FAN_IN = 32
+#: Most words whose counts every task holds; the counts of all others are joined.
+LISTED_WORDS = 1 << 18
 
 Weights = dict[str, np.ndarray]
 SHAPES = {"words": (TOKENS + 1, WIDTH), "places": (len(AROUND), WIDTH), "shift": (WIDTH,),
@@ -55,6 +57,33 @@ def word_counts(documents: DataFrame) -> DataFrame:
             .groupBy("hash").agg(F.sum("count").alias("count")))
 
 
+def find(hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted hash is in the sorted ``hashes``, and whether it is there."""
+    if not len(hashes):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
+    return at, hashes[at] == wanted
+
+
+def listed_counts(counts: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+    """The most frequent words, at most ``LISTED_WORDS``: their least count, sorted hashes and log counts.
+
+    The list ends between two steps of counts, so that words need not be ranked.
+    """
+    step = F.floor(F.log2("count") * 8)
+    steps = counts.groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.min("count").alias("least")).collect()
+    least, room = np.iinfo(np.int64).max, LISTED_WORDS
+    for row in sorted(steps, reverse=True):
+        room -= row.words
+        if room < 0:
+            break
+        least = row.least
+    listed = counts.where(F.col("count") >= int(least)).toArrow()
+    hashes = listed.column("hash").to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return int(least), hashes[order], np.log(listed.column("count").to_numpy()[order])
+
+
 class Tokenizer:
     """Turns words into tokens, the most frequent words into the smallest."""
 
@@ -66,20 +95,19 @@ class Tokenizer:
         shared = OWN_TOKENS + (hashes % np.uint64(TOKENS - OWN_TOKENS)).astype(np.int64)
         if not len(self.hashes):
             return shared
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, self.order[at], shared)
+        at, found = find(self.hashes, hashes)
+        return np.where(found, self.order[at], shared)
 
-    def read(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Tokens of all rows, the neighbours of each, and the first token of each row."""
+    def read(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens of all rows, the neighbours of each, the first token of each row, and the words' hashes."""
         words = split_words(column)
         tokens, starts = self.tokens(words.hashes), words.row_starts
         row = np.repeat(np.arange(len(column)), np.diff(starts))
         around = np.full((len(tokens), len(AROUND)), TOKENS)
         for i, step in enumerate(AROUND):
-            at = np.arange(len(tokens)) + step
-            inside = (at >= starts[row]) & (at < starts[row + 1])
-            around[inside, i] = tokens[at[inside]]
-        return tokens, around, starts
+            here, there = slice(max(-step, 0), max(len(row) - max(step, 0), 0)), slice(max(step, 0), len(row) + min(step, 0))
+            around[here, i] = np.where(row[here] == row[there], tokens[there], TOKENS)
+        return tokens, around, starts, words.hashes
 
 
 def initial_weights(token_counts: np.ndarray) -> Weights:
@@ -92,51 +120,60 @@ def initial_weights(token_counts: np.ndarray) -> Weights:
     return weights
 
 
-def _softmax(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of the chosen row of each column, and all probabilities, which replace ``scores``."""
-    scores -= scores.max(axis=0)
-    found = scores[chosen, np.arange(len(chosen))]
-    np.exp(scores, out=scores)
-    total = scores.sum(axis=0)
-    scores /= total
-    return found - np.log(total), scores
-
-
 def log_probabilities(w: Weights, tokens: np.ndarray, around: np.ndarray,
                       gradient: Weights | None = None) -> np.ndarray:
-    """Log-probability of each token given its neighbours; adds to ``gradient`` if given."""
+    """Log-probability of each token given its neighbours; adds to ``gradient`` if given.
+
+    Tokens are sorted by class, so that one product covers all tokens of a class.
+    ``scores`` holds both softmaxes, over classes and over the tokens of a class.
+    Their inputs end with a 1, which the biases are multiplied by.
+    """
     order = np.argsort((tokens // CLASSES).astype(np.uint8), kind="stable")
     tokens, places = tokens[order], np.ascontiguousarray(around.take(order, axis=0).T)
-    kind, member = np.divmod(tokens, CLASSES)
-    inputs = [w["words"].take(near, axis=0) for near in places]
-    hidden = np.tanh(sum(x * place for x, place in zip(inputs, w["places"])) + w["shift"])
-    logs, by_class = _softmax(w["classes"] @ hidden.T + w["class_bias"][:, None], kind)
-    ends = np.searchsorted(kind, np.arange(CLASSES + 1))
-    if gradient is not None:
-        by_class[kind, np.arange(len(tokens))] -= 1
-        gradient["classes"] += by_class @ hidden
-        gradient["class_bias"] += by_class.sum(axis=1)
-        back = by_class.T @ w["classes"]
-    for k in np.flatnonzero(np.diff(ends)):
-        rows, own = slice(ends[k], ends[k + 1]), slice(k * CLASSES, (k + 1) * CLASSES)
-        found, within = _softmax(w["tokens"][own] @ hidden[rows].T + w["token_bias"][own, None], member[rows])
-        logs[rows] += found
-        if gradient is not None:
-            within[member[rows], np.arange(len(found))] -= 1
-            gradient["tokens"][own] += within @ hidden[rows]
-            gradient["token_bias"][own] += within.sum(axis=1)
-            back[rows] += within.T @ w["tokens"][own]
-    if gradient is not None:
-        back *= 1 - hidden * hidden
-        gradient["shift"] += back.sum(axis=0)
-        for i, (near, x) in enumerate(zip(places, inputs)):
-            gradient["places"][i] += np.einsum("nw,nw->w", back, x)
-            by_word = np.argsort(near.astype(np.uint16), kind="stable")
-            near = near[by_word]
-            first = np.flatnonzero(np.diff(near, prepend=-1))
-            gradient["words"][near[first]] += np.add.reduceat(back.take(by_word, axis=0), first) * w["places"][i]
-    result = np.empty_like(logs)
-    result[order] = logs
+    chosen = np.stack(np.divmod(tokens, CLASSES))
+    hidden = np.tanh(sum((w["words"] * place).take(near, axis=0) for near, place in zip(places, w["places"]))
+                     + w["shift"])
+    inputs = np.ones((WIDTH + 1, len(tokens)), np.float32)
+    inputs[:WIDTH] = hidden.T
+    by_token = np.column_stack((w["tokens"], w["token_bias"]))
+    ends = np.searchsorted(chosen[0], np.arange(CLASSES + 1))
+    groups = [(slice(ends[k], ends[k + 1]), slice(k * CLASSES, (k + 1) * CLASSES)) for k in np.flatnonzero(np.diff(ends))]
+
+    scores = np.empty((2, CLASSES, len(tokens)), np.float32)
+    by_class, within = scores
+    np.matmul(np.column_stack((w["classes"], w["class_bias"])), inputs, out=by_class)
+    for rows, own in groups:
+        np.matmul(by_token[own], inputs[:, rows], out=within[:, rows])
+    scores -= scores.max(axis=1, keepdims=True)
+    at = np.arange(2)[:, None], chosen, np.arange(len(tokens))
+    found = scores[at]
+    np.exp(scores, out=scores)
+    total = scores.sum(axis=1)
+    result = np.empty(len(tokens), np.float32)
+    result[order] = (found - np.log(total)).sum(axis=0)
+    if gradient is None:
+        return result
+
+    scores /= total[:, None]
+    scores[at] -= 1
+    slopes = by_class @ inputs.T
+    gradient["classes"] += slopes[:, :WIDTH]
+    gradient["class_bias"] += slopes[:, WIDTH]
+    back = by_class.T @ w["classes"]
+    for rows, own in groups:
+        slopes = within[:, rows] @ inputs[:, rows].T
+        gradient["tokens"][own] += slopes[:, :WIDTH]
+        gradient["token_bias"][own] += slopes[:, WIDTH]
+        back[rows] += within[:, rows].T @ w["tokens"][own]
+    back *= 1 - hidden * hidden
+    gradient["shift"] += back.sum(axis=0)
+    columns, words = (x.T.astype(np.float64, order="C") for x in (back, w["words"]))
+    slopes = np.zeros_like(words)
+    for i, near in enumerate(places):
+        by_word = np.stack([np.bincount(near, column, TOKENS + 1) for column in columns])
+        gradient["places"][i] += np.einsum("wn,wn->w", by_word, words)
+        slopes += by_word * w["places"][i][:, None]
+    gradient["words"] += slopes.T
     return result
 
 
@@ -178,7 +215,7 @@ def train_round(documents: DataFrame, tokenizer: Tokenizer, weights: Weights, fi
         squares = {k: np.full_like(v, 1e-4) for k, v in weights.items()}
         seen = 0
         for batch in pieces(batches):
-            tokens, around, starts = tokenizer.read(batch.column("text"))
+            tokens, around, starts, _ = tokenizer.read(batch.column("text"))
             nth = np.arange(len(tokens)) - np.repeat(starts[:-1], np.diff(starts))
             chosen = np.flatnonzero(nth % ROUNDS == first)
             np.random.default_rng(first).shuffle(chosen)
@@ -206,17 +243,18 @@ def unused_name(name: str, columns: list[str]) -> str:
     return name
 
 
-def rare_word_logs(documents: DataFrame, tokenizer: Tokenizer, counts: DataFrame, key: str, rare_log: str) -> DataFrame:
+def rare_word_logs(documents: DataFrame, known: np.ndarray, counts: DataFrame, key: str, rare_log: str) -> DataFrame:
     """``rare_log``, the summed log counts of the rare words of every text, by ``key``, a hash of the text.
 
-    A text sends each of its rare words once, with the number of times it has it.
-    Equal texts have one key.  Each marks its first rare word, which tells how
-    many texts a sum over their words covers.
+    Rare are words whose hashes are not in the sorted ``known``; ``counts`` has
+    them all.  A text sends each of its rare words once, with the number of
+    times it has it.  Equal texts have one key.  Each marks its first rare word,
+    which tells how many texts a sum over their words covers.
     """
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             words = split_words(batch.column("text"))
-            at = np.flatnonzero(tokenizer.tokens(words.hashes) >= OWN_TOKENS)
+            at = np.flatnonzero(~find(known, words.hashes)[1])
             row = np.searchsorted(words.row_starts, at, side="right") - 1
             hashes = words.hashes[at].view(np.int64)
             order = np.lexsort((hashes, row))
@@ -257,6 +295,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
     np.subtract.at(token_counts, OWN_TOKENS + own.astype(np.int64), token_counts[tokenizer.order])
     shared_logs = np.zeros(TOKENS)
     shared_logs[OWN_TOKENS:] = np.log(np.maximum(token_counts[OWN_TOKENS:], 1))
+    least, listed, listed_logs = listed_counts(counts)
     weights = initial_weights(token_counts)
     for i in range(ROUNDS):
         weights = train_round(documents, tokenizer, weights, i)
@@ -269,15 +308,20 @@ def score_documents(documents: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            tokens, around, starts = tokenizer.read(batch.column("text"))
+            tokens, around, starts, hashes = tokenizer.read(batch.column("text"))
             found = np.concatenate([np.zeros(1), *(log_probabilities(weights, tokens[i:i + BATCH], around[i:i + BATCH])
                                                    for i in range(0, len(tokens), BATCH))])
             found[1:] -= shared_logs[tokens]
+            rare = np.flatnonzero(tokens >= OWN_TOKENS)
+            at, known = find(listed, hashes[rare])
+            found[1 + rare[known]] += listed_logs[at[known]]
             sums = np.diff(np.cumsum(found)[starts])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.diff(starts)), pa.array(sums)], kind.names)
 
     total = F.col(common) + F.coalesce(rare_log, F.lit(0.0))
-    return (keyed.mapInArrow(score, kind).join(rare_word_logs(documents, tokenizer, counts, key, rare_log), key, "left")
+    known = np.union1d(listed, tokenizer.hashes)
+    unlisted = rare_word_logs(documents, known, counts.where(F.col("count") < least), key, rare_log)
+    return (keyed.mapInArrow(score, kind).join(unlisted, key, "left")
             .select(*rest, "n_tokens", total.alias("log_likelihood"),
                     F.when(F.col("n_tokens") > 0, total / F.col("n_tokens")).alias("mean_log_likelihood")))
 

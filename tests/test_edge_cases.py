@@ -110,6 +110,24 @@ def test_both_copies_in_the_wrong_feed_vanish_and_payments_become_orphans(spark)
     assert [r.payment_id for r in orphans.collect()] == ["p1"]
 
 
+def test_payments_without_booking_equal_the_orphans(spark):
+    lcc = [fx.lcc("K1", 1777629600, "CONFIRMED", "Q3", 1, "100", "PKR", "KHI-ISB", 1781100000)]
+    payments = [fx.pay(f"p{i}", ref, "100", "PKR", "CAPTURED") for i, ref in enumerate(["K1", None, "K2", "K2", "k1", None, ""])]
+    build, raw, _ = _build(spark, gds_rows=[], lcc_rows=lcc, payment_rows=payments + payments[2:3])
+    staged, unknown = pay.stage_payments(raw), pay.unknown_references(raw, build.unified)
+    assert sorted(r.booking_ref for r in unknown.collect()) == ["", "K2", "k1"]
+    got, want = pay.payments_without_booking(staged, unknown), pay.orphan_payments(staged, build.unified)
+    assert got.columns == want.columns and got.count() == 7
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_feeds_of_a_reference_are_counted_after_one_shuffle(spark):
+    rows = spark.createDataFrame([("A", "gds"), ("A", "lcc"), ("B", "gds"), ("B", "gds")], "pnr string, source_feed string")
+    found = q.check_no_cross_feed_duplicates(rows)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [tuple(r) for r in found.collect()] == [("A", 2)]
+
+
 def test_gds_carrier_only_in_lcc_feed_is_kept(spark):
     lcc = [fx.lcc("K1", 1777629600, "CONFIRMED", "Q3", 1, "100", "PKR", "KHI-ISB", 1781100000)]
     build, _, _ = _build(spark, gds_rows=[], lcc_rows=lcc, payment_rows=[])

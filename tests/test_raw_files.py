@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import glob
 import json
 import os
 
@@ -10,6 +11,7 @@ from tests import fixtures as fx
 from tripfold.plans import jobs
 from tripfold.plans.bookings import BookingBuild
 from tripfold.plans.payments import payment_rollup, reconcile_payments
+from tripfold.session import storage_root
 from tripfold.sources.files import scan_csv
 from tripfold.sources.schemas import PAYMENTS
 
@@ -55,5 +57,8 @@ def test_marts_from_files_equal_marts_from_tables(spark, tmp_path):
     for name, table in tables.items():
         _write_csv(str(tmp_path / name / "part.csv"), table.columns[::-1], [r.asDict() for r in table.collect()])
     want = reconcile_payments(BookingBuild(gds, lcc, lookups).priced, payment_rollup(payments), lookups.fx_rates)
+    stored = f"{storage_root(spark)}/typed_files/*/*"
+    before = set(glob.glob(stored))
     got = jobs.build_marts_from_files(spark, str(tmp_path))
+    assert [os.path.basename(p) for p in set(glob.glob(stored)) - before] == ["payments"]
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

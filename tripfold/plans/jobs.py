@@ -222,8 +222,9 @@ def build_marts_from(spark: SparkSession, gds_raw: DataFrame, lcc_raw: DataFrame
         "net_bookings_fact": lambda: fact,
         "payment_reconciliation": lambda: payments.reconcile_payments(
             priced, payments.payment_rollup(raw_payments), build.refs.fx_rates, checked=True),
-        "orphaned_payments": lambda: payments.orphan_payments(
-            payments.stage_payments(raw_payments), priced),
+        "orphaned_payments": lambda: payments.payments_without_booking(
+            payments.stage_payments(raw_payments),
+            materialize(spark, payments.unknown_references(raw_payments, priced), f"{run_dir}/unknown_references")),
     }
     out: dict[str, DataFrame] = {"checks": results}
     for name in marts:
@@ -253,14 +254,13 @@ def build_orphaned_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_marts_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Build every mart from raw JSON and CSV files; returns the reconciliation.
 
-    The build and its checks read the feeds several times, so each file is
-    parsed once and its typed rows are stored.
+    The build and its checks read the payments many times, so their files are
+    parsed once and the typed rows are stored.  The booking feeds are read only
+    twice, once for a single column, which costs less than a stored copy.
     """
     raw = scan_raw_files(spark, folder)
-    typed = new_run_dir(spark, "typed_files")
-    gds, lcc, paid = (materialize(spark, rows, f"{typed}/{name}") for name, rows in
-                      (("gds_bookings", raw.gds), ("lcc_bookings", raw.lcc), ("payments", raw.payments)))
-    return build_marts_from(spark, gds, lcc, paid, raw.lookups)["payment_reconciliation"]
+    paid = materialize(spark, raw.payments, f"{new_run_dir(spark, 'typed_files')}/payments")
+    return build_marts_from(spark, raw.gds, raw.lcc, paid, raw.lookups)["payment_reconciliation"]
 
 
 def apply_late_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:

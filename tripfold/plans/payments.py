@@ -101,6 +101,23 @@ def orphan_payments(staged: DataFrame, bookings: DataFrame) -> DataFrame:
     return staged.where(F.col("booking_ref").isNull()).unionByName(unmatched)
 
 
+def unknown_references(payments: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The distinct booking references of payments that match no booking, in ``booking_ref``."""
+    refs = payments.where(F.col("booking_ref").isNotNull()).select("booking_ref").distinct()
+    return refs.join(bookings.select(F.col("pnr").alias("booking_ref")), "booking_ref", "left_anti")
+
+
+def payments_without_booking(staged: DataFrame, unknown: DataFrame) -> DataFrame:
+    """:func:`orphan_payments` by the stored :func:`unknown_references`.
+
+    These are few, so that as a rule they are sent to the payments, which then
+    need no shuffle.
+    """
+    refs = unknown.select(F.col("booking_ref").alias("_ref"))
+    unmatched = staged.join(refs, staged["booking_ref"] == refs["_ref"], "left_semi")
+    return staged.where(F.col("booking_ref").isNull()).unionByName(unmatched)
+
+
 def cash_reconciliation(recon: DataFrame, staged: DataFrame, fx_rates: DataFrame,
                         checked: bool = False) -> DataFrame:
     """Cash view: each captured (+) or refunded (-) payment converted at the
@@ -269,6 +286,7 @@ def match_orphaned_payments(orphans: DataFrame, unified: DataFrame) -> DataFrame
 
 __all__ = [
     "stage_payments", "payment_rollup", "reconcile_payments", "orphan_payments",
+    "payments_without_booking", "unknown_references",
     "cash_reconciliation", "classify_variances", "confirmed_not_captured",
     "check_settlement_tolerance", "check_mixed_payment_currencies", "refunds_owed",
     "find_double_captures", "match_orphaned_payments", "one_error_apart",

@@ -127,8 +127,12 @@ def check_no_pending_leak(priced: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def check_no_cross_feed_duplicates(unified: DataFrame) -> DataFrame:
-    """References still present in more than one feed after dedup."""
-    return (unified.groupBy("pnr").agg(F.count_distinct("source_feed").alias("feed_count"))
+    """References still present in more than one feed after dedup.
+
+    Once the few rows of a reference are together, its feeds are counted without
+    another shuffle.
+    """
+    return (unified.select("pnr", "source_feed").repartition("pnr").groupBy("pnr").agg(F.count_distinct("source_feed").alias("feed_count"))
             .where(F.col("feed_count") > 1))
 
 

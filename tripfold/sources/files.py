@@ -87,7 +87,7 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back, cutting the lineage so that
     several later actions share one computation (and survive the loss of the
     executors that computed it)."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
